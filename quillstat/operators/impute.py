@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def groups_with_missing(df: DataFrame, key: str, col: str) -> DataFrame:
     """Every row whose ``key`` equals the key of at least one row with a null ``col``; each row once."""
     missing = df.where(F.col(col).isNull()).select(key)
-    return df.join(missing, key, "left_semi")
+    return df.join(missing, key, "left_semi").select(*df.columns)
 
 
 def donor_candidates(df: DataFrame, key: str, id_col: str, col: str) -> DataFrame:
