@@ -16,36 +16,41 @@ from pyspark.sql import functions as F
 # ---------------------------------------------------------------- correlation
 
 
-def _r(y: str, x: str) -> Column:
-    """Pearson r over rows where both are non-null; null for fewer than two rows or a constant."""
-    sxy = F.regr_sxy(F.col(y).cast("double"), F.col(x).cast("double"))
-    sxx = F.regr_sxx(F.col(y).cast("double"), F.col(x).cast("double"))
-    syy = F.regr_syy(F.col(y).cast("double"), F.col(x).cast("double"))
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
-
-
 def corr_matrix(df: DataFrame, cols: Sequence[str], label: str = "variable") -> DataFrame:
     """Pearson correlation matrix of ``cols`` with pairwise deletion.
 
-    One aggregate pass computes the p(p+1)/2 distinct pairs; the matrix is mirrored from them.
-    Result: one row per variable (``label`` = its name) and one double column per variable.
+    Each row is expanded into one (pair, x, y) entry per distinct pair of columns, and the
+    entries are aggregated per pair, so the p(p+1)/2 correlations come from one scan with
+    partial aggregation before a shuffle of p(p+1)/2 groups. r is null for fewer than two
+    complete rows or a constant column. Result: one row per variable (``label`` = its name)
+    and one double column per variable; the matrix is mirrored from the upper triangle.
     """
     cols = list(cols)
-    aggs = []
-    idx = {}
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            name = f"_r{i}_{j}"
-            idx[(i, j)] = idx[(j, i)] = name
-            aggs.append(_r(cols[j], a).alias(name))
-    one = df.agg(*aggs)
-    rows = F.array(
+    p = len(cols)
+    entries = F.array(
         *[
-            F.struct(F.lit(a).alias(label), *[F.col(idx[(i, j)]).cast("double").alias(b) for j, b in enumerate(cols)])
-            for i, a in enumerate(cols)
+            F.struct(
+                F.lit(i).alias("i"),
+                F.lit(j).alias("j"),
+                F.col(cols[i]).cast("double").alias("x"),
+                F.col(cols[j]).cast("double").alias("y"),
+            )
+            for i in range(p)
+            for j in range(i, p)
         ]
     )
-    return one.select(F.inline(rows))
+    long = df.select(F.inline(entries))
+    sums = long.groupBy("i", "j").agg(
+        F.try_divide(
+            F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))
+        ).alias("r")
+    )
+    mirrored = sums.unionByName(sums.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
+    wide = mirrored.groupBy("i").pivot("j", list(range(p))).agg(F.first("r"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return wide.select(
+        F.get(names, F.col("i")).alias(label), *[F.col(str(j)).cast("double").alias(c) for j, c in enumerate(cols)]
+    )
 
 
 def corr_pairs(matrix: DataFrame, label: str = "variable") -> DataFrame:
@@ -94,11 +99,12 @@ def category_dictionary(df: DataFrame, cols: Sequence[str], prefix_chars: int =
 def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace each of ``cols`` by its code from :func:`category_dictionary`; null becomes -1.
 
-    Column order and all other columns are unchanged. Each column joins its own slice of the
-    dictionary; adaptive execution broadcasts slices that turn out small at run time.
+    Column order and all other columns are unchanged. The dictionary is computed once and
+    checkpointed; each column joins its own slice of it, and adaptive execution broadcasts
+    the slices that turn out small at run time.
     """
     cols = list(cols)
-    dictionary = category_dictionary(df, cols)
+    dictionary = category_dictionary(df, cols).checkpoint(eager=True)
     out = df
     for c in cols:
         slice_ = dictionary.where(F.col("column") == F.lit(c)).select(
