@@ -733,3 +733,8 @@ VIEW_MATCHING_LOCATIONS_SQL = (
 VIEW_ALL_COUNTRIES_SQL = (
     _COVERAGE_SELECT + "WHERE d.continent IS NOT NULL AND d.population IS NOT NULL ORDER BY d.location, d.date"
 )
+
+TYPED_DEATHS_SQL = f"""
+SELECT continent, location, date, population, total_cases, new_cases, {_TD} AS total_deaths, {_ND} AS new_deaths
+FROM covid_deaths
+"""

@@ -352,3 +352,9 @@ AUDIT_SQL = (
   (SELECT COUNT(DISTINCT vacancy) + MAX(CASE WHEN vacancy IS NULL THEN 1 ELSE 0 END) FROM kept) AS vacancy_values,
   (SELECT COALESCE(SUM(n - 1), 0) FROM (SELECT COUNT(*) AS n FROM kept GROUP BY {_KEY})) AS duplicates_left"""
 )
+
+DEDUPED_SQL = f"""
+SELECT {_COLUMNS} FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY {_KEY} ORDER BY unique_id) AS rn FROM housing_sales
+) WHERE rn = 1
+"""

@@ -1,0 +1,132 @@
+"""Batch-id versioned tables and the stream runner used by every streaming job."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quillstat.sources.versions import _jvm_fs
+
+_EPOCH = "epoch="
+
+
+class EpochTable:
+    """A table stored as one complete version per batch id under ``location``.
+
+    ``write(df, e)`` stores the state after batch ``e``; ``read_before(e)`` returns the state
+    after the latest batch below ``e`` (or ``None``). Each version is written once and read
+    only after Spark's ``_SUCCESS`` marker exists, so a batch replayed after a failure simply
+    writes a fresh copy of the same rows beside an incomplete one.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.schema = schema
+
+    def _path(self, epoch: int, attempt: str = "") -> str:
+        return f"{self.location}/{_EPOCH}{epoch:012d}{attempt}"
+
+    def complete_epochs(self) -> list[tuple[int, str]]:
+        jvm, fs, root = _jvm_fs(self.spark, self.location)
+        if not fs.exists(root):
+            return []
+        found = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(_EPOCH):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    epoch = int(name[len(_EPOCH): len(_EPOCH) + 12])
+                    found.setdefault(epoch, f"{self.location}/{name}")
+        return sorted(found.items())
+
+    def has(self, epoch: int) -> bool:
+        return any(e == epoch for e, _ in self.complete_epochs())
+
+    def write(self, df: DataFrame, epoch: int) -> str:
+        import uuid
+
+        path = self._path(epoch, f"-{uuid.uuid4().hex[:8]}")
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    def _read(self, path: str) -> DataFrame:
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        return reader.parquet(path)
+
+    def read_before(self, epoch: int) -> DataFrame | None:
+        earlier = [p for e, p in self.complete_epochs() if e < epoch]
+        return self._read(earlier[-1]) if earlier else None
+
+    def read_latest(self) -> DataFrame | None:
+        done = self.complete_epochs()
+        return self._read(done[-1][1]) if done else None
+
+
+class EpochLog:
+    """An append-only table with one folder of rows per batch id; reads see complete batches."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType):
+        self.table = EpochTable(spark, location, schema)
+        self.schema = schema
+
+    def append(self, df: DataFrame, epoch: int) -> None:
+        if not self.table.has(epoch):
+            self.table.write(df, epoch)
+
+    def read_through(self, epoch: int) -> DataFrame:
+        paths = [p for e, p in self.table.complete_epochs() if e <= epoch]
+        spark = self.table.spark
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+
+def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``left`` whose ``keys`` match no row of ``right`` (nulls equal)."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left_anti")
+
+
+def upsert(previous: DataFrame | None, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``previous`` with every row whose key occurs in ``updates`` replaced by the update."""
+    if previous is None:
+        return updates
+    return null_safe_anti_join(previous, updates, keys).unionByName(updates.select(*previous.columns))
+
+
+def run_stream(
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    name: str | None = None,
+) -> None:
+    """Run ``stream`` over everything available now, applying each micro-batch with
+    ``apply_batch(batch, batch_id)``; progress is kept in ``checkpoint`` for restarts."""
+    writer = (
+        stream.writeStream.outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(apply_batch)
+        .trigger(availableNow=True)
+    )
+    if name:
+        writer = writer.queryName(name)
+    query = writer.start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def read_batches(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """Stream the Parquet files of ``folder`` in arrival order, ``files_per_batch`` per micro-batch."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
