@@ -96,20 +96,29 @@ def category_dictionary(df: DataFrame, cols: Sequence[str], prefix_chars: int =
     )
 
 
-def category_codes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: int = 64 << 20) -> DataFrame:
     """Replace each of ``cols`` by its code from :func:`category_dictionary`; null becomes -1.
 
     Column order and all other columns are unchanged. The dictionary is computed once and
-    checkpointed; each column joins its own slice of it, and adaptive execution broadcasts
-    the slices that turn out small at run time.
+    checkpointed, and its size per column is measured (one small row per column). A column's
+    slice is broadcast when that measured size is under ``broadcast_limit_bytes``; larger
+    slices are joined by shuffling both sides.
     """
     cols = list(cols)
     dictionary = category_dictionary(df, cols).checkpoint(eager=True)
+    measured = {
+        r["column"]: r["_bytes"]
+        for r in dictionary.groupBy("column")
+        .agg((F.sum(F.octet_length("value")) + F.count(F.lit(1)) * F.lit(32)).alias("_bytes"))
+        .collect()
+    }
     out = df
     for c in cols:
         slice_ = dictionary.where(F.col("column") == F.lit(c)).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")
         )
+        if measured.get(c, 0) <= broadcast_limit_bytes:
+            slice_ = F.broadcast(slice_)
         out = out.join(slice_, out[c] == slice_[f"_v_{c}"], "left")
     return out.select(
         *[
@@ -184,18 +193,45 @@ def _poisson_one(u: Column, max_k: int = 16) -> Column:
     return expr.otherwise(F.lit(max_k))
 
 
-def resample_draws(numbered: DataFrame, group: str, n_boot: int, seed: int, partitions: int | None = None) -> DataFrame:
-    """For every replicate and group, draw as many row indexes as the group has rows, with
-    replacement: rows ``(replicate, group, _idx)``. Draws are spread over the cluster by
-    exploding replicates first and draws second, never as one large array.
-    """
-    sizes = numbered.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    reps = sizes.select(group, "_n", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("replicate"))
-    parts = partitions or int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    reps = reps.repartition(parts, "replicate", group)
-    draws = reps.select(group, "replicate", "_n", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)).alias("_d"))
-    idx = F.pmod(F.xxhash64(F.lit(seed), F.col(group), F.col("replicate"), F.col("_d")), F.col("_n"))
-    return draws.select("replicate", group, idx.alias("_idx"))
+# Largest lookup table broadcast to every task when resampled rows are fetched by index.
+BROADCAST_LIMIT_BYTES = 64 << 20
+# Upper bound on the stored size of one numbered row (group label, value, index).
+NUMBERED_ROW_BYTES = 96
+# Draws generated per task.
+DRAWS_PER_PARTITION = 2_000_000
+
+
+def group_sizes(numbered: DataFrame, group: str) -> dict:
+    """Rows per group: one small row per group is brought to the driver."""
+    return {r[0]: r[1] for r in numbered.groupBy(group).count().collect()}
+
+
+def resample_draws(spark, sizes: dict, group: str, n_boot: int, seed: int) -> DataFrame:
+    """``(replicate, group, _idx)``: for every replicate and group, as many row indexes drawn
+    with replacement as the group has rows. Generated by ``spark.range`` at a known size, so
+    the work is spread evenly over tasks."""
+    frames = []
+    for label, n in sorted(sizes.items(), key=lambda kv: str(kv[0])):
+        total = n_boot * n
+        parts = max(spark.sparkContext.defaultParallelism, -(-total // DRAWS_PER_PARTITION))
+        ids = spark.range(0, total, numPartitions=parts)
+        rep = (F.col("id") / F.lit(n)).cast("long")
+        d = F.col("id") - rep * F.lit(n)
+        idx = F.pmod(F.xxhash64(F.lit(seed), F.lit(label), rep, d), F.lit(n))
+        frames.append(ids.select(rep.alias("replicate"), F.lit(label).alias(group), idx.alias("_idx")))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def fetch_drawn(draws: DataFrame, numbered: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Join draws to the rows they index. The numbered rows are broadcast only when their
+    known count bounds them under ``BROADCAST_LIMIT_BYTES``; otherwise both sides are
+    shuffled on the index, and the draws are never the broadcast side."""
+    if n_rows * NUMBERED_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
+        return draws.join(F.broadcast(numbered), keys)
+    return draws.join(numbered.hint("shuffle_merge"), keys)
 
 
 def bootstrap_mean_difference(
@@ -211,8 +247,11 @@ def bootstrap_mean_difference(
     group's own size; diff = mean of drawn non-null ``value`` in ``after`` minus that in ``before``.
     """
     numbered = number_rows(df.where(F.col(group).isin(after, before)).select(group, value), [group])
-    draws = resample_draws(numbered, group, n_boot, seed)
-    drawn = draws.join(numbered, [group, "_idx"])
+    sizes = group_sizes(numbered, group)
+    if not sizes:
+        return df.sparkSession.createDataFrame([], "replicate int, diff double")
+    draws = resample_draws(df.sparkSession, sizes, group, n_boot, seed)
+    drawn = fetch_drawn(draws, numbered, [group, "_idx"], sum(sizes.values()))
     v = F.col(value).cast("double")
     return drawn.groupBy("replicate").agg(
         (F.avg(F.when(F.col(group) == after, v)) - F.avg(F.when(F.col(group) == before, v))).alias("diff")
@@ -288,8 +327,9 @@ def bootstrap_fit_band(
         F.lit("all").alias("_g"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     )
     numbered = number_rows(complete, ["_g"])
-    draws = resample_draws(numbered, "_g", n_boot, seed)
-    drawn = draws.join(numbered, ["_g", "_idx"])
+    sizes = group_sizes(numbered, "_g")
+    draws = resample_draws(df.sparkSession, sizes, "_g", n_boot, seed)
+    drawn = fetch_drawn(draws, numbered, ["_g", "_idx"], sum(sizes.values()))
     fits = drawn.groupBy("replicate").agg(
         F.try_divide(F.regr_sxy("_y", "_x"), F.regr_sxx("_y", "_x")).alias("_b"),
         F.regr_avgx("_y", "_x").alias("_ax"),
