@@ -19,34 +19,20 @@ from pyspark.sql import functions as F
 def corr_matrix(df: DataFrame, cols: Sequence[str], label: str = "variable") -> DataFrame:
     """Pearson correlation matrix of ``cols`` with pairwise deletion.
 
-    Each row is expanded into one (pair, x, y) entry per distinct pair of columns, and the
-    entries are aggregated per pair, so the p(p+1)/2 correlations come from one scan with
-    partial aggregation before a shuffle of p(p+1)/2 groups. r is null for fewer than two
-    complete rows or a constant column. Result: one row per variable (``label`` = its name)
-    and one double column per variable; the matrix is mirrored from the upper triangle.
+    One scan: every partition summarises its rows per column pair, and the small summaries
+    are merged exactly (see :mod:`quillstat.operators.comoments`). r is null for fewer than
+    two complete rows or a constant column. Result: one row per variable (``label`` = its
+    name) and one double column per variable.
     """
+    from quillstat.operators.comoments import pair_correlations
+
     cols = list(cols)
     p = len(cols)
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("i"),
-                F.lit(j).alias("j"),
-                F.col(cols[i]).cast("double").alias("x"),
-                F.col(cols[j]).cast("double").alias("y"),
-            )
-            for i in range(p)
-            for j in range(i, p)
-        ]
-    )
-    long = df.select(F.inline(entries))
-    sums = long.groupBy("i", "j").agg(
-        F.try_divide(
-            F.regr_sxy("y", "x"), F.sqrt(F.regr_sxx("y", "x") * F.regr_syy("y", "x"))
-        ).alias("r")
+    grid = df.sparkSession.range(p * p).select(
+        (F.col("id") / p).cast("int").alias("i"), (F.col("id") % p).cast("int").alias("j"), F.lit(None).cast("double").alias("r")
     )
-    mirrored = sums.unionByName(sums.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r"))
-    wide = mirrored.groupBy("i").pivot("j", list(range(p))).agg(F.first("r"))
+    pairs = pair_correlations(df, cols).unionByName(grid)
+    wide = pairs.groupBy("i").pivot("j", list(range(p))).agg(F.first("r", ignorenulls=True))
     names = F.array(*[F.lit(c) for c in cols])
     return wide.select(
         F.get(names, F.col("i")).alias(label), *[F.col(str(j)).cast("double").alias(c) for j, c in enumerate(cols)]

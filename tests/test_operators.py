@@ -157,3 +157,30 @@ def test_null_profile_counts_nan(spark):
     df = spark.createDataFrame([(1.0, "a"), (float("nan"), None), (None, "")], "x double, s string")
     got = {r.column_name: (r.n_missing, round(r.fraction, 6)) for r in null_profile(df).collect()}
     assert got == {"x": (2, 0.666667), "s": (1, 0.333333)}
+
+
+def test_corr_matrix_keeps_all_null_and_empty_columns(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (4.0, None)], "x double, y double")
+    m = {r.variable: r for r in corr_matrix(df, ["x", "y"]).collect()}
+    assert set(m) == {"x", "y"} and m["y"].y is None and m["x"].y is None
+    empty = corr_matrix(df.limit(0), ["x", "y"]).collect()
+    assert len(empty) == 2 and all(r.x is None and r.y is None for r in empty)
+
+
+def test_corr_matrix_matches_pandas_on_random_rows(spark):
+    import numpy as np
+    import pandas as pd
+
+    rng = np.random.default_rng(5)
+    a = rng.normal(1e8, 3e7, 3000)
+    b = 0.7 * a + rng.normal(0, 2e7, 3000)
+    c = rng.integers(0, 5, 3000).astype(float)
+    frame = pd.DataFrame({"a": a, "b": b, "c": c})
+    frame.loc[rng.random(3000) < 0.2, "a"] = np.nan
+    frame.loc[rng.random(3000) < 0.1, "c"] = np.nan
+    df = spark.createDataFrame(frame).repartition(5)
+    got = {r.variable: r for r in corr_matrix(df, ["a", "b", "c"]).collect()}
+    want = frame.corr()
+    for x in "abc":
+        for y in "abc":
+            assert abs(getattr(got[x], y) - want.loc[x, y]) < 1e-9
