@@ -1,6 +1,6 @@
 """Column expressions used across the analyses. All are built-in Spark expressions."""
 
-from quillstat.functions.numbers import decimal_text, ratio, whole_number, whole_or_null
+from quillstat.functions.numbers import decimal_text, ratio, to_double, whole_number, whole_or_null
 from quillstat.functions.text import (
     city_label,
     recode,
@@ -16,6 +16,7 @@ __all__ = [
     "whole_or_null",
     "decimal_text",
     "ratio",
+    "to_double",
     "split_at_first",
     "split_from_right",
     "split_words",

@@ -36,3 +36,9 @@ def ratio(num: Column | str, den: Column | str, scale: float | None = None) -> C
     """``num / den`` (times ``scale``); a zero or null divisor or a null numerator gives null."""
     q = F.try_divide(as_col(num), as_col(den))
     return q if scale is None else q * F.lit(scale)
+
+
+def to_double(c: Column | str) -> Column:
+    """Text or number to double; malformed text and the text ``NaN`` give null."""
+    x = F.trim(as_col(c).cast("string")).try_cast("double")
+    return F.when(~F.isnan(x), x)

@@ -54,3 +54,33 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def most_common(counts: DataFrame, count_col: str, tiebreak: Sequence[str], k: int = 10) -> DataFrame:
     """The ``k`` rows with the highest ``count_col``, ties broken by ``tiebreak`` ascending."""
     return top_k(counts, [F.desc(count_col), *[F.asc(c) for c in tiebreak]], k)
+
+
+def group_count(df: DataFrame, keys: Sequence[str], cols: Sequence[str] | None = None) -> DataFrame:
+    """Non-missing count of each of ``cols`` (default: every non-key column) per ``keys``."""
+    keys = list(keys)
+    cols = list(cols) if cols is not None else [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.count(F.col(c)).alias(c) for c in cols])
+
+
+def group_mean(df: DataFrame, keys: Sequence[str], col: str, out: str | None = None) -> DataFrame:
+    """Unweighted mean of ``col`` per ``keys``, nulls skipped."""
+    return df.groupBy(*keys).agg(F.avg(col).cast("double").alias(out or col))
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """The distinct values of ``col``; null is one value when present."""
+    return df.select(col).distinct()
+
+
+def preview(df: DataFrame, n: int = 100, order: Sequence[Column | str] | None = None) -> DataFrame:
+    """The first ``n`` rows; with ``order`` the choice is repeatable."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name; a column absent from an input is null in its rows."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

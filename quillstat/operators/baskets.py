@@ -122,3 +122,12 @@ def combination_counts(
     large_counts = _large_basket_counts(present.join(large_keys, key, "left_semi"), key, item, order, k)
     combined = small_counts.unionByName(large_counts.select(*names, "n"))
     return combined.groupBy(*names).agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") > 0)
+
+
+def group_concat(df: DataFrame, keys: Sequence[str], col: str, order: Sequence[str], out: str, sep: str = ",") -> DataFrame:
+    """Put on every row the group's non-null ``col`` values joined by ``sep`` in ``order``."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy(*keys)
+    gathered = F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(col).alias("_v"))).over(w))
+    return df.withColumn(out, F.array_join(F.transform(gathered, lambda s: s["_v"]), sep))

@@ -184,3 +184,35 @@ def test_corr_matrix_matches_pandas_on_random_rows(spark):
     for x in "abc":
         for y in "abc":
             assert abs(getattr(got[x], y) - want.loc[x, y]) < 1e-9
+
+
+def test_update_only_matching_rows(spark):
+    from quillstat.operators.columns import update
+
+    df = spark.createDataFrame([(1, "Y"), (2, "N"), (3, None)], "id int, flag string")
+    got = update(df, {"flag": F.lit("Yes")}, where=F.col("flag") == "Y").orderBy("id").collect()
+    assert [r.flag for r in got] == ["Yes", "N", None]
+
+
+def test_union_all_by_name_fills_missing(spark):
+    from quillstat.operators.aggregate import union_all
+
+    a = spark.createDataFrame([(1, "x")], "k int, a string")
+    b = spark.createDataFrame([("y", 2)], "b string, k int")
+    got = sorted(tuple(r) for r in union_all([a, b]).select("k", "a", "b").collect())
+    assert got == [(1, "x", None), (2, None, "y")]
+
+
+def test_to_double_nan_text_is_null(spark):
+    from quillstat.functions import to_double
+
+    df = spark.createDataFrame([("11.95",), ("NaN",), ("x",), (" 700 ",)], "v string")
+    assert [r[0] for r in df.select(to_double("v")).collect()] == [11.95, None, None, 700.0]
+
+
+def test_split_by_value(spark):
+    from quillstat.operators.columns import split_by
+
+    df = spark.createDataFrame([("clinic 1", 1), ("clinic 2", 2), ("clinic 1", 3)], "c string, v int")
+    parts = split_by(df, "c", ["clinic 1", "clinic 2"])
+    assert parts["clinic 1"].count() == 2 and parts["clinic 2"].count() == 1

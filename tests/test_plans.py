@@ -2,7 +2,7 @@
 
 import pytest
 
-from quillstat.plans import clinic, epidemic, film, housing, sales
+from quillstat.plans import blocks, clinic, epidemic, film, housing, sales
 from tests.compare import compare
 
 CASES = [
@@ -72,6 +72,15 @@ CASES = [
     (clinic.run_before_after, clinic.BEFORE_AFTER_SQL),
     (clinic.run_effect, clinic.EFFECT_SQL),
     (clinic.run_effect_by_clinic, clinic.EFFECT_BY_CLINIC_SQL),
+    (blocks.run_table_scan, blocks.TABLE_SCAN_SQL),
+    (blocks.run_filter_like, blocks.FILTER_LIKE_SQL),
+    (blocks.run_filter_in_list, blocks.FILTER_IN_LIST_SQL),
+    (blocks.run_rows_in_repeated_groups, blocks.ROWS_IN_REPEATED_GROUPS_SQL),
+    (blocks.run_group_concat, blocks.GROUP_CONCAT_SQL),
+    (blocks.run_group_count, blocks.GROUP_COUNT_SQL),
+    (blocks.run_preview_rows, blocks.PREVIEW_ROWS_SQL),
+    (blocks.run_union_by_name, blocks.UNION_BY_NAME_SQL),
+    (blocks.run_cast_number, blocks.CAST_NUMBER_SQL),
 ]
 
 
