@@ -19,11 +19,12 @@ def parse_month_day_year_time(c: Column | str, century: int = 2000) -> Column:
     """
     s = F.trim(as_col(c))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, MONTH_DAY_YEAR_TIME, i).try_cast("int")
+    def part(start: int) -> Column:
+        # The pattern fixes every field's position, so fields are read by position.
+        return F.substring(s, start, 2).try_cast("int")
 
     stamp = F.try_make_timestamp_ntz(
-        part(3) + F.lit(century), part(1), part(2), part(4), part(5), F.lit(0)
+        part(7) + F.lit(century), part(1), part(4), part(10), part(13), F.lit(0)
     )
     return F.when(s.rlike(MONTH_DAY_YEAR_TIME), stamp)
 

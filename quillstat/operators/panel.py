@@ -50,12 +50,14 @@ def running_total(
         return df.withColumn(out, F.sum(v).over(w))
 
     tagged = df.withColumn("_v", v).withColumn("_blk", block)
-    block_sums = tagged.groupBy(*by, "_blk").agg(F.sum("_v").alias("_bs"))
+    within = Window.partitionBy(*by, "_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_block = Window.partitionBy(*by, "_blk")
+    # Both windows share one partitioning, so one shuffle serves the scan and the block totals.
+    scanned = tagged.withColumn("_in", F.sum("_v").over(within)).withColumn("_bs", F.sum("_v").over(whole_block))
+    block_sums = scanned.groupBy(*by, "_blk").agg(F.first("_bs").alias("_bs"))
     earlier = Window.partitionBy(*by).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = block_sums.select(*by, "_blk", F.sum("_bs").over(earlier).alias("_off"))
-    within = Window.partitionBy(*by, "_blk").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = tagged.withColumn("_in", F.sum("_v").over(within))
-    joined = _null_safe_join(scanned, offsets, [*by, "_blk"])
+    joined = _null_safe_join(scanned.drop("_bs"), offsets, [*by, "_blk"])
     total = F.when(
         F.col("_off").isNull() & F.col("_in").isNull(), F.lit(None)
     ).otherwise(F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0)))
