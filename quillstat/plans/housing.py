@@ -159,20 +159,17 @@ def clean(sales: DataFrame) -> DataFrame:
 
 
 def audit(sales: DataFrame) -> DataFrame:
-    """The cleaning job's checks as counts on the prepared table; each should be 0 but the second."""
+    """The cleaning job's checks as counts on the prepared table, in one aggregate pass:
+    addresses still missing, vacancy spellings left (null counts as one) and duplicates left
+    (rows beyond the first of each key group, i.e. rows minus distinct keys; both should be 0
+    but the spellings)."""
     state = prepared(sales)
-    groups = state.groupBy(*DUPLICATE_KEY).agg(F.count(F.lit(1)).alias("_n"))
-    left = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicates_left"))
-    checks = state.agg(
+    return state.agg(
         F.count_if(F.col("property_address").isNull()).cast("bigint").alias("addresses_missing"),
-        (F.count_distinct("sold_as_vacant") + F.max(F.col("sold_as_vacant").isNull().cast("int")))
+        (F.count_distinct("sold_as_vacant") + F.coalesce(F.max(F.col("sold_as_vacant").isNull().cast("int")), F.lit(0)))
         .cast("bigint")
         .alias("vacancy_values"),
-    )
-    return checks.select(
-        "addresses_missing",
-        F.coalesce(F.col("vacancy_values"), F.lit(0)).cast("bigint").alias("vacancy_values"),
-        left.select("duplicates_left").scalar().alias("duplicates_left"),
+        (F.count(F.lit(1)) - F.count_distinct(F.struct(*DUPLICATE_KEY))).cast("bigint").alias("duplicates_left"),
     )
 
 
