@@ -125,9 +125,16 @@ def combination_counts(
 
 
 def group_concat(df: DataFrame, keys: Sequence[str], col: str, order: Sequence[str], out: str, sep: str = ",") -> DataFrame:
-    """Put on every row the group's non-null ``col`` values joined by ``sep`` in ``order``."""
+    """Put on every row the group's non-null ``col`` values joined by ``sep`` in ``order``; null
+    when the group has no non-null value."""
     from pyspark.sql import Window
 
     w = Window.partitionBy(*keys)
     gathered = F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(col).alias("_v"))).over(w))
-    return df.withColumn(out, F.array_join(F.transform(gathered, lambda s: s["_v"]), sep))
+    return df.withColumn(out, join_present(F.transform(gathered, lambda s: s["_v"]), sep))
+
+
+def join_present(items: Column, sep: str = ",") -> Column:
+    """Join the non-null items of an array with ``sep``; null when there are none."""
+    present = F.filter(items, lambda x: x.isNotNull())
+    return F.when(F.size(present) > 0, F.array_join(present, sep))

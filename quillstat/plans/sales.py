@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from quillstat.functions import city_label, decimal_text, month_prefix, parse_month_day_year_time, whole_number
 from quillstat.operators.aggregate import group_sum, most_common
-from quillstat.operators.baskets import combination_counts, ordered_items
+from quillstat.operators.baskets import combination_counts, join_present, ordered_items
 from quillstat.operators.filters import drop_blank_rows, drop_header_rows, rows_with_nulls
 from quillstat.operators.heavy_hitters import frequent_items
 from quillstat.session import work_dir
@@ -155,7 +155,7 @@ def baskets(clean: DataFrame) -> DataFrame:
     """One row per order with two or more lines: its products joined with ',' in file order."""
     items = ordered_items(_order_lines(clean), "order_id", "product", ORDER)
     return items.where(F.col("n_lines") >= 2).select(
-        "order_id", F.array_join("items", ",").alias("products"), F.col("n_lines").cast("bigint").alias("n_lines")
+        "order_id", join_present(F.col("items"), ",").alias("products"), F.col("n_lines").cast("bigint").alias("n_lines")
     )
 
 
