@@ -73,26 +73,61 @@ def enumerate_combinations(baskets: DataFrame, items: str, k: int) -> DataFrame:
     return baskets.where(F.size(a) >= k).select(F.inline(combos)).select(*names)
 
 
-def _large_basket_counts(lines: DataFrame, key: str, item: str, order: Sequence[str], k: int) -> DataFrame:
-    """Exact combination counts of large baskets without gathering them (see module notes)."""
+def _large_basket_counts(
+    lines: DataFrame, key: str, item: str, order: Sequence[str], k: int, per_key: bool = False
+) -> DataFrame:
+    """Exact combination counts of large baskets without gathering them (see module notes);
+    with ``per_key`` the counts are kept per basket instead of summed over baskets."""
     order = list(order)
     block = [F.col(o) for o in order[:-1]] + [F.floor(F.col(order[-1]) / PREFIX_BLOCK_LINES)]
     distinct_items = lines.select(key, F.col(item).alias("_a")).distinct()
     # Each line meets every distinct item of its basket: prefix_a = a-lines strictly before it.
     level1 = lines.join(distinct_items, key).withColumn("_hit_a", (F.col(item) == F.col("_a")).cast("long"))
     level1 = prefix_sum(level1, "_hit_a", [key, "_a"], order, "_prefix_a", block)
+    keys = [F.col(key)] if per_key else []
     if k == 2:
-        return level1.groupBy(F.col("_a").alias("p1"), F.col(item).alias("p2")).agg(F.sum("_prefix_a").alias("n"))
+        return level1.groupBy(*keys, F.col("_a").alias("p1"), F.col(item).alias("p2")).agg(
+            F.sum("_prefix_a").alias("n")
+        )
     # Triples: for items (a, b), pairs_before = sum over earlier b-lines of their prefix_a.
     distinct_b = distinct_items.select(key, F.col("_a").alias("_b"))
     level2 = level1.join(distinct_b, key)
     contrib = F.when(F.col(item) == F.col("_b"), F.col("_prefix_a")).otherwise(F.lit(0))
     level2 = prefix_sum(level2, contrib, [key, "_a", "_b"], order, "_pairs_ab", block)
-    return level2.groupBy(F.col("_a").alias("p1"), F.col("_b").alias("p2"), F.col(item).alias("p3")).agg(
+    return level2.groupBy(*keys, F.col("_a").alias("p1"), F.col("_b").alias("p2"), F.col(item).alias("p3")).agg(
         F.sum("_pairs_ab").alias("n")
     )
 
 
+def _split_baskets(lines: DataFrame, key: str, item: str, min_lines: int, max_enumerated: int):
+    """Lines of baskets with at least ``min_lines`` lines, without null items, split into
+    baskets of at most / more than ``max_enumerated`` items."""
+    sizes = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n_lines"))
+    sized = lines.join(sizes.where(F.col("_n_lines") >= min_lines), key, "left_semi") if min_lines > 1 else lines
+    present = sized.where(F.col(item).isNotNull())
+    item_counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n_items"))
+    small = present.join(item_counts.where(F.col("_n_items") <= max_enumerated).select(key), key, "left_semi")
+    large = present.join(item_counts.where(F.col("_n_items") > max_enumerated).select(key), key, "left_semi")
+    return small, large
+
+
+def small_basket_pairs(
+    lines: DataFrame, key: str, item: str, order: Sequence[str], max_enumerated: int = 64, min_lines: int = 2
+) -> DataFrame:
+    """Every positional pair ``(p1, p2)`` of baskets with at most ``max_enumerated`` items, one row each."""
+    small, _ = _split_baskets(lines, key, item, min_lines, max_enumerated)
+    return enumerate_combinations(ordered_items(small, key, item, list(order)), "items", 2)
+
+
+def large_basket_pair_weights(
+    lines: DataFrame, key: str, item: str, order: Sequence[str], max_enumerated: int = 64, min_lines: int = 2
+) -> DataFrame:
+    """``(p1, p2, _w)``: exact pair counts per large basket (more than ``max_enumerated`` items)."""
+    _, large = _split_baskets(lines, key, item, min_lines, max_enumerated)
+    counts = _large_basket_counts(large, key, item, list(order), 2, per_key=True)
+    return counts.select("p1", "p2", F.col("n").cast("bigint").alias("_w")).where(F.col("_w") > 0)
+
+
 def combination_counts(
     lines: DataFrame,
     key: str,
@@ -109,17 +144,11 @@ def combination_counts(
     columns ``p1``, ``p2`` (, ``p3``) and ``n``; only tuples that occur are listed.
     """
     order = list(order)
-    sizes = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n_lines"))
-    sized = lines.join(sizes.where(F.col("_n_lines") >= min_lines), key, "left_semi") if min_lines > 1 else lines
-    present = sized.where(F.col(item).isNotNull())
-    item_counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n_items"))
-    small_keys = item_counts.where(F.col("_n_items") <= max_enumerated).select(key)
-    large_keys = item_counts.where(F.col("_n_items") > max_enumerated).select(key)
-
-    small = ordered_items(present.join(small_keys, key, "left_semi"), key, item, order)
+    small_lines, large_lines = _split_baskets(lines, key, item, min_lines, max_enumerated)
+    small = ordered_items(small_lines, key, item, order)
     names = ["p1", "p2"] if k == 2 else ["p1", "p2", "p3"]
     small_counts = enumerate_combinations(small, "items", k).groupBy(*names).agg(F.count(F.lit(1)).alias("n"))
-    large_counts = _large_basket_counts(present.join(large_keys, key, "left_semi"), key, item, order, k)
+    large_counts = _large_basket_counts(large_lines, key, item, order, k)
     combined = small_counts.unionByName(large_counts.select(*names, "n"))
     return combined.groupBy(*names).agg(F.sum("n").cast("bigint").alias("n")).where(F.col("n") > 0)
 

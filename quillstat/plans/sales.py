@@ -181,15 +181,20 @@ def top_triples(clean: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def top_pairs_approx(clean: DataFrame, k: int = TOP_K, capacity: int = APPROX_CAPACITY) -> DataFrame:
-    """Approximate top pairs: Misra-Gries estimates within total / (capacity + 1) of exact."""
-    from quillstat.operators.baskets import enumerate_combinations
+    """Approximate top pairs: Misra-Gries estimates within total / (capacity + 1) of exact.
+
+    Pairs of ordinary baskets are streamed into per-partition summaries one occurrence at a
+    time; baskets above the enumeration limit contribute their exact per-basket pair counts
+    as weights, so no basket is ever expanded into all its pairs.
+    """
+    from quillstat.operators.baskets import large_basket_pair_weights, small_basket_pairs
 
     lines = _order_lines(clean)
-    items = ordered_items(lines.where(F.col("product").isNotNull()), "order_id", "product", ORDER)
-    sized = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_lines"))
-    multi = items.join(sized.where(F.col("_lines") >= 2), "order_id", "left_semi")
-    pairs = enumerate_combinations(multi, "items", 2)
-    estimates = frequent_items(pairs, ["p1", "p2"], capacity=capacity)
+    small = small_basket_pairs(lines, "order_id", "product", ORDER, MAX_ENUMERATED_BASKET).withColumn(
+        "_w", F.lit(1).cast("bigint")
+    )
+    large = large_basket_pair_weights(lines, "order_id", "product", ORDER, MAX_ENUMERATED_BASKET)
+    estimates = frequent_items(small.unionByName(large), ["p1", "p2"], weight="_w", capacity=capacity)
     return most_common(
         estimates.select(F.col("p1").alias("product_1"), F.col("p2").alias("product_2"), "n"),
         "n",

@@ -216,3 +216,13 @@ def test_split_by_value(spark):
     df = spark.createDataFrame([("clinic 1", 1), ("clinic 2", 2), ("clinic 1", 3)], "c string, v int")
     parts = split_by(df, "c", ["clinic 1", "clinic 2"])
     assert parts["clinic 1"].count() == 2 and parts["clinic 2"].count() == 1
+
+
+def test_one_huge_basket_is_counted_exactly_without_enumeration(spark):
+    n = 2000
+    lines = spark.range(n).select(F.lit("hot").alias("o"), F.lit("a").alias("p"), F.col("id").alias("pos"))
+    lines = lines.unionByName(spark.createDataFrame([("o2", "a", 0), ("o2", "b", 1)], "o string, p string, pos long"))
+    pairs = {(r.p1, r.p2): r.n for r in combination_counts(lines, "o", "p", ["pos"], 2).collect()}
+    triples = {(r.p1, r.p2, r.p3): r.n for r in combination_counts(lines, "o", "p", ["pos"], 3).collect()}
+    assert pairs == {("a", "a"): n * (n - 1) // 2, ("a", "b"): 1}
+    assert triples == {("a", "a", "a"): n * (n - 1) * (n - 2) // 6}
