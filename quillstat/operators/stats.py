@@ -86,9 +86,11 @@ def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: in
     """Replace each of ``cols`` by its code from :func:`category_dictionary`; null becomes -1.
 
     Column order and all other columns are unchanged. The dictionary is computed once and
-    checkpointed, and its size per column is measured (one small row per column). A column's
-    slice is broadcast when that measured size is under ``broadcast_limit_bytes``; larger
-    slices are joined by shuffling both sides.
+    checkpointed, and its size per column is measured (one small row per column). Columns
+    whose slice is under ``broadcast_limit_bytes`` are coded by broadcast joins, map-side.
+    Columns with larger dictionaries are coded together in one long-format pass: each row's
+    values of those columns become (row id, column, value) entries, joined once to the
+    dictionary and pivoted back, so the wide table is shuffled once rather than once per column.
     """
     cols = list(cols)
     dictionary = category_dictionary(df, cols).checkpoint(eager=True)
@@ -98,13 +100,23 @@ def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: in
         .agg((F.sum(F.octet_length("value")) + F.count(F.lit(1)) * F.lit(32)).alias("_bytes"))
         .collect()
     }
+    small = [c for c in cols if measured.get(c, 0) <= broadcast_limit_bytes]
+    large = [c for c in cols if c not in small]
     out = df
-    for c in cols:
-        slice_ = dictionary.where(F.col("column") == F.lit(c)).select(
-            F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")
+    if large:
+        keyed = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+        entries = F.array(
+            *[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in large]
+        )
+        coded = keyed.select("_rid", F.inline(entries)).join(dictionary, ["column", "value"], "left")
+        wide = coded.groupBy("_rid").pivot("column", large).agg(F.first("code"))
+        out = keyed.join(wide.select("_rid", *[F.col(c).alias(f"_c_{c}") for c in large]), "_rid", "left")
+    for c in small:
+        slice_ = F.broadcast(
+            dictionary.where(F.col("column") == F.lit(c)).select(
+                F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}")
+            )
         )
-        if measured.get(c, 0) <= broadcast_limit_bytes:
-            slice_ = F.broadcast(slice_)
         out = out.join(slice_, out[c] == slice_[f"_v_{c}"], "left")
     return out.select(
         *[

@@ -226,3 +226,13 @@ def test_one_huge_basket_is_counted_exactly_without_enumeration(spark):
     triples = {(r.p1, r.p2, r.p3): r.n for r in combination_counts(lines, "o", "p", ["pos"], 3).collect()}
     assert pairs == {("a", "a"): n * (n - 1) // 2, ("a", "b"): 1}
     assert triples == {("a", "a", "a"): n * (n - 1) * (n - 2) // 6}
+
+
+def test_category_codes_long_pass_equals_broadcast_pass(spark, sf01):
+    from quillstat.plans import film
+
+    cleaned = film.clean(film.read_movies(spark, sf01))
+    broadcast = category_codes(cleaned, film.TEXT_COLUMNS)
+    long_pass = category_codes(cleaned, film.TEXT_COLUMNS, broadcast_limit_bytes=0)
+    assert broadcast.columns == long_pass.columns
+    assert broadcast.exceptAll(long_pass).count() == 0 and long_pass.exceptAll(broadcast).count() == 0
