@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstat.session import reliable_checkpoint
+
 
 # ---------------------------------------------------------------- correlation
 
@@ -93,7 +95,7 @@ def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: in
     dictionary and pivoted back, so the wide table is shuffled once rather than once per column.
     """
     cols = list(cols)
-    dictionary = category_dictionary(df, cols).checkpoint(eager=True)
+    dictionary = reliable_checkpoint(category_dictionary(df, cols))
     measured = {
         r["column"]: r["_bytes"]
         for r in dictionary.groupBy("column")
@@ -104,7 +106,7 @@ def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: in
     large = [c for c in cols if c not in small]
     out = df
     if large:
-        keyed = df.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+        keyed = reliable_checkpoint(df.withColumn("_rid", F.monotonically_increasing_id()))
         entries = F.array(
             *[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in large]
         )
@@ -163,7 +165,7 @@ def number_rows(df: DataFrame, by: Sequence[str] = (), out: str = "_idx") -> Dat
     """
     by = list(by)
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = reliable_checkpoint(tagged)
     sizes = tagged.groupBy(*by, "_pid").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*by, "_pid", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
@@ -274,7 +276,7 @@ def poisson_bootstrap_mean_difference(
     rows = df.where(F.col(group).isin(after, before) & F.col(value).isNotNull()).select(
         group, F.col(value).cast("double").alias("_v"), F.monotonically_increasing_id().alias("_rid")
     )
-    rows = rows.checkpoint(eager=True)
+    rows = reliable_checkpoint(rows)
     exploded = rows.select(group, "_v", "_rid", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("replicate"))
     w = _poisson_one(_uniform(F.lit(seed), F.col("_rid"), F.col("replicate"))).cast("double")
     weighted = exploded.select("replicate", group, w.alias("_w"), (w * F.col("_v")).alias("_wv"))

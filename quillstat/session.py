@@ -79,3 +79,10 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+
+
+def reliable_checkpoint(df):
+    """Checkpoint ``df`` to the session's checkpoint folder (never a local checkpoint), which
+    fixes nondeterministic columns such as generated ids and cuts the lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

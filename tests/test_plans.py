@@ -135,3 +135,23 @@ def test_address_merge_is_idempotent(spark, sf01):
 def test_merge_refuses_output_inside_input(spark, tmp_path):
     with pytest.raises(ValueError):
         sales.merge_export_files(spark, str(tmp_path), str(tmp_path / "merged"))
+
+
+def test_film_study_reads_csv_under_declared_schema(spark, sf01, tmp_path):
+    csv_dir = str(tmp_path / "movies_csv")
+    film.read_movies(spark, sf01).write.option("header", "true").csv(csv_dir)
+    from_csv = film.film_study(spark, csv_dir, str(tmp_path / "out_csv"), source_format="csv")
+    compare(from_csv, film.STRONG_CORRELATIONS_SQL, sf01)
+
+
+def test_clinic_study_reads_csv_with_dates(spark, sf01, tmp_path):
+    source = tmp_path / "clinic_csv"
+    clinic.read_yearly(spark, sf01).write.option("header", "true").csv(str(source / "clinic_yearly.csv"))
+    clinic.read_monthly(spark, sf01).write.option("header", "true").option("dateFormat", "yyyy-MM-dd").csv(
+        str(source / "clinic_monthly.csv")
+    )
+    row = clinic.clinic_study(spark, str(source), str(tmp_path / "out"), source_format="csv").collect()[0]
+    effect = clinic.run_effect(spark, sf01).collect()[0]
+    assert abs(row.mean_diff - effect.mean_diff) < 1e-12 and row.lower < row.upper
+    written = spark.read.parquet(str(tmp_path / "out" / "before_after" / "version=*"))
+    compare(written, clinic.BEFORE_AFTER_SQL, sf01)
