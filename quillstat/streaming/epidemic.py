@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillstat.functions import ratio
 from quillstat.plans import epidemic
-from quillstat.streaming.epochs import EpochLog, EpochTable, read_batches, run_stream, upsert
+from quillstat.streaming.epochs import EpochLog, EpochTable, KeyedState, read_batches, run_stream, upsert
 
 
 def global_daily_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
@@ -52,16 +52,18 @@ def global_daily_stream(spark: SparkSession, batches: str, state: str) -> DataFr
     ).orderBy("date")
 
 
-def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches: str, state: str) -> DataFrame:
+def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches: str, state: str, compact_every: int = 10) -> DataFrame:
     """Cumulative doses per country kept current while vaccination rows stream in.
 
     ``deaths`` is the fixed (raw) deaths panel. Arriving rows are appended to a row log; the
-    locations they touch are recomputed from all their logged rows, and those locations' rows
-    in the result are replaced. A late row therefore updates its own and every later total.
+    locations they touch are recomputed from all their logged rows and recorded as that
+    batch's change set. A late row therefore updates its own and every later total.
     """
     typed_deaths = epidemic.type_deaths(deaths)
     log = EpochLog(spark, f"{state}/rows", epidemic.VACCINATIONS_SCHEMA)
-    result = EpochTable(spark, f"{state}/result")
+    empty = epidemic.running_vaccinations(typed_deaths, epidemic.type_vaccinations(
+        spark.createDataFrame([], epidemic.VACCINATIONS_SCHEMA)))
+    result = KeyedState(spark, f"{state}/result", ["location"], empty.schema, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if result.has(batch_id):
@@ -70,35 +72,27 @@ def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches:
         touched = batch.select("location").distinct()
         rows = log.read_through(batch_id).join(touched, "location", "left_semi")
         fresh = epidemic.running_vaccinations(typed_deaths, epidemic.type_vaccinations(rows))
-        previous = result.read_before(batch_id)
-        if previous is not None:
-            previous = previous.join(touched, "location", "left_anti")
-            fresh = previous.unionByName(fresh)
-        result.write(fresh, batch_id)
+        result.apply(batch_id, touched, fresh)
 
     run_stream(read_batches(spark, batches, epidemic.VACCINATIONS_SCHEMA), apply, f"{state}/checkpoint")
     final = result.read_latest()
-    if final is None:
-        return spark.createDataFrame(
-            [], "location string, date date, population double, new_vaccinations bigint, total_vaccinations bigint"
-        )
-    return final.orderBy("location", "date")
+    return (final if final is not None else empty).orderBy("location", "date")
 
 
-def deaths_upsert(spark: SparkSession, batches: str, state: str) -> DataFrame:
+def deaths_upsert(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
     """Maintain a typed deaths panel keyed by (location, date), merging each arriving batch:
-    new keys are inserted and existing keys replaced by the later row."""
+    new keys are inserted and existing keys replaced by the later row. Each batch writes only
+    its own rows as a change set."""
     keys = ["location", "date"]
-    table = EpochTable(spark, f"{state}/panel")
+    typed_schema = epidemic.type_deaths(spark.createDataFrame([], epidemic.DEATHS_SCHEMA)).schema
+    table = KeyedState(spark, f"{state}/panel", keys, typed_schema, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
         incoming = epidemic.type_deaths(batch).dropDuplicates(keys)
-        table.write(upsert(table.read_before(batch_id), incoming, keys), batch_id)
+        table.apply(batch_id, incoming.select(*keys), incoming)
 
     run_stream(read_batches(spark, batches, epidemic.DEATHS_SCHEMA), apply, f"{state}/checkpoint")
     final = table.read_latest()
-    if final is None:
-        return epidemic.type_deaths(spark.createDataFrame([], epidemic.DEATHS_SCHEMA))
-    return final
+    return final if final is not None else spark.createDataFrame([], typed_schema)

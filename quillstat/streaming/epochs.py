@@ -130,3 +130,70 @@ def run_stream(
 def read_batches(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet files of ``folder`` in arrival order, ``files_per_batch`` per micro-batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
+class KeyedState:
+    """A keyed table maintained by per-batch change sets with periodic snapshots.
+
+    Batch ``e`` records the keys it touched and the complete new rows of those keys (a key may
+    end with no rows). The state after batch ``e`` is the newest snapshot at or before ``e``,
+    with every key touched after the snapshot replaced by its rows from the latest batch that
+    touched it. Every ``compact_every`` batches the state is written as a new snapshot, so a
+    batch writes only what it changed and reads never scan more than ``compact_every`` change
+    sets. Each part is written once per batch id, so replays are no-ops.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], schema: StructType, compact_every: int = 10):
+        self.spark = spark
+        self.keys = list(keys)
+        self.schema = schema
+        self.snapshots = EpochTable(spark, f"{location}/snapshots", schema)
+        self.rows = EpochTable(spark, f"{location}/changed_rows")
+        self.touched = EpochTable(spark, f"{location}/touched_keys")
+        self.compact_every = compact_every
+
+    def _state_through(self, epoch: int) -> DataFrame | None:
+        snaps = [(e, p) for e, p in self.snapshots.complete_epochs() if e <= epoch]
+        base_epoch, base = (snaps[-1][0], self.snapshots._read(snaps[-1][1])) if snaps else (-1, None)
+        changed = [(e, p) for e, p in self.touched.complete_epochs() if base_epoch < e <= epoch]
+        if not changed:
+            return base
+        epochs = [e for e, _ in changed]
+        touched = self.spark.read.parquet(*[p for _, p in changed])
+        row_paths = [p for e, p in self.rows.complete_epochs() if e in epochs]
+        latest = touched.groupBy(*self.keys).agg(F.max("_epoch").alias("_latest"))
+        fresh = None
+        if row_paths:
+            rows = self.spark.read.parquet(*row_paths)
+            cond = None
+            for k in self.keys:
+                c = rows[k].eqNullSafe(latest[k])
+                cond = c if cond is None else cond & c
+            cond = cond & (rows["_epoch"] == latest["_latest"])
+            fresh = rows.join(latest, cond, "left_semi").drop("_epoch")
+        if base is None:
+            return fresh if fresh is not None else self.spark.createDataFrame([], self.schema)
+        kept = null_safe_anti_join(base, latest.select(*self.keys), self.keys)
+        return kept if fresh is None else kept.unionByName(fresh.select(*base.columns))
+
+    def read_before(self, epoch: int) -> DataFrame | None:
+        return self._state_through(epoch - 1)
+
+    def read_latest(self) -> DataFrame | None:
+        done = [e for e, _ in self.touched.complete_epochs()]
+        return self._state_through(done[-1]) if done else None
+
+    def has(self, epoch: int) -> bool:
+        return self.touched.has(epoch)
+
+    def apply(self, epoch: int, touched_keys: DataFrame, new_rows: DataFrame) -> None:
+        """Record batch ``epoch``: the keys it touched and the full new rows of those keys."""
+        if self.has(epoch):
+            return
+        if not self.rows.has(epoch):
+            self.rows.write(new_rows.withColumn("_epoch", F.lit(epoch)), epoch)
+        self.touched.write(touched_keys.select(*self.keys).distinct().withColumn("_epoch", F.lit(epoch)), epoch)
+        if epoch % self.compact_every == self.compact_every - 1 and not self.snapshots.has(epoch):
+            state = self._state_through(epoch)
+            if state is not None:
+                self.snapshots.write(state, epoch)

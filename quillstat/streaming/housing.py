@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.plans import housing
-from quillstat.streaming.epochs import EpochLog, EpochTable, null_safe_anti_join, read_batches, run_stream, upsert
+from quillstat.streaming.epochs import EpochLog, KeyedState, read_batches, run_stream
 
 
-def dedupe_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
+def dedupe_stream(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
     """Keep the lowest-id sale of each group of repeated records while sales stream in.
 
     A streaming aggregation holds, per group, the row with the smallest id seen so far; when a
@@ -21,20 +21,20 @@ def dedupe_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
     kept = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
         F.min_by(F.struct(*cols), F.col("unique_id")).alias("_row")
     ).select(*[F.col(f"_k_{k}") for k in keys], "_row.*")
-    result = EpochTable(spark, f"{state}/result", housing.SALES_SCHEMA)
+    result = KeyedState(spark, f"{state}/result", keys, housing.SALES_SCHEMA, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if result.has(batch_id):
             return
         updated = batch.select(*cols)
-        result.write(upsert(result.read_before(batch_id), updated, keys), batch_id)
+        result.apply(batch_id, updated.select(*keys), updated)
 
     run_stream(kept, apply, f"{state}/checkpoint", "update")
     final = result.read_latest()
     return final if final is not None else spark.createDataFrame([], housing.SALES_SCHEMA)
 
 
-def clean_incremental(spark: SparkSession, batches: str, state: str) -> DataFrame:
+def clean_incremental(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
     """Keep the cleaned property table current as batches of sales arrive.
 
     Imputation and deduplication only relate sales of the same parcel, so each batch
@@ -43,7 +43,8 @@ def clean_incremental(spark: SparkSession, batches: str, state: str) -> DataFram
     or displace its kept row, and the result equals cleaning the whole table at once.
     """
     log = EpochLog(spark, f"{state}/sales", housing.SALES_SCHEMA)
-    result = EpochTable(spark, f"{state}/result")
+    empty = housing.clean(spark.createDataFrame([], housing.SALES_SCHEMA))
+    result = KeyedState(spark, f"{state}/result", ["parcel_id"], empty.schema, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if result.has(batch_id):
@@ -52,12 +53,8 @@ def clean_incremental(spark: SparkSession, batches: str, state: str) -> DataFram
         touched = batch.select("parcel_id").distinct()
         logged = log.read_through(batch_id)
         sales_of_touched = logged.join(touched, logged["parcel_id"].eqNullSafe(touched["parcel_id"]), "left_semi")
-        fresh = housing.clean(sales_of_touched)
-        previous = result.read_before(batch_id)
-        if previous is not None:
-            fresh = null_safe_anti_join(previous, touched, ["parcel_id"]).unionByName(fresh)
-        result.write(fresh, batch_id)
+        result.apply(batch_id, touched, housing.clean(sales_of_touched))
 
     run_stream(read_batches(spark, batches, housing.SALES_SCHEMA), apply, f"{state}/checkpoint")
     final = result.read_latest()
-    return final if final is not None else housing.clean(spark.createDataFrame([], housing.SALES_SCHEMA))
+    return final if final is not None else empty

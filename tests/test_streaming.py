@@ -44,14 +44,14 @@ def test_running_vaccinations_stream(spark, sf01, tmp_path):
     got = stream_twice(
         tmp_path,
         f"{sf01}/covid_vaccinations.parquet",
-        lambda f, s: epi_stream.running_vaccinations_stream(spark, deaths, f, s),
+        lambda f, s: epi_stream.running_vaccinations_stream(spark, deaths, f, s, compact_every=2),
     )
     compare(got, epidemic.RUNNING_VACCINATIONS_SQL, sf01)
 
 
 def test_deaths_upsert_and_replay(spark, sf01, tmp_path):
     def job(f, s):
-        return epi_stream.deaths_upsert(spark, f, s)
+        return epi_stream.deaths_upsert(spark, f, s, compact_every=3)
 
     got = stream_twice(tmp_path, f"{sf01}/covid_deaths.parquet", job)
     compare(got, epidemic.TYPED_DEATHS_SQL, sf01)
@@ -73,12 +73,12 @@ def test_sales_streams(spark, sf01, tmp_path, job, sql):
 
 
 def test_housing_dedupe_stream(spark, sf01, tmp_path):
-    got = stream_twice(tmp_path, f"{sf01}/housing_sales.parquet", lambda f, s: housing_stream.dedupe_stream(spark, f, s))
+    got = stream_twice(tmp_path, f"{sf01}/housing_sales.parquet", lambda f, s: housing_stream.dedupe_stream(spark, f, s, compact_every=2))
     compare(got, housing.DEDUPED_SQL, sf01)
 
 
 def test_housing_clean_incremental(spark, sf01, tmp_path):
     got = stream_twice(
-        tmp_path, f"{sf01}/housing_sales.parquet", lambda f, s: housing_stream.clean_incremental(spark, f, s)
+        tmp_path, f"{sf01}/housing_sales.parquet", lambda f, s: housing_stream.clean_incremental(spark, f, s, compact_every=2)
     )
     compare(got, housing.CLEAN_SQL, sf01)
