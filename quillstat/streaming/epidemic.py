@@ -60,7 +60,7 @@ def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches:
     batch's change set. A late row therefore updates its own and every later total.
     """
     typed_deaths = epidemic.type_deaths(deaths)
-    log = EpochLog(spark, f"{state}/rows", epidemic.VACCINATIONS_SCHEMA)
+    log = EpochLog(spark, f"{state}/rows", epidemic.VACCINATIONS_SCHEMA, bucket_key="location")
     empty = epidemic.running_vaccinations(typed_deaths, epidemic.type_vaccinations(
         spark.createDataFrame([], epidemic.VACCINATIONS_SCHEMA)))
     result = KeyedState(spark, f"{state}/result", ["location"], empty.schema, compact_every)
@@ -70,7 +70,7 @@ def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches:
             return
         log.append(batch, batch_id)
         touched = batch.select("location").distinct()
-        rows = log.read_through(batch_id).join(touched, "location", "left_semi")
+        rows = log.rows_for(touched, batch_id)
         fresh = epidemic.running_vaccinations(typed_deaths, epidemic.type_vaccinations(rows))
         result.apply(batch_id, touched, fresh)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from quillstat.sources.versions import _jvm_fs
 
-_EPOCH = "epoch="
+_EPOCH = "epoch-"
 
 
 class EpochTable:
@@ -22,13 +22,14 @@ class EpochTable:
     writes a fresh copy of the same rows beside an incomplete one.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None):
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | None = None, prefix: str = _EPOCH):
         self.spark = spark
         self.location = location.rstrip("/")
         self.schema = schema
+        self.prefix = prefix
 
     def _path(self, epoch: int, attempt: str = "") -> str:
-        return f"{self.location}/{_EPOCH}{epoch:012d}{attempt}"
+        return f"{self.location}/{self.prefix}{epoch:012d}{attempt}"
 
     def complete_epochs(self) -> list[tuple[int, str]]:
         jvm, fs, root = _jvm_fs(self.spark, self.location)
@@ -37,9 +38,9 @@ class EpochTable:
         found = {}
         for status in fs.listStatus(root):
             name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(_EPOCH):
+            if status.isDirectory() and name.startswith(self.prefix):
                 if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                    epoch = int(name[len(_EPOCH): len(_EPOCH) + 12])
+                    epoch = int(name[len(self.prefix): len(self.prefix) + 12])
                     found.setdefault(epoch, f"{self.location}/{name}")
         return sorted(found.items())
 
@@ -69,22 +70,74 @@ class EpochTable:
 
 
 class EpochLog:
-    """An append-only table with one folder of rows per batch id; reads see complete batches."""
+    """An append-only table with one folder of rows per batch id; reads see complete batches.
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType):
-        self.table = EpochTable(spark, location, schema)
+    With ``bucket_key`` each batch's rows are partitioned by a hash bucket of that key, and
+    :meth:`rows_for` reads only the buckets of the keys asked for (dynamic partition pruning),
+    instead of every logged row.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType, bucket_key: str | None = None, buckets: int = 64):
+        # Bucketed batches are partitions (epoch_id, log_bucket) of one table rooted at ``location``.
+        self.table = EpochTable(spark, location, schema, prefix="epoch_id=" if bucket_key else _EPOCH)
+        self.location = location.rstrip("/")
         self.schema = schema
+        self.bucket_key = bucket_key
+        self.buckets = buckets
+
+    def _bucket(self, col: str):
+        return F.pmod(F.xxhash64(F.col(col)), F.lit(self.buckets)).cast("int")
 
     def append(self, df: DataFrame, epoch: int) -> None:
-        if not self.table.has(epoch):
+        if self.table.has(epoch):
+            return
+        if self.bucket_key is None:
             self.table.write(df, epoch)
+            return
+        import uuid
 
-    def read_through(self, epoch: int) -> DataFrame:
+        path = self.table._path(epoch, f"-{uuid.uuid4().hex[:8]}")
+        df.withColumn("log_bucket", self._bucket(self.bucket_key)).write.partitionBy("log_bucket").mode("errorifexists").parquet(path)
+
+    def _paths_through(self, epoch: int) -> list[str]:
         paths = [p for e, p in self.table.complete_epochs() if e <= epoch]
+        if self.bucket_key is None:
+            return paths
+        # An empty batch writes no bucket folders; it holds no rows, so it is skipped.
+        spark = self.table.spark
+        kept = []
+        for p in paths:
+            _, fs, root = _jvm_fs(spark, p)
+            if any(st.isDirectory() and st.getPath().getName().startswith("log_bucket=") for st in fs.listStatus(root)):
+                kept.append(p)
+        return kept
+
+    def read_through(self, epoch: int) -> DataFrame:
+        paths = self._paths_through(epoch)
+        spark = self.table.spark
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return self._read(paths).select(*self.schema.fieldNames())
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        reader = self.table.spark.read
+        if self.bucket_key is not None:
+            reader = reader.option("basePath", self.location)
+        return reader.parquet(*paths)
+
+    def rows_for(self, keys: DataFrame, epoch: int) -> DataFrame:
+        """Logged rows through ``epoch`` whose ``bucket_key`` equals a key in ``keys`` (nulls equal)."""
+        key = self.bucket_key
+        paths = self._paths_through(epoch)
         spark = self.table.spark
         if not paths:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
+        wanted = keys.select(F.col(key).alias("_k")).distinct().withColumn("_kb", self._bucket("_k"))
+        # At most ``buckets`` small integers: the partitions to read.
+        touched_buckets = [r[0] for r in wanted.select("_kb").distinct().collect()]
+        rows = self._read(paths).where(F.col("log_bucket").isin(touched_buckets))
+        cond = (rows["log_bucket"] == wanted["_kb"]) & rows[key].eqNullSafe(wanted["_k"])
+        return rows.join(wanted, cond, "left_semi").select(*self.schema.fieldNames())
 
 
 def null_safe_anti_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -42,7 +42,7 @@ def clean_incremental(spark: SparkSession, batches: str, state: str, compact_eve
     replaces their rows in the stored result: a later sale can fill an earlier row's address
     or displace its kept row, and the result equals cleaning the whole table at once.
     """
-    log = EpochLog(spark, f"{state}/sales", housing.SALES_SCHEMA)
+    log = EpochLog(spark, f"{state}/sales", housing.SALES_SCHEMA, bucket_key="parcel_id")
     empty = housing.clean(spark.createDataFrame([], housing.SALES_SCHEMA))
     result = KeyedState(spark, f"{state}/result", ["parcel_id"], empty.schema, compact_every)
 
@@ -51,9 +51,7 @@ def clean_incremental(spark: SparkSession, batches: str, state: str, compact_eve
             return
         log.append(batch, batch_id)
         touched = batch.select("parcel_id").distinct()
-        logged = log.read_through(batch_id)
-        sales_of_touched = logged.join(touched, logged["parcel_id"].eqNullSafe(touched["parcel_id"]), "left_semi")
-        result.apply(batch_id, touched, housing.clean(sales_of_touched))
+        result.apply(batch_id, touched, housing.clean(log.rows_for(touched, batch_id)))
 
     run_stream(read_batches(spark, batches, housing.SALES_SCHEMA), apply, f"{state}/checkpoint")
     final = result.read_latest()

@@ -66,16 +66,16 @@ def top_pairs_stream(spark: SparkSession, batches: str, state: str, k: int = sal
     grown baskets added to the stored counts.
     """
     clean_schema = sales.clean_lines(spark.createDataFrame([], sales.LINES_SCHEMA)).schema
-    log = EpochLog(spark, f"{state}/lines", clean_schema)
+    log = EpochLog(spark, f"{state}/lines", clean_schema, bucket_key="order_id")
     counts = EpochTable(spark, f"{state}/pair_counts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if counts.has(batch_id):
             return
         touched = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-        before = log.read_through(batch_id - 1).join(touched, "order_id", "left_semi")
+        before = log.rows_for(touched, batch_id - 1).where(F.col("order_id").isNotNull())
         log.append(batch, batch_id)
-        after = log.read_through(batch_id).join(touched, "order_id", "left_semi")
+        after = log.rows_for(touched, batch_id).where(F.col("order_id").isNotNull())
         delta = sales.pair_counts(after).unionByName(
             sales.pair_counts(before).withColumn("n", -F.col("n"))
         )
