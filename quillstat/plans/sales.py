@@ -208,7 +208,9 @@ def top_pairs_approx(clean: DataFrame, k: int = TOP_K, capacity: int = APPROX_CA
 
 def sales_clean(spark: SparkSession, source: str, output: str) -> DataFrame:
     """The cleaning job: read ``order_lines`` under ``source``, write the clean table as a new
-    version under ``output`` and return it."""
+    version under ``output`` (never inside its input) and return it."""
+    if output.rstrip("/").startswith(source.rstrip("/") + "/order_lines"):
+        raise ValueError("the clean table must not be written inside its input")
     write_version(clean_lines(read_lines(spark, source)), output)
     return read_latest(spark, output)
 
