@@ -53,6 +53,9 @@ VACANCY_YES_FORMS = {"Yes": "Yes", "Y": "Yes"}
 
 SOURCE_COLUMNS = ["sale_date", "property_address", "owner_address"]
 
+# Sale ids per numbering block: a group of repeated records is numbered block by block.
+ID_BLOCK = 1 << 16
+
 
 def read_sales(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "housing_sales", SALES_SCHEMA)
@@ -123,7 +126,7 @@ def vacancy_preview(sales: DataFrame) -> DataFrame:
 def duplicate_numbers(sales: DataFrame) -> DataFrame:
     """Each sale numbered within its group of repeated records, by id."""
     return (
-        number_duplicates(sales.select("unique_id", *DUPLICATE_KEY), DUPLICATE_KEY, ["unique_id"])
+        number_duplicates(sales.select("unique_id", *DUPLICATE_KEY), DUPLICATE_KEY, ["unique_id"], block_size=ID_BLOCK)
         .select("unique_id", "parcel_id", "property_address", "sale_price", "sale_date", "legal_reference", "row_number")
         .orderBy("parcel_id", "unique_id")
     )
@@ -131,7 +134,7 @@ def duplicate_numbers(sales: DataFrame) -> DataFrame:
 
 def duplicates(sales: DataFrame) -> DataFrame:
     """The repeated records a deduplication deletes (all but the lowest id of each group)."""
-    return list_duplicates(sales, DUPLICATE_KEY, ["unique_id"])
+    return list_duplicates(sales, DUPLICATE_KEY, ["unique_id"], block_size=ID_BLOCK)
 
 
 def prepared(sales: DataFrame) -> DataFrame:

@@ -236,3 +236,13 @@ def test_category_codes_long_pass_equals_broadcast_pass(spark, sf01):
     long_pass = category_codes(cleaned, film.TEXT_COLUMNS, broadcast_limit_bytes=0)
     assert broadcast.columns == long_pass.columns
     assert broadcast.exceptAll(long_pass).count() == 0 and long_pass.exceptAll(broadcast).count() == 0
+
+
+def test_block_numbering_equals_single_window(spark):
+    rng = random.Random(9)
+    rows = [(i * 7 + rng.randrange(7), rng.choice(["a", "b", None]), rng.choice([1, 2])) for i in range(3000)]
+    rows += [(100000 + i, "hot", 1) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, k string, m int")
+    plain = sorted(tuple(r) for r in number_duplicates(df, ["k", "m"], ["id"]).collect())
+    blocked = sorted(tuple(r) for r in number_duplicates(df, ["k", "m"], ["id"], block_size=64).collect())
+    assert blocked == plain
