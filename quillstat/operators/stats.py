@@ -207,18 +207,19 @@ def group_sizes(numbered: DataFrame, group: str) -> dict:
 
 
 def resample_draws(spark, sizes: dict, group: str, n_boot: int, seed: int) -> DataFrame:
-    """``(replicate, group, _idx)``: for every replicate and group, as many row indexes drawn
-    with replacement as the group has rows. Generated by ``spark.range`` at a known size, so
-    the work is spread evenly over tasks."""
+    """``(replicate, _key)``: for every replicate and group, as many row indexes drawn with
+    replacement as the group has rows. ``sizes`` maps an integer group code to its row count;
+    ``_key`` = code * 2^40 + index, a single long so lookups use a dense long-keyed hash table.
+    Draws are generated by ``spark.range`` at a known size, spread evenly over tasks."""
     frames = []
-    for label, n in sorted(sizes.items(), key=lambda kv: str(kv[0])):
+    for code, n in sorted(sizes.items()):
         total = n_boot * n
         parts = max(spark.sparkContext.defaultParallelism, -(-total // DRAWS_PER_PARTITION))
         ids = spark.range(0, total, numPartitions=parts)
         rep = (F.col("id") / F.lit(n)).cast("long")
         d = F.col("id") - rep * F.lit(n)
-        idx = F.pmod(F.xxhash64(F.lit(seed), F.lit(label), rep, d), F.lit(n))
-        frames.append(ids.select(rep.alias("replicate"), F.lit(label).alias(group), idx.alias("_idx")))
+        idx = F.pmod(F.xxhash64(F.lit(seed), F.lit(code), rep, d), F.lit(n))
+        frames.append(ids.select(rep.alias("replicate"), (F.lit(code).cast("long") * F.lit(1 << 40) + idx).alias("_key")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -234,6 +235,18 @@ def fetch_drawn(draws: DataFrame, numbered: DataFrame, keys: list[str], n_rows:
     return draws.join(numbered.hint("shuffle_merge"), keys)
 
 
+def _coded_numbering(df: DataFrame, group: str, labels: list[str], value: str) -> tuple[DataFrame, dict]:
+    """Rows of the listed groups numbered per group, keyed by code * 2^40 + index."""
+    code = F.lit(None).cast("int")
+    for i, label in reversed(list(enumerate(labels))):
+        code = F.when(F.col(group) == F.lit(label), F.lit(i)).otherwise(code)
+    rows = df.select(code.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_g").isNotNull())
+    numbered = number_rows(rows, ["_g"])
+    sizes = group_sizes(numbered, "_g")
+    keyed = numbered.select((F.col("_g").cast("long") * F.lit(1 << 40) + F.col("_idx")).alias("_key"), "_g", "_v")
+    return keyed, sizes
+
+
 def bootstrap_mean_difference(
     df: DataFrame,
     value: str,
@@ -246,15 +259,14 @@ def bootstrap_mean_difference(
     """``(replicate, diff)``: each replicate redraws every group's rows with replacement at the
     group's own size; diff = mean of drawn non-null ``value`` in ``after`` minus that in ``before``.
     """
-    numbered = number_rows(df.where(F.col(group).isin(after, before)).select(group, value), [group])
-    sizes = group_sizes(numbered, group)
+    keyed, sizes = _coded_numbering(df, group, [before, after], value)
     if not sizes:
         return df.sparkSession.createDataFrame([], "replicate int, diff double")
     draws = resample_draws(df.sparkSession, sizes, group, n_boot, seed)
-    drawn = fetch_drawn(draws, numbered, [group, "_idx"], sum(sizes.values()))
-    v = F.col(value).cast("double")
+    drawn = fetch_drawn(draws, keyed, ["_key"], sum(sizes.values()))
+    is_after = F.col("_g") == 1
     return drawn.groupBy("replicate").agg(
-        (F.avg(F.when(F.col(group) == after, v)) - F.avg(F.when(F.col(group) == before, v))).alias("diff")
+        (F.avg(F.when(is_after, F.col("_v"))) - F.avg(F.when(~is_after, F.col("_v")))).alias("diff")
     ).select(F.col("replicate").cast("int").alias("replicate"), "diff")
 
 
@@ -274,13 +286,15 @@ def poisson_bootstrap_mean_difference(
     has no mean there and is left out.
     """
     rows = df.where(F.col(group).isin(after, before) & F.col(value).isNotNull()).select(
-        group, F.col(value).cast("double").alias("_v"), F.monotonically_increasing_id().alias("_rid")
+        (F.col(group) == F.lit(after)).cast("int").alias("_g"),
+        F.col(value).cast("double").alias("_v"),
+        F.monotonically_increasing_id().alias("_rid"),
     )
     rows = reliable_checkpoint(rows)
-    exploded = rows.select(group, "_v", "_rid", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("replicate"))
+    exploded = rows.select("_g", "_v", "_rid", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("replicate"))
     w = _poisson_one(_uniform(F.lit(seed), F.col("_rid"), F.col("replicate"))).cast("double")
-    weighted = exploded.select("replicate", group, w.alias("_w"), (w * F.col("_v")).alias("_wv"))
-    is_after = F.col(group) == after
+    weighted = exploded.select("replicate", "_g", w.alias("_w"), (w * F.col("_v")).alias("_wv"))
+    is_after = F.col("_g") == 1
     sums = weighted.groupBy("replicate").agg(
         F.sum(F.when(is_after, F.col("_w"))).alias("_wa"),
         F.sum(F.when(is_after, F.col("_wv"))).alias("_sa"),
@@ -324,12 +338,13 @@ def bootstrap_fit_band(
     quantiles of those fitted values per grid point. Result ``(x, fitted, lower, upper)``.
     """
     complete = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.lit("all").alias("_g"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
+        F.lit(0).alias("_g"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
     )
     numbered = number_rows(complete, ["_g"])
     sizes = group_sizes(numbered, "_g")
+    keyed = numbered.select((F.col("_g").cast("long") * F.lit(1 << 40) + F.col("_idx")).alias("_key"), "_x", "_y")
     draws = resample_draws(df.sparkSession, sizes, "_g", n_boot, seed)
-    drawn = fetch_drawn(draws, numbered, ["_g", "_idx"], sum(sizes.values()))
+    drawn = fetch_drawn(draws, keyed, ["_key"], sum(sizes.values()))
     fits = drawn.groupBy("replicate").agg(
         F.try_divide(F.regr_sxy("_y", "_x"), F.regr_sxx("_y", "_x")).alias("_b"),
         F.regr_avgx("_y", "_x").alias("_ax"),
