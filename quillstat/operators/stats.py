@@ -206,7 +206,7 @@ def group_sizes(numbered: DataFrame, group: str) -> dict:
     return {r[0]: r[1] for r in numbered.groupBy(group).count().collect()}
 
 
-def resample_draws(spark, sizes: dict, group: str, n_boot: int, seed: int) -> DataFrame:
+def resample_draws(spark, sizes: dict, n_boot: int, seed: int) -> DataFrame:
     """``(replicate, _key)``: for every replicate and group, as many row indexes drawn with
     replacement as the group has rows. ``sizes`` maps an integer group code to its row count;
     ``_key`` = code * 2^40 + index, a single long so lookups use a dense long-keyed hash table.
@@ -262,7 +262,7 @@ def bootstrap_mean_difference(
     keyed, sizes = _coded_numbering(df, group, [before, after], value)
     if not sizes:
         return df.sparkSession.createDataFrame([], "replicate int, diff double")
-    draws = resample_draws(df.sparkSession, sizes, group, n_boot, seed)
+    draws = resample_draws(df.sparkSession, sizes, n_boot, seed)
     drawn = fetch_drawn(draws, keyed, ["_key"], sum(sizes.values()))
     is_after = F.col("_g") == 1
     return drawn.groupBy("replicate").agg(
@@ -343,7 +343,7 @@ def bootstrap_fit_band(
     numbered = number_rows(complete, ["_g"])
     sizes = group_sizes(numbered, "_g")
     keyed = numbered.select((F.col("_g").cast("long") * F.lit(1 << 40) + F.col("_idx")).alias("_key"), "_x", "_y")
-    draws = resample_draws(df.sparkSession, sizes, "_g", n_boot, seed)
+    draws = resample_draws(df.sparkSession, sizes, n_boot, seed)
     drawn = fetch_drawn(draws, keyed, ["_key"], sum(sizes.values()))
     fits = drawn.groupBy("replicate").agg(
         F.try_divide(F.regr_sxy("_y", "_x"), F.regr_sxx("_y", "_x")).alias("_b"),
