@@ -428,7 +428,9 @@ def epidemic_report(spark: SparkSession, source: str, output: str, run_name: str
     deaths = type_deaths(read_deaths(spark, source))
     vaccinations = type_vaccinations(read_vaccinations(spark, source))
 
-    running = running_vaccinations(deaths, vaccinations, with_continent=True)
+    # View 1 is written once; the staged table is built from that written copy.
+    running_path = write_version(running_vaccinations(deaths, vaccinations, with_continent=True), f"{out}/{VIEW_VACCINATED}")
+    running = spark.read.parquet(running_path)
     staged = stage_vaccinations(running.drop("continent"), f"{out}/{STAGED_TABLE}")
 
     views = {
@@ -448,7 +450,8 @@ def epidemic_report(spark: SparkSession, source: str, output: str, run_name: str
         "infection_daily": infection_daily(deaths),
     }
     for name, frame in {**views, **extracts}.items():
-        write_version(frame, f"{out}/{name}")
+        if name != VIEW_VACCINATED:
+            write_version(frame, f"{out}/{name}")
     return spark.table(VIEW_ALL_COUNTRIES)
 
 

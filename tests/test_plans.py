@@ -155,3 +155,24 @@ def test_clinic_study_reads_csv_with_dates(spark, sf01, tmp_path):
     assert abs(row.mean_diff - effect.mean_diff) < 1e-12 and row.lower < row.upper
     written = spark.read.parquet(str(tmp_path / "out" / "before_after" / "version=*"))
     compare(written, clinic.BEFORE_AFTER_SQL, sf01)
+
+
+def test_epidemic_report_side_outputs(spark, sf01, tmp_path):
+    epidemic.epidemic_report(spark, sf01, str(tmp_path), run_name="daily")
+    out = tmp_path / "daily"
+    from quillstat.sources import read_latest
+
+    checks = {
+        epidemic.VIEW_VACCINATED: epidemic.VIEW_VACCINATED_SQL,
+        epidemic.VIEW_AGE_MORTALITY: epidemic.VIEW_AGE_MORTALITY_SQL,
+        epidemic.VIEW_MATCHING: epidemic.VIEW_MATCHING_LOCATIONS_SQL,
+        "vaccination_ranking": epidemic.VACCINATION_RANKING_SQL,
+        "global_totals": epidemic.GLOBAL_TOTALS_SQL,
+        "continent_totals": epidemic.CONTINENT_TOTALS_SQL,
+        "population_impact": epidemic.POPULATION_IMPACT_SQL,
+        "infection_daily": epidemic.INFECTION_DAILY_SQL,
+    }
+    for name, sql in checks.items():
+        compare(read_latest(spark, str(out / name)), sql, sf01)
+    epidemic.epidemic_report(spark, sf01, str(tmp_path), run_name="daily")
+    compare(read_latest(spark, str(out / "global_totals")), epidemic.GLOBAL_TOTALS_SQL, sf01)
