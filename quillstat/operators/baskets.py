@@ -101,13 +101,17 @@ def _large_basket_counts(
 
 def _split_baskets(lines: DataFrame, key: str, item: str, min_lines: int, max_enumerated: int):
     """Lines of baskets with at least ``min_lines`` lines, without null items, split into
-    baskets of at most / more than ``max_enumerated`` items."""
-    sizes = lines.groupBy(key).agg(F.count(F.lit(1)).alias("_n_lines"))
-    sized = lines.join(sizes.where(F.col("_n_lines") >= min_lines), key, "left_semi") if min_lines > 1 else lines
-    present = sized.where(F.col(item).isNotNull())
-    item_counts = present.groupBy(key).agg(F.count(F.lit(1)).alias("_n_items"))
-    small = present.join(item_counts.where(F.col("_n_items") <= max_enumerated).select(key), key, "left_semi")
-    large = present.join(item_counts.where(F.col("_n_items") > max_enumerated).select(key), key, "left_semi")
+    baskets of at most / more than ``max_enumerated`` items. One aggregate per basket (partial
+    before the shuffle) gives both counts, and one join tags the lines with them."""
+    sizes = (
+        lines.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n_lines"), F.count(F.col(item)).alias("_n_items"))
+        .where(F.col("_n_lines") >= min_lines)
+        .select(key, "_n_items")
+    )
+    tagged = lines.where(F.col(item).isNotNull()).join(sizes, key)
+    small = tagged.where(F.col("_n_items") <= max_enumerated).drop("_n_items")
+    large = tagged.where(F.col("_n_items") > max_enumerated).drop("_n_items")
     return small, large
 
 
