@@ -64,8 +64,10 @@ def group_count(df: DataFrame, keys: Sequence[str], cols: Sequence[str] | None =
 
 
 def group_mean(df: DataFrame, keys: Sequence[str], col: str, out: str | None = None) -> DataFrame:
-    """Unweighted mean of ``col`` per ``keys``, nulls skipped."""
-    return df.groupBy(*keys).agg(F.avg(col).cast("double").alias(out or col))
+    """Unweighted mean of ``col`` per ``keys``, nulls skipped, as a double. The sum is exact for
+    decimals (a decimal average would keep only six places)."""
+    mean = F.try_divide(F.sum(col).cast("double"), F.count(col))
+    return df.groupBy(*keys).agg(mean.alias(out or col))
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from quillstat.functions import ratio, whole_number
 from quillstat.operators.filters import latest_snapshot
 from quillstat.operators.panel import join_panels, running_total
-from quillstat.plans._sql import ratio_sql, whole_number_sql
+from quillstat.plans._sql import exact_decimal_ratio_sql, ratio_sql, whole_number_sql
 from quillstat.session import work_dir
 from quillstat.sources import publish_view, read_table, stage_table, write_version
 
@@ -705,7 +705,9 @@ VACCINATION_RANKING_SQL = (
   FROM r
 )
 SELECT location, population, total_vaccinations,
-       CAST(CAST(total_vaccinations AS DECIMAL(38,19)) / NULLIF(population, 0) AS DECIMAL(37,19)) AS vaccinations_per_person
+       """
+    + exact_decimal_ratio_sql("total_vaccinations", "population")
+    + """ AS vaccinations_per_person
 FROM s WHERE date = (SELECT MAX(date) FROM s)
 ORDER BY vaccinations_per_person DESC NULLS LAST"""
 )

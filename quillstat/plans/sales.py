@@ -119,7 +119,8 @@ def product_summary(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("line_count"),
             F.coalesce(F.sum("quantity_ordered"), F.lit(0).cast("bigint")).alias("quantity_ordered"),
             F.coalesce(F.sum("revenue"), F.lit(0).cast("decimal(22,2)")).alias("revenue"),
-            F.avg("price_each").cast("double").alias("mean_price"),
+            # Exact decimal sum over the count, in double (a decimal average keeps only 6 places).
+            F.try_divide(F.sum("price_each").cast("double"), F.count("price_each")).alias("mean_price"),
         )
     )
 

@@ -176,3 +176,12 @@ def test_epidemic_report_side_outputs(spark, sf01, tmp_path):
         compare(read_latest(spark, str(out / name)), sql, sf01)
     epidemic.epidemic_report(spark, sf01, str(tmp_path), run_name="daily")
     compare(read_latest(spark, str(out / "global_totals")), epidemic.GLOBAL_TOTALS_SQL, sf01)
+
+
+def test_mean_price_keeps_full_precision(spark):
+    rows = [("x", "1", "1.00", "01/01/19 10:00", "1 A St, B, CA 1", "f", 2),
+            ("x", "1", "1.00", "01/01/19 10:00", "1 A St, B, CA 1", "f", 3),
+            ("x", "1", "2.00", "01/01/19 10:00", "1 A St, B, CA 1", "f", 4)]
+    lines = spark.createDataFrame([("1", *r) for r in rows], sales.LINES_SCHEMA)
+    got = sales.product_summary(sales.clean_lines(lines)).collect()[0].mean_price
+    assert abs(got - 4.0 / 3.0) < 1e-15
