@@ -88,8 +88,8 @@ def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: in
     """Replace each of ``cols`` by its code from :func:`category_dictionary`; null becomes -1.
 
     Column order and all other columns are unchanged. The dictionary is computed once and
-    checkpointed, and its size per column is measured (one small row per column). Columns
-    whose slice is under ``broadcast_limit_bytes`` are coded by broadcast joins, map-side.
+    checkpointed, and its size per column is measured (one small row per column). The smallest
+    slices, up to ``broadcast_limit_bytes`` in total, are coded by broadcast joins, map-side.
     Columns with larger dictionaries are coded together in one long-format pass: each row's
     values of those columns become (row id, column, value) entries, joined once to the
     dictionary and pivoted back, so the wide table is shuffled once rather than once per column.
@@ -102,7 +102,12 @@ def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: in
         .agg((F.sum(F.octet_length("value")) + F.count(F.lit(1)) * F.lit(32)).alias("_bytes"))
         .collect()
     }
-    small = [c for c in cols if measured.get(c, 0) <= broadcast_limit_bytes]
+    # Broadcast the smallest dictionaries while their measured total stays under the limit.
+    small, total = [], 0
+    for c in sorted(cols, key=lambda name: measured.get(name, 0)):
+        if total + measured.get(c, 0) <= broadcast_limit_bytes:
+            small.append(c)
+            total += measured.get(c, 0)
     large = [c for c in cols if c not in small]
     out = df
     if large:
