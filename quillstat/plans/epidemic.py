@@ -280,6 +280,26 @@ def income_totals(deaths: DataFrame, levels: list[str] = INCOME_LEVELS) -> DataF
     return _rollup_totals(deaths, levels, "income_level", "infections", "deaths")
 
 
+def country_peak_day(deaths: DataFrame) -> DataFrame:
+    """Per country, the highest daily new case count and the earliest date it was reached.
+
+    One grouped maximum over (new cases, earlier date first): partial aggregation before the
+    shuffle, so even a location holding most rows is reduced map-side.
+    """
+    rows = _countries(deaths).where(F.col("new_cases").isNotNull())
+    peak = F.max(F.struct(F.col("new_cases").alias("n"), (-F.unix_date("date")).alias("d")))
+    return (
+        rows.groupBy("location")
+        .agg(peak.alias("_p"))
+        .select(
+            "location",
+            F.date_from_unix_date(-F.col("_p.d")).alias("peak_date"),
+            F.col("_p.n").alias("peak_new_cases"),
+        )
+        .orderBy("location")
+    )
+
+
 def vaccination_lookup(vaccinations: DataFrame, location: str = DEFAULT_LOCATION) -> DataFrame:
     """All vaccination rows of one location, unchanged."""
     return vaccinations.where(F.col("location") == F.lit(location)).orderBy("date")
@@ -518,6 +538,10 @@ def run_income_totals(spark: SparkSession, base: str) -> DataFrame:
     return income_totals(type_deaths(read_deaths(spark, base)))
 
 
+def run_country_peak_day(spark: SparkSession, base: str) -> DataFrame:
+    return country_peak_day(read_deaths(spark, base))
+
+
 def run_vaccination_lookup(spark: SparkSession, base: str) -> DataFrame:
     return vaccination_lookup(read_vaccinations(spark, base))
 
@@ -743,3 +767,12 @@ TYPED_DEATHS_SQL = f"""
 SELECT continent, location, date, population, total_cases, new_cases, {_TD} AS total_deaths, {_ND} AS new_deaths
 FROM covid_deaths
 """
+
+COUNTRY_PEAK_DAY_SQL = """
+WITH c AS (
+  SELECT location, date, new_cases FROM covid_deaths WHERE continent IS NOT NULL AND new_cases IS NOT NULL
+), m AS (SELECT location, MAX(new_cases) AS peak FROM c GROUP BY location)
+SELECT c.location, MIN(c.date) AS peak_date, m.peak AS peak_new_cases
+FROM c JOIN m ON c.location = m.location AND c.new_cases = m.peak
+GROUP BY c.location, m.peak ORDER BY c.location
+"""

@@ -20,6 +20,7 @@ CASES = [
     (epidemic.run_death_count_ranking, epidemic.DEATH_COUNT_RANKING_SQL),
     (epidemic.run_continent_totals, epidemic.CONTINENT_TOTALS_SQL),
     (epidemic.run_income_totals, epidemic.INCOME_TOTALS_SQL),
+    (epidemic.run_country_peak_day, epidemic.COUNTRY_PEAK_DAY_SQL),
     (epidemic.run_vaccination_lookup, epidemic.VACCINATION_LOOKUP_SQL),
     (epidemic.run_joined_panel, epidemic.JOINED_PANEL_SQL),
     (epidemic.run_running_vaccinations, epidemic.RUNNING_VACCINATIONS_SQL),
