@@ -186,3 +186,13 @@ def test_mean_price_keeps_full_precision(spark):
     lines = spark.createDataFrame([("1", *r) for r in rows], sales.LINES_SCHEMA)
     got = sales.product_summary(sales.clean_lines(lines)).collect()[0].mean_price
     assert abs(got - 4.0 / 3.0) < 1e-15
+
+
+def test_staged_table_has_declared_schema_and_is_replaced(spark, sf01):
+    epidemic.run_vaccination_ranking(spark, sf01)
+    first = spark.table(epidemic.STAGED_TABLE)
+    n = first.count()
+    epidemic.run_vaccination_ranking(spark, sf01)
+    staged = spark.table(epidemic.STAGED_TABLE)
+    assert staged.schema == epidemic.STAGED_VACCINATIONS_SCHEMA
+    assert staged.count() == n == epidemic.run_running_vaccinations(spark, sf01).count()
