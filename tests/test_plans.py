@@ -196,3 +196,22 @@ def test_staged_table_has_declared_schema_and_is_replaced(spark, sf01):
     staged = spark.table(epidemic.STAGED_TABLE)
     assert staged.schema == epidemic.STAGED_VACCINATIONS_SCHEMA
     assert staged.count() == n == epidemic.run_running_vaccinations(spark, sf01).count()
+
+
+def test_views_are_replaced_on_rerun(spark, sf01):
+    for run, name in [
+        (epidemic.run_view_vaccinated, epidemic.VIEW_VACCINATED),
+        (epidemic.run_view_age_mortality, epidemic.VIEW_AGE_MORTALITY),
+        (epidemic.run_view_matching_locations, epidemic.VIEW_MATCHING),
+        (epidemic.run_view_all_countries, epidemic.VIEW_ALL_COUNTRIES),
+    ]:
+        n = run(spark, sf01).count()
+        run(spark, sf01)
+        assert spark.table(name).count() == n
+
+
+def test_cleaning_jobs_refuse_to_write_inside_their_input(spark, sf01):
+    with pytest.raises(ValueError):
+        housing.housing_clean(spark, sf01, f"{sf01}/housing_sales.parquet/cleaned")
+    with pytest.raises(ValueError):
+        sales.sales_clean(spark, sf01, f"{sf01}/order_lines.parquet/clean")
