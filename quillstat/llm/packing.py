@@ -45,7 +45,7 @@ class WordTokenizer:
         if len(self.memory) > _MEMORY:
             self.memory.clear()
         memory = self.memory
-        new = list(set().union(*split) - memory.keys())
+        new = [word for word in set().union(*split) if word not in memory]
         for at in range(0, len(new), 2000):
             part = new[at : at + 2000]
             for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):

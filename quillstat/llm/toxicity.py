@@ -55,6 +55,21 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(high - low)) for start, end, low, high, _ in held]
 
 
+def joint_evidence(values: list[float]) -> float:
+    """Log probability that clean text holds passages as good as the best ones of a text.
+
+    ``values`` are normalised passage scores. The r best ones add up to T or more with a
+    probability near exp(-T) T^(r-1) / (r! (r-1)!); the least probable r counts.
+    """
+    best, total = 0.5, 0.0
+    for r, value in enumerate(sorted(values, reverse=True), 1):
+        total += value
+        if value <= 0:
+            return min(best, -value) if r == 1 else best
+        best = min(best, (r - 1) * math.log(total) - total - math.lgamma(r + 1) - math.lgamma(r))
+    return best
+
+
 @dataclass
 class PassageModel:
     """Word and opening scores with the constants of the extreme-value law."""
@@ -75,8 +90,9 @@ class PassageModel:
         if len(self._memory) > _MEMORY:
             self._memory.clear()
         memory = self._memory
-        for word in set(words) - memory.keys():
-            memory[word] = self.word_score(word)
+        for word in set(words):
+            if word not in memory:
+                memory[word] = self.word_score(word)
         return np.fromiter(map(memory.__getitem__, words), dtype=np.float64, count=len(words))
 
     def passages(self, text: str | None) -> tuple[list[tuple[int, int, float]], float]:
@@ -84,13 +100,11 @@ class PassageModel:
         texts of this length, and the log of the expected count of the text's evidence."""
         scores = self.scores(word_list(text))
         if not len(scores) or scores.max() <= 0:
-            return [], math.log(self.scale + 1)
+            return [], 10.0
         segments = maximal_segments(scores)
         base = math.log(self.scale * len(scores))
         significant = [s for s in segments if base - self.decay * s[2] < math.log(0.01)]
-        best = max(s[2] for s in segments)
-        total = sum(s[2] for s in significant)
-        return significant, base - self.decay * max(best, total)
+        return significant, joint_evidence([self.decay * s[2] - base for s in segments])
 
     def probability(self, log_expected: float) -> float:
         return 1 / (1 + math.exp(min(700.0, max(-700.0, log_expected - self.cut))))
@@ -148,10 +162,10 @@ def word_model(counts: list[tuple[str, int, int]], prior: float = 5.0) -> Passag
     clean = np.array([n - t for _, t, n in counts], dtype=np.float64)
     values = np.array([words[w] for w, _, _ in counts])
     weights = clean / max(clean.sum(), 1)
-    drift = max(0.5, 2 * float(np.sqrt((weights * values**2).sum()))) if len(values) else 0.5
+    drift = max(0.5, float(np.sqrt((weights * values**2).sum()))) if len(values) else 0.5
     model = PassageModel(words, {k: odds(p) for k, p in opening.items()}, drift)
     if clean.sum():
-        model.decay = min(2.0, _decay(values - drift, weights))
+        model.decay = min(8.0, _decay(values - drift, weights))
     return model
 
 
