@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at once; a longer text forms a block of its own.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
 
 _BYTE_STEP = 0x9E3779B97F4A7C15
 _WORD_STEP = 0xD6E8FEB86659FD93

@@ -14,16 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillstat.llm.tables import stored, text_key
-
-#: Rows up to which a table of a few longs may be broadcast; beyond it, joins shuffle.
-BROADCAST_ROWS = 1_000_000
-
-
-def _small(df: DataFrame) -> DataFrame:
-    """``df`` (a stored table) marked for broadcast if its row count allows."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
+from quillstat.llm.tables import small, stored, text_key
 
 def words(text: str) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
@@ -73,7 +64,7 @@ def find_leaks(
     texts = source.select("text_key", F.col(text).alias("text")).filter("text_key IS NOT NULL")
     tests = stored(items.select(F.col(item_id).alias("item_id"), F.col("text")).withColumn("item_key", text_key("text")).filter("item_key IS NOT NULL"), "items")
     unique = tests.groupBy("item_key").agg(F.any_value("text").alias("text"))
-    sketch = _small(stored(sketches(unique, size, percent, miss), "sketches"))
+    sketch = small(stored(sketches(unique, size, percent, miss), "sketches"))
     rows = shingle_hashes(texts, "text", size).select("text_key", F.explode("hashes").alias("hash"))
     met = rows.join(sketch, "hash")
     pairs = stored(met.select("text_key", "item_key").distinct(), "leak-candidates")
@@ -81,7 +72,7 @@ def find_leaks(
     def strings(df: DataFrame) -> DataFrame:
         return df.withColumn("shingles", F.array_distinct(_runs(words("text"), size, lambda run: F.array_join(run, " ")))).drop("text")
 
-    keys = _small(pairs.select("text_key").distinct())
+    keys = small(stored(pairs.select("text_key").distinct(), "leak-texts"))
     found = strings(texts.join(keys, "text_key").groupBy("text_key").agg(F.any_value("text").alias("text")))
     wanted = strings(unique).withColumnRenamed("shingles", "wanted")
     both = pairs.join(found, "text_key").join(wanted, "item_key")

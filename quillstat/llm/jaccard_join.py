@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from quillstat.llm.blocks import mix, row_blocks, words_of
 from quillstat.llm.components import connected_components
-from quillstat.llm.tables import nullable, stored, text_key
+from quillstat.llm.tables import nullable, small, stored, text_key
 
 #: Cost of verifying a candidate, in shingles emitted.
 _VERIFY = 20.0
@@ -124,7 +124,8 @@ def _described(docs: DataFrame, text: str, size: int, percent: int, frequent: tu
 def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame, text: str, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) of set ids whose sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = described.join(needed, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key")
+    texts = described.select("set_id", "text_key").join(needed, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    texts = small(stored(texts.select("text_key"), "texts-to-verify"))
     chosen = docs.select("text_key", text).join(texts, "text_key").select(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,30 +156,33 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     source = docs.drop("set_id", "n_shingles", "matches", "prefix", "text_key", "component_id").withColumn("text_key", text_key(text))
     frequent = frequent_shingles(source, text, size)
     described = stored(_described(source, text, size, percent, frequent), "described")
-    rows = described.filter("prefix IS NOT NULL").select("set_id", "n_shingles", "matches", F.explode("prefix").alias("shingle"))
-    places = rows.repartition("shingle").groupBy("shingle", "set_id").agg(F.max("n_shingles").alias("n"), F.max("matches").alias("matches"))
-    first = places.groupBy("shingle").agg(F.min(F.struct("set_id", "n", "matches")).alias("hub"), F.count("*").alias("classes"))
+    classes = described.filter("prefix IS NOT NULL").groupBy("set_id").agg(
+        F.max("n_shingles").alias("n"), F.max("matches").alias("matches"), F.max(F.col("n_shingles") - F.size("prefix")).alias("rest"))
+    classes = stored(classes, "classes")
+    places = described.select("set_id", F.explode("prefix").alias("shingle")).repartition("shingle").distinct()
+    first = places.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("classes"))
     shared = stored(places.join(first.filter("classes > 1").drop("classes"), "shingle"), "shared-shingles")
 
     def candidates(pairs: DataFrame) -> DataFrame:
-        """Pairs of close sizes with as many matches as the smaller demand of the two."""
-        close = pairs.filter(F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb"))
-        found = close.groupBy("a", "b").agg(F.count("*").alias("n"), F.min(F.least("ma", "mb")).alias("least"))
-        return found.filter("n >= least").select("a", "b")
-
-    near = shared.filter("set_id <> hub.set_id").selectExpr(
-        "hub.set_id AS a", "set_id AS b", "hub.n AS na", "n AS nb", "hub.matches AS ma", "matches AS mb")
-    tried = stored(candidates(near), "first-candidates")
+        """Pairs with as many matches as the smaller demand of the two, and with enough of them
+        for the wanted similarity even if all shingles behind one of the prefixes match."""
+        found = pairs.groupBy("a", "b").agg(F.count("*").alias("met"))
+        found = found.join(classes.toDF("a", "na", "ma", "ra"), "a").join(classes.toDF("b", "nb", "mb", "rb"), "b")
+        return found.filter(
+            (F.col("met") >= F.least("ma", "mb"))
+            & (F.lit(100 + percent) * (F.col("met") + F.greatest("ra", "rb")) >= F.lit(percent) * (F.col("na") + F.col("nb")))
+            & (F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb"))
+        ).select("a", "b")
+
+    tried = stored(candidates(shared.filter("set_id <> hub").selectExpr("hub AS a", "set_id AS b")), "first-candidates")
     links = stored(_verified(tried, described, source, text, size, percent), "first-links")
     joined = connected_components(links)
     parts = shared.drop("hub").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = parts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("shingle")
-    apart = stored(parts.join(mixed, "shingle"), "unconnected")
-    left = apart.selectExpr("shingle", "set_id AS a", "n AS na", "matches AS ma", "component AS ca")
-    right = apart.selectExpr("shingle", "set_id AS b", "n AS nb", "matches AS mb", "component AS cb")
-    across = left.join(right, "shingle").filter("a < b AND ca <> cb").filter(
+    apart = stored(parts.join(mixed, "shingle").join(classes.select("set_id", "n"), "set_id"), "unconnected")
+    across = apart.toDF("a", "shingle", "ca", "na").join(apart.toDF("b", "shingle", "cb", "nb"), "shingle").filter("a < b AND ca <> cb").filter(
         F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb"))
-    rest = candidates(across).join(tried.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), ["a", "b"], "left_anti")
+    rest = candidates(across.select("a", "b")).join(tried.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), ["a", "b"], "left_anti")
     more = _verified(stored(rest, "second-candidates"), described, source, text, size, percent)
     final = connected_components(links.unionByName(more)).selectExpr("node AS set_id", "component")
     rows = described.drop("prefix", "matches", "text_key").join(final, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

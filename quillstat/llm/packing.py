@@ -14,7 +14,9 @@ places of their length by joins.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,35 +26,63 @@ from pyspark.sql import functions as F
 from quillstat.llm.blocks import row_blocks
 from quillstat.llm.tables import nullable, stored
 
-_MEMORY = 250_000
+#: Words remembered by a worker, about 200 bytes each.
+_MEMORY = 800_000
+
+
+#: A word of plain letters and the marks behind it, which every tokenizer here keeps apart.
+_PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!#$%&*,.:;?]*)")
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that never joins text across white space, remembering the
-    tokens of frequent words."""
+    """Encodes texts with a lower-casing byte-level BPE tokenizer that never joins text across
+    white space. The tokens of words are remembered, and plain words go straight to the
+    tokenizer's model, without the work that finds their place in the text."""
 
     def __init__(self, path: str, end_id: int = 0):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.end = np.array([end_id], dtype="<u4").tobytes()
         self.memory: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _part(self, part: str) -> bytes:
+        known = self.parts.get(part)
+        if known is None:
+            written = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
+            known = self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
+        return known
+
+    def _word(self, word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if plain:
+            return self._part(plain[1].lower()) + self._part(plain[2])
+        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of every text, the end id last."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self.memory) > _MEMORY:
             self.memory.clear()
+        if len(self.parts) > _MEMORY:
+            self.parts = {"": b""}
         memory = self.memory
-        new = [word for word in set().union(*split) if word not in memory]
-        for at in range(0, len(new), 2000):
-            part = new[at : at + 2000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                memory[word] = np.array(encoded.ids, dtype="<u4").tobytes()
+        for word in set().union(*split):
+            if word not in memory:
+                memory[word] = self._word(word)
         return [b"".join(map(memory.__getitem__, words)) + self.end for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a Python worker, kept with its memory for the tasks to come."""
+    return WordTokenizer(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, text: str = "text") -> DataFrame:
     """The token pieces of every document: all columns but the text, then ``piece`` (from 0),
     ``start``, ``length`` and ``ids`` (little-endian unsigned 32-bit tokens).
@@ -65,9 +95,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, text: st
     fields = kept.drop(text).select("*", F.lit(0).alias("piece"), F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("length"), F.lit(b"").alias("ids"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
-            encoder = encoder or WordTokenizer(tokenizer)
             for part in row_blocks(batch, text):
                 rows, pieces, ids = [], [], []
                 for row, tokens in enumerate(encoder.encode(part.column(text).to_pylist())):

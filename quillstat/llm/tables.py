@@ -10,6 +10,10 @@ from quillstat.session import work_dir
 from quillstat.sources.tables import read_table
 
 
+#: Rows up to which a table of a few numbers a row may be broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -22,6 +26,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(nullable(df.schema)).parquet(path)
 
 
+def small(df: DataFrame) -> DataFrame:
+    """``df``, a stored table of a few numbers a row, marked for broadcast if its row count
+    allows; otherwise joins with it shuffle."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema])
 
