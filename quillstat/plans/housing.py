@@ -17,7 +17,8 @@ from quillstat.functions import recode, recode_with_default, split_at_first, spl
 from quillstat.operators.dedupe import keep_first, list_duplicates, number_duplicates
 from quillstat.operators.impute import donor_candidates, groups_with_missing, impute_from_siblings
 from quillstat.session import work_dir
-from quillstat.sources import read_latest, read_table, write_version
+from quillstat.sources import read_table, table_path, write_version
+from quillstat.sources.tables import is_inside
 
 SALES_SCHEMA = T.StructType(
     [
@@ -188,10 +189,9 @@ def merge_addresses(spark: SparkSession, source: str, output: str) -> DataFrame:
 def housing_clean(spark: SparkSession, source: str, output: str) -> DataFrame:
     """The whole cleaning job: read ``housing_sales`` under ``source`` and write the cleaned
     table as a new version under ``output`` (never over its own input). Returns the result."""
-    if output.rstrip("/").startswith(source.rstrip("/") + "/housing_sales"):
+    if is_inside(output, table_path(source, "housing_sales")):
         raise ValueError("the cleaned table must not be written inside its input")
-    write_version(clean(read_sales(spark, source)), output)
-    return read_latest(spark, output)
+    return spark.read.parquet(write_version(clean(read_sales(spark, source)), output))
 
 
 # ------------------------------------------------------------------ entry points (spark, folder)

@@ -19,7 +19,8 @@ from quillstat.operators.baskets import combination_counts, join_present, ordere
 from quillstat.operators.filters import drop_blank_rows, drop_header_rows, rows_with_nulls
 from quillstat.operators.heavy_hitters import frequent_items
 from quillstat.session import work_dir
-from quillstat.sources import read_latest, read_table, write_version
+from quillstat.sources import read_table, table_path, write_version
+from quillstat.sources.tables import is_inside
 from quillstat.sources.csv_files import read_csv_folder, read_csv_table, write_csv_table
 
 DATA_FIELDS = ["order_id", "product", "quantity_ordered", "price_each", "order_date", "purchase_address"]
@@ -210,10 +211,9 @@ def top_pairs_approx(clean: DataFrame, k: int = TOP_K, capacity: int = APPROX_CA
 def sales_clean(spark: SparkSession, source: str, output: str) -> DataFrame:
     """The cleaning job: read ``order_lines`` under ``source``, write the clean table as a new
     version under ``output`` (never inside its input) and return it."""
-    if output.rstrip("/").startswith(source.rstrip("/") + "/order_lines"):
+    if is_inside(output, table_path(source, "order_lines")):
         raise ValueError("the clean table must not be written inside its input")
-    write_version(clean_lines(read_lines(spark, source)), output)
-    return read_latest(spark, output)
+    return spark.read.parquet(write_version(clean_lines(read_lines(spark, source)), output))
 
 
 MERGED_SCHEMA = LINES_SCHEMA

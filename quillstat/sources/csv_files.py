@@ -17,6 +17,10 @@ from pyspark.sql import types as T
 from quillstat.sources.versions import read_latest, write_version
 
 
+#: Quotes are doubled inside quoted fields and blanks belong to the values.
+_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _raw_schema(width: int) -> T.StructType:
     return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
 
@@ -43,7 +47,6 @@ def read_csv_folder(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str],
-    max_width: int = 64,
     file_name_col: str = "source_file",
     line_col: str = "line_no",
 ) -> DataFrame:
@@ -51,10 +54,14 @@ def read_csv_folder(
 
     Returns the target ``columns`` as text (empty fields are null), the file name and the line
     number within the file (the header is line 1). Repeated header lines and blank lines
-    after the first line are ordinary data lines.
+    after the first line are ordinary data lines. All columns of a file are read, however many:
+    a first pass finds the most separators in a line.
     """
+    separators = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
+    width = (spark.read.text(folder).agg(F.max(separators)).first()[0] or 0) + 1
     raw = (
-        spark.read.schema(_raw_schema(max_width))
+        spark.read.schema(_raw_schema(width))
+        .options(**_DIALECT)
         .option("header", "false")
         .option("mode", "PERMISSIVE")
         .csv(folder)
@@ -65,7 +72,7 @@ def read_csv_folder(
         )
     )
     lines = number_lines(raw, "_file", "_block", "_line")
-    values = F.array(*[F.col(f"_c{i}") for i in range(max_width)])
+    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
     lines = lines.select("_file", "_line", values.alias("_values"))
     headers = lines.where(F.col("_line") == 1).select(
         "_file",
@@ -87,17 +94,17 @@ def write_csv_table(df: DataFrame, location: str) -> str:
     The table is written by all tasks in parallel as part files of one folder; readers treat
     the folder as one CSV table.
     """
-    return write_version(df, location, fmt="csv", header="true")
+    return write_version(df, location, fmt="csv", header="true", **_DIALECT)
 
 
 def read_csv_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read the newest CSV table written by :func:`write_csv_table` under ``location``."""
-    return read_latest(spark, location, fmt="csv", schema=schema, header="true")
+    return read_latest(spark, location, fmt="csv", schema=schema, header="true", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str | None = None) -> DataFrame:
     """Read CSV with a header under a declared schema; header names must match the schema."""
-    reader = spark.read.schema(schema).option("header", "true").option("enforceSchema", "false")
+    reader = spark.read.schema(schema).options(header="true", enforceSchema="false", **_DIALECT)
     if date_format:
         reader = reader.option("dateFormat", date_format)
     return reader.csv(path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillstat.functions import ratio
 from quillstat.plans import epidemic
-from quillstat.streaming.epochs import EpochLog, EpochTable, KeyedState, read_batches, run_stream, upsert
+from quillstat.streaming.epochs import EpochLog, EpochTable, KeyedState, finish_replay, read_batches, run_stream, upsert
 
 
 def global_daily_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
@@ -32,7 +32,7 @@ def global_daily_stream(spark: SparkSession, batches: str, state: str) -> DataFr
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if result.has(batch_id):
-            return
+            return finish_replay(batch)
         result.write(upsert(result.read_before(batch_id), batch, ["date"]), batch_id)
 
     run_stream(sums, apply, f"{state}/checkpoint", "update")

@@ -157,6 +157,12 @@ def upsert(previous: DataFrame | None, updates: DataFrame, keys: Sequence[str])
     return null_safe_anti_join(previous, updates, keys).unionByName(updates.select(*previous.columns))
 
 
+def finish_replay(batch: DataFrame) -> None:
+    """Execute a replayed batch whose result is stored already: a stateful stream can only
+    commit a batch that has updated its state."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def run_stream(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.plans import housing
-from quillstat.streaming.epochs import EpochLog, KeyedState, read_batches, run_stream
+from quillstat.streaming.epochs import EpochLog, KeyedState, finish_replay, read_batches, run_stream
 
 
 def dedupe_stream(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
@@ -25,7 +25,7 @@ def dedupe_stream(spark: SparkSession, batches: str, state: str, compact_every:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if result.has(batch_id):
-            return
+            return finish_replay(batch)
         updated = batch.select(*cols)
         result.apply(batch_id, updated.select(*keys), updated)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillstat.operators.aggregate import most_common
 from quillstat.plans import sales
-from quillstat.streaming.epochs import EpochLog, EpochTable, read_batches, run_stream, upsert
+from quillstat.streaming.epochs import EpochLog, EpochTable, finish_replay, read_batches, run_stream, upsert
 
 
 def _aggregate_stream(spark: SparkSession, batches: str, state: str, keyed: DataFrame, key: str) -> DataFrame:
@@ -15,7 +15,7 @@ def _aggregate_stream(spark: SparkSession, batches: str, state: str, keyed: Data
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if result.has(batch_id):
-            return
+            return finish_replay(batch)
         result.write(upsert(result.read_before(batch_id), batch, [key]), batch_id)
 
     run_stream(keyed, apply, f"{state}/checkpoint", "update")
