@@ -7,9 +7,10 @@ candidates to verify, and the length with the least estimated cost is taken. Can
 verified on the whole shingle sets.
 
 Documents with equal sets form one class and are compared once. Candidates come in two steps,
-so that a large group of near copies is never expanded into all its pairs: first every class is
-compared with one class for each of its prefix shingles; then, wherever classes that share a
-shingle are not connected yet, with all those of other components.
+so that a large group of near copies is never expanded into all its pairs. Each shingle has two
+hubs, the classes with the lowest and the highest id, and every class is first compared with the
+hubs it meets most often. Then, wherever classes that share a shingle are not connected yet, they
+are compared with all those of other components.
 """
 
 from __future__ import annotations
@@ -159,9 +160,14 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     classes = described.filter("prefix IS NOT NULL").groupBy("set_id").agg(
         F.max("n_shingles").alias("n"), F.max("matches").alias("matches"), F.max(F.col("n_shingles") - F.size("prefix")).alias("rest"))
     classes = stored(classes, "classes")
-    places = described.select("set_id", F.explode("prefix").alias("shingle")).repartition("shingle").distinct()
-    first = places.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.count("*").alias("classes"))
-    shared = stored(places.join(first.filter("classes > 1").drop("classes"), "shingle"), "shared-shingles")
+    places = described.select("set_id", F.explode("prefix").alias("shingle")).repartition("shingle")
+    ends = places.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
+    shared = stored(places.join(ends.filter("low <> high").hint("shuffle_hash"), "shingle").distinct(), "shared-shingles")
+    met = shared.select("set_id", F.explode(F.array("low", "high")).alias("hub")).filter("set_id <> hub").groupBy("set_id", "hub").agg(F.count("*").alias("met"))
+    hubs = met.groupBy("set_id", (F.col("hub") < F.col("set_id")).alias("below")).agg(F.max(F.struct("met", "hub")).alias("best"))
+    hubs = hubs.select(F.least("set_id", "best.hub").alias("a"), F.greatest("set_id", "best.hub").alias("b")).distinct()
+    own = shared.select("set_id", "shingle")
+    near = hubs.join(own.withColumnRenamed("set_id", "b"), "b").join(own.withColumnRenamed("set_id", "a"), ["a", "shingle"])
 
     def candidates(pairs: DataFrame) -> DataFrame:
         """Pairs with as many matches as the smaller demand of the two, and with enough of them
@@ -174,15 +180,15 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
             & (F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb"))
         ).select("a", "b")
 
-    tried = stored(candidates(shared.filter("set_id <> hub").selectExpr("hub AS a", "set_id AS b")), "first-candidates")
+    tried = stored(candidates(near.select("a", "b")), "first-candidates")
     links = stored(_verified(tried, described, source, text, size, percent), "first-links")
     joined = connected_components(links)
-    parts = shared.drop("hub").join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    parts = own.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = parts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("shingle")
     apart = stored(parts.join(mixed, "shingle").join(classes.select("set_id", "n"), "set_id"), "unconnected")
     across = apart.toDF("a", "shingle", "ca", "na").join(apart.toDF("b", "shingle", "cb", "nb"), "shingle").filter("a < b AND ca <> cb").filter(
         F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb"))
-    rest = candidates(across.select("a", "b")).join(tried.selectExpr("least(a, b) AS a", "greatest(a, b) AS b"), ["a", "b"], "left_anti")
+    rest = candidates(across.select("a", "b")).join(tried, ["a", "b"], "left_anti")
     more = _verified(stored(rest, "second-candidates"), described, source, text, size, percent)
     final = connected_components(links.unionByName(more)).selectExpr("node AS set_id", "component")
     rows = described.drop("prefix", "matches", "text_key").join(final, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
