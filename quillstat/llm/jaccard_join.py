@@ -10,7 +10,8 @@ Documents with equal sets form one class and are compared once. Candidates come
 so that a large group of near copies is never expanded into all its pairs. Each shingle has two
 hubs, the classes with the lowest and the highest id, and every class is first compared with the
 hubs it meets most often. Then, wherever classes that share a shingle are not connected yet, they
-are compared with all those of other components.
+are compared with all those of other components. Short bit signatures of the sets rule out most
+pairs that merely share a common passage as soon as they meet.
 """
 
 from __future__ import annotations
@@ -47,11 +48,11 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.array([whole[row]] if row in whole else [], dtype=np.uint64)
 
 
-def frequent_shingles(docs: DataFrame, text: str, size: int, least: int = 8, most: int = 100_000) -> tuple[np.ndarray, np.ndarray]:
+def frequent_shingles(docs: DataFrame, text: str, size: int, least: int = 2, most: int = 400_000) -> tuple[np.ndarray, np.ndarray]:
     """Counts of the most frequent shingles, sorted by shingle.
 
-    Only shingles that occur ``least`` times in one batch of rows are summed, and the ``most``
-    frequent are kept. The table orders shingles and estimates costs; it never decides a link.
+    Only shingles that occur ``least`` times in one block of rows are summed, which finds all that
+    a noticeable share of the documents has, and the ``most`` frequent are kept. The table orders shingles and estimates costs; it never decides a link.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,10 +64,10 @@ def frequent_shingles(docs: DataFrame, text: str, size: int, least: int = 8, mos
                 yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
 
     parts = docs.select(text).mapInArrow(run, "shingle long, n long")
-    rows = parts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most).collect()
-    shingles = np.array([r["shingle"] for r in rows], dtype=np.int64).view(np.uint64)
+    table = parts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most).toArrow()
+    shingles = table["shingle"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], np.array([r["n"] for r in rows], dtype=np.int64)[order]
+    return shingles[order], table["n"].to_numpy()[order]
 
 
 def prefix_of(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
@@ -92,6 +93,12 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([total + np.uint64(len(shingles))], dtype=np.uint64)).view(np.int64)[0])
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """256 bits, each the parity of how many shingles fall on it. Two sets differ in at least as
+    many shingles as their bits differ in places."""
+    return np.packbits(np.bincount((shingles % np.uint64(256)).astype(np.int64), minlength=256) % 2 == 1).view(np.int64)
+
+
 def _described(docs: DataFrame, text: str, size: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Per row its set id and size; the prefix once for each set and task."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
@@ -101,24 +108,23 @@ def _described(docs: DataFrame, text: str, size: int, percent: int, frequent: tu
         seen: set[int] = set()
         for batch in batches:
             for part in row_blocks(batch, text):
-                ids, sizes, matches, prefixes = [], [], [], []
+                ids, sizes, matches, prefixes, bits = [], [], [], [], []
                 for shingles in shingle_sets(part.column(text), size):
                     own = set_id(shingles) if len(shingles) else None
-                    prefix, demand = None, None
+                    prefix, demand, parity = None, None, None
                     if own is not None and own not in seen:
                         seen.add(own)
                         prefix, demand = prefix_of(shingles, shared.value, percent)
-                        prefix = prefix.view(np.int64)
+                        prefix, parity = prefix.view(np.int64), parity_bits(shingles)
                     ids.append(own)
                     sizes.append(len(shingles))
                     matches.append(demand)
                     prefixes.append(prefix)
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in keep), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    [*keep, "set_id", "n_shingles", "matches", "prefix"],
-                )
+                    bits.append(parity)
+                found = [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(matches, pa.int32()), *(pa.array(x, pa.list_(pa.int64())) for x in (prefixes, bits))]
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *found], [*keep, "set_id", "n_shingles", "matches", "prefix", "bits"])
 
-    more = [T.StructField("set_id", T.LongType()), T.StructField("n_shingles", T.LongType()), T.StructField("matches", T.IntegerType()), T.StructField("prefix", T.ArrayType(T.LongType()))]
+    more = T.StructType.fromDDL("set_id long, n_shingles long, matches int, prefix array<long>, bits array<long>")
     return docs.mapInArrow(run, nullable(T.StructType([*docs.drop(text).schema, *more])))
 
 
@@ -154,12 +160,13 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     of ``percent`` / 100 or more. Null and empty texts have no shingles and no links. Repeated
     rows are linked with each other.
     """
-    source = docs.drop("set_id", "n_shingles", "matches", "prefix", "text_key", "component_id").withColumn("text_key", text_key(text))
+    source = docs.drop("set_id", "n_shingles", "matches", "prefix", "bits", "text_key", "component_id").withColumn("text_key", text_key(text))
     frequent = frequent_shingles(source, text, size)
     described = stored(_described(source, text, size, percent, frequent), "described")
     classes = described.filter("prefix IS NOT NULL").groupBy("set_id").agg(
-        F.max("n_shingles").alias("n"), F.max("matches").alias("matches"), F.max(F.col("n_shingles") - F.size("prefix")).alias("rest"))
-    classes = stored(classes, "classes")
+        F.max("n_shingles").alias("n"), F.max("matches").alias("matches"), F.max(F.col("n_shingles") - F.size("prefix")).alias("rest"), F.max("bits").alias("bits"))
+    signed = stored(classes, "classes")
+    classes = signed.drop("bits")
     places = described.select("set_id", F.explode("prefix").alias("shingle")).repartition("shingle")
     ends = places.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
     shared = stored(places.join(ends.filter("low <> high").hint("shuffle_hash"), "shingle").distinct(), "shared-shingles")
@@ -185,12 +192,13 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     joined = connected_components(links)
     parts = own.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = parts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("shingle")
-    apart = stored(parts.join(mixed, "shingle").join(classes.select("set_id", "n"), "set_id"), "unconnected")
-    across = apart.toDF("a", "shingle", "ca", "na").join(apart.toDF("b", "shingle", "cb", "nb"), "shingle").filter("a < b AND ca <> cb").filter(
-        F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb"))
+    apart = stored(parts.join(mixed, "shingle").join(signed.select("set_id", "n", "bits"), "set_id"), "unconnected")
+    differ = sum(F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(4))
+    across = apart.toDF("a", "shingle", "ca", "na", "x").join(apart.toDF("b", "shingle", "cb", "nb", "y"), "shingle").filter("a < b AND ca <> cb").filter(
+        (F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb")) & (F.lit(100 + percent) * differ <= F.lit(100 - percent) * (F.col("na") + F.col("nb"))))
     rest = candidates(across.select("a", "b")).join(tried, ["a", "b"], "left_anti")
     more = _verified(stored(rest, "second-candidates"), described, source, text, size, percent)
     final = connected_components(links.unionByName(more)).selectExpr("node AS set_id", "component")
-    rows = described.drop("prefix", "matches", "text_key").join(final, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    rows = described.drop("prefix", "bits", "matches", "text_key").join(final, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = rows.filter("set_id IS NOT NULL").groupBy("component").agg(F.min(id_column).alias("component_id"))
     return rows.join(smallest, "component", "left").withColumn("component_id", F.coalesce("component_id", id_column)).drop("component", "set_id")
