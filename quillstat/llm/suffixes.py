@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quillstat.llm.blocks import row_blocks, words_of
 from quillstat.llm.repeats import anchors, listed, repeated_anchors
-from quillstat.llm.tables import text_key
+from quillstat.llm.tables import stored, text_key
 
 _SUFFIX = "anchor long, following binary, preceding binary, text_key long, place int"
 
@@ -59,24 +59,50 @@ def common_prefix(a: bytes, b: bytes) -> int:
 
 
 def _neighbours(k: int, span: int):
+    """Compare each suffix with the one before it. Yields the spans that match, and the first
+    and last suffix of the task, which have their anchor set."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+        first = last = None
         for batch in batches:
-            keys, starts, ends = [], [], []
+            found = []
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if last is not None and last[0] == row[0]:
+                if last is None:
+                    first = row
+                elif last[0] == row[0]:
                     after, before = common_prefix(last[1], row[1]), common_prefix(last[2], row[2])
                     if before + k + after >= span:
-                        for one in (last, row):
-                            keys.append(one[3])
-                            starts.append(one[4] - before)
-                            ends.append(one[4] + k + after)
+                        found += [(None, None, None, one[3], one[4] - before, one[4] + k + after) for one in (last, row)]
                 last = row
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["text_key", "start", "end"])
+            yield _spans(found)
+        if first is not None:
+            yield _spans([(*row, None) for row in ((first,) if last is first else (first, last))])
 
     return run
 
 
+def _spans(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"anchor": pa.int64(), "following": pa.binary(), "preceding": pa.binary(), "text_key": pa.int64(), "start": pa.int32(), "end": pa.int32()}
+    columns = zip(*rows) if rows else [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds.values())], list(kinds))
+
+
+def _matches(suffixes: DataFrame, order: tuple[str, str], k: int, span: int) -> DataFrame:
+    """The spans in which neighbours agree when sorted by anchor and ``order``.
+
+    Suffixes are dealt by ranges of the whole sort key, so one very common anchor is spread over
+    many tasks. Neighbours in different tasks are the tasks' first and last suffixes, two of
+    each task, which are compared in the end.
+    """
+    keys = ["anchor", *order, "text_key", "place"]
+    kinds = "anchor long, following binary, preceding binary, text_key long, start int, end int"
+    dealt = suffixes.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    found = stored(dealt.mapInArrow(_neighbours(k, span), kinds), f"matches-by-{order[0]}")
+    ends = found.filter("anchor IS NOT NULL").withColumnRenamed("start", "place").drop("end")
+    across = ends.repartition(1).sortWithinPartitions(*keys).mapInArrow(_neighbours(k, span), kinds)
+    return found.unionByName(across).filter("anchor IS NULL").select("text_key", "start", "end")
+
+
 def repeated_passages(docs: DataFrame, text: str = "text", words: int = 50, k: int = 12) -> DataFrame:
     """Add ``passages``: the word spans (start, end) of at least ``words`` words that occur more
     than once in the corpus; overlapping spans are joined. Only documents with any are returned,
@@ -90,11 +116,8 @@ def repeated_passages(docs: DataFrame, text: str = "text", words: int = 50, k: i
     texts = source.select("text_key", text)
     common = repeated_anchors(texts, text, k, words)
     once = texts.join(common, "text_key")
-    rows = _suffixes(once, text, k, words).repartition("anchor")
-    spans = None
-    for order in (("following", "preceding"), ("preceding", "following")):
-        found = rows.sortWithinPartitions("anchor", *order, "text_key", "place").mapInArrow(_neighbours(k, words), "text_key long, start int, end int")
-        spans = found if spans is None else spans.unionByName(found)
+    rows = stored(_suffixes(once, text, k, words), "suffixes")
+    spans = _matches(rows, ("following", "preceding"), k, words).unionByName(_matches(rows, ("preceding", "following"), k, words))
     length = F.size(F.expr(rf"regexp_extract_all({text}, '[^\\x20\\x09-\\x0D]+', 0)"))
     copied = texts.groupBy("text_key").agg(F.count("*").alias("n"), F.any_value(length).alias("end"))
     whole = copied.filter(F.col("text_key").isNotNull() & (F.col("n") > 1) & (F.col("end") >= words)).select("text_key", F.lit(0).alias("start"), "end")
