@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,5 +63,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def repeated_groups(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every row of a group equal in ``keys`` that occurs twice or more."""
-    return df.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))).where(F.col("_n") > 1).drop("_n")
+    """Every row of a group equal in ``keys`` (nulls equal) that occurs twice or more.
+
+    Keys are counted first and rows then joined with the repeated ones, so that no task has to
+    hold the rows of a large group.
+    """
+    repeated = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).count().where(F.col("count") > 1)
+    same = [df[k].eqNullSafe(repeated[f"_k{i}"]) for i, k in enumerate(keys)]
+    return df.join(repeated, reduce(and_, same), "left_semi")

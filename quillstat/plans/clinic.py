@@ -64,6 +64,22 @@ def yearly_proportions(yearly: DataFrame) -> DataFrame:
     return yearly.select("year", "births", "deaths", "clinic", ratio("deaths", "births").alias("proportion_deaths"))
 
 
+def yearly_effect(yearly: DataFrame, first: str = "clinic 1", second: str = "clinic 2") -> DataFrame:
+    """Difference of the yearly death proportions of two clinics, first minus second.
+
+    One row per year in which either has a row; a proportion is null where its clinic has no row
+    or no usable counts, and so is the difference. Repeated rows count once.
+    """
+
+    def proportion(clinic: str):
+        return F.max(F.when(F.col("clinic") == clinic, ratio("deaths", "births")))
+
+    both = yearly.where(F.col("clinic").isin(first, second)).groupBy("year").agg(
+        proportion(first).alias("proportion_first"), proportion(second).alias("proportion_second")
+    )
+    return both.withColumn("difference", F.col("proportion_first") - F.col("proportion_second"))
+
+
 def monthly_proportions(monthly: DataFrame) -> DataFrame:
     """Deaths over births per clinic and month, every row kept."""
     return monthly.select("date", "births", "deaths", "clinic", ratio("deaths", "births").alias("proportion_deaths"))
@@ -144,6 +160,10 @@ def run_yearly_proportions(spark: SparkSession, base: str) -> DataFrame:
     return yearly_proportions(read_yearly(spark, base))
 
 
+def run_yearly_effect(spark: SparkSession, base: str) -> DataFrame:
+    return yearly_effect(read_yearly(spark, base))
+
+
 def run_monthly_proportions(spark: SparkSession, base: str) -> DataFrame:
     return monthly_proportions(read_monthly(spark, base))
 
@@ -182,6 +202,15 @@ YEARLY_PROPORTIONS_SQL = """
 SELECT year, births, deaths, clinic, CAST(deaths AS DOUBLE) / NULLIF(births, 0) AS proportion_deaths FROM clinic_yearly
 """
 
+YEARLY_EFFECT_SQL = """
+WITH pair AS (
+  SELECT DISTINCT year, clinic, CAST(deaths AS DOUBLE) / NULLIF(births, 0) AS p
+  FROM clinic_yearly WHERE clinic IN ('clinic 1', 'clinic 2')
+)
+SELECT year, a.p AS proportion_first, b.p AS proportion_second, a.p - b.p AS difference
+FROM (SELECT * FROM pair WHERE clinic = 'clinic 1') a FULL JOIN (SELECT * FROM pair WHERE clinic = 'clinic 2') b USING (year)
+"""
+
 MONTHLY_PROPORTIONS_SQL = """
 SELECT date, births, deaths, clinic, CAST(deaths AS DOUBLE) / NULLIF(births, 0) AS proportion_deaths FROM clinic_monthly
 """

@@ -426,12 +426,12 @@ def matching_locations_coverage(
 ) -> DataFrame:
     """Coverage over time for locations whose name contains ``pattern`` (view 3)."""
     rows = deaths.where(F.col("location").contains(F.lit(pattern)))
-    return _coverage(joined_panel(rows, vaccinations)).orderBy("location", "date")
+    return _coverage(joined_panel(rows, vaccinations))
 
 
 def all_countries_coverage(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Coverage over time for every country (view 4)."""
-    return _coverage(_country_join(deaths, vaccinations)).orderBy("location", "date")
+    return _coverage(_country_join(deaths, vaccinations))
 
 
 # ------------------------------------------------------------------ the whole job
@@ -547,15 +547,15 @@ def run_vaccination_lookup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_joined_panel(spark: SparkSession, base: str) -> DataFrame:
-    return joined_panel(read_deaths(spark, base), read_vaccinations(spark, base)).orderBy("location", "date")
+    return joined_panel(read_deaths(spark, base), read_vaccinations(spark, base))
 
 
 def run_running_vaccinations(spark: SparkSession, base: str) -> DataFrame:
-    return running_vaccinations(*_typed(spark, base)).orderBy("location", "date")
+    return running_vaccinations(*_typed(spark, base))
 
 
 def run_vaccinations_per_person(spark: SparkSession, base: str) -> DataFrame:
-    return vaccinations_per_person(*_typed(spark, base)).orderBy("location", "date")
+    return vaccinations_per_person(*_typed(spark, base))
 
 
 def run_vaccination_ranking(spark: SparkSession, base: str) -> DataFrame:

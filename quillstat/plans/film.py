@@ -9,7 +9,9 @@ and reports the strongly correlated column pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +96,19 @@ def top_grossing(cleaned: DataFrame, k: int = TOP_GROSSING) -> DataFrame:
     return top_k(cleaned, [F.desc_nulls_last("gross"), *[F.asc(c) for c in ("name", "released", "budget")]], k)
 
 
+def top_by_column(cleaned: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS, k: int = TOP_GROSSING) -> DataFrame:
+    """The ``k`` films with the highest value of each named numeric column.
+
+    Places follow the value, then the name in binary order; missing values (NaN included) come
+    last. All columns are ranked in one pass, and each task passes on at most ``k`` rows of each.
+    """
+    values = [F.struct(F.lit(c).alias("column_name"), F.nanvl(F.col(c).cast("double"), F.lit(None)).alias("value")) for c in columns]
+    long = cleaned.select("name", F.explode(F.array(*values)).alias("v")).select("v.column_name", "name", "v.value")
+    order = Window.partitionBy("column_name").orderBy(F.desc_nulls_last("value"), F.asc_nulls_last("name"))
+    placed = long.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
+    return placed.select("column_name", "place", "name", "value")
+
+
 def budget_gross_fit(cleaned: DataFrame) -> DataFrame:
     """Least-squares line of gross on budget, with r, over films with both values."""
     return linear_fit(cleaned, "budget", "gross")
@@ -181,6 +196,10 @@ def run_top_grossing(spark: SparkSession, base: str) -> DataFrame:
     return top_grossing(_clean(spark, base))
 
 
+def run_top_by_column(spark: SparkSession, base: str) -> DataFrame:
+    return top_by_column(_clean(spark, base))
+
+
 def run_budget_gross_fit(spark: SparkSession, base: str) -> DataFrame:
     return budget_gross_fit(_clean(spark, base))
 
@@ -249,6 +268,14 @@ NULL_PROFILE_SQL = " UNION ALL ".join(
 
 TOP_GROSSING_SQL = _CLEAN_CTE + "SELECT * FROM clean ORDER BY gross DESC NULLS LAST, name, released, budget LIMIT 25"
 
+TOP_BY_COLUMN_SQL = _CLEAN_CTE + " UNION ALL ".join(
+    f"""SELECT * FROM (
+  SELECT '{c}' AS column_name, CAST(ROW_NUMBER() OVER (ORDER BY value DESC NULLS LAST, name NULLS LAST) AS INTEGER) AS place, name, value
+  FROM (SELECT name, CASE WHEN NOT isnan(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END AS value FROM clean)
+) WHERE place <= 25"""
+    for c in NUMERIC_COLUMNS
+)
+
 BUDGET_GROSS_FIT_SQL = (
     _CLEAN_CTE
     + """SELECT regr_count(gross, budget) AS n,

@@ -66,15 +66,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/quillstat-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python file calls can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
 def reliable_checkpoint(df):
     """Checkpoint ``df`` to the session's checkpoint folder (never a local checkpoint), which
     fixes nondeterministic columns such as generated ids and cuts the lineage."""

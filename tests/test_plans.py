@@ -77,6 +77,8 @@ CASES = [
     (blocks.run_filter_like, blocks.FILTER_LIKE_SQL),
     (blocks.run_filter_in_list, blocks.FILTER_IN_LIST_SQL),
     (blocks.run_rows_in_repeated_groups, blocks.ROWS_IN_REPEATED_GROUPS_SQL),
+    (film.run_top_by_column, film.TOP_BY_COLUMN_SQL),
+    (clinic.run_yearly_effect, clinic.YEARLY_EFFECT_SQL),
     (blocks.run_group_concat, blocks.GROUP_CONCAT_SQL),
     (blocks.run_group_count, blocks.GROUP_COUNT_SQL),
     (blocks.run_preview_rows, blocks.PREVIEW_ROWS_SQL),
