@@ -8,10 +8,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from quillstat.llm import decontaminate, jaccard_join, main_text, packing, passage_graph, personal_data, quality, suffixes, toxicity, vector_search
+from quillstat.llm import decontaminate, jaccard_join, main_text, packing, passage_graph, personal_data, quality, repeats, suffixes, toxicity, vector_search
+from quillstat.llm.blocks import words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, hashes string"
@@ -75,6 +77,25 @@ def test_repeated_passages_are_found_whole(docs, texts):
     assert collections.Counter((r["doc_id"], sum(p["end"] - p["start"] for p in r["passages"])) for r in rows) == expected
 
 
+def test_passages_behind_longer_one_sided_matches_are_found(spark):
+    rng = random.Random(8)
+    rows, expected = [], {}
+
+    def own(n):
+        return [f"w{rng.randrange(10**9)}" for _ in range(n)]
+
+    while len(rows) < 160:
+        shared = own(52)
+        if repeats.anchors(words_of(pa.array([" ".join(shared)])), 12, 50)[2].tolist() != [20]:
+            continue
+        left, right, anchor = own(40), own(40), shared[20:32]
+        expected |= {len(rows): (40, 92), len(rows) + 1: (40, 92)}
+        for words in (left + shared + right, own(40) + shared + own(40), own(60) + anchor + shared[32:] + right[:10] + own(30), own(30) + left[-10:] + shared[:32] + own(60)):
+            rows.append((len(rows), " ".join(words)))
+    found = suffixes.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: tuple(r["passages"][0]) for r in found} == expected
+
+
 def test_leaks_by_containment(spark, docs, texts):
     items = [(1, texts[2][1]), (2, " ".join(texts[45][1].split()[:30])), (3, None), (4, "not in any document at all"), (5, "")]
     expected = collections.Counter(
