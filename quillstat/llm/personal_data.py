@@ -39,10 +39,20 @@ _LOOK_ALIKES = str.maketrans(
 _SPELLED = {
     "zero": "0", "one": "1", "two": "2", "three": "3", "four": "4",
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
+    "zéro": "0", "un": "1", "une": "1", "deux": "2", "trois": "3", "quatre": "4",
+    "cinq": "5", "sept": "7", "huit": "8", "neuf": "9",
+    "null": "0", "eins": "1", "zwei": "2", "zwo": "2", "drei": "3", "vier": "4",
+    "fünf": "5", "fuenf": "5", "sechs": "6", "sieben": "7", "acht": "8", "neun": "9",
+    "cero": "0", "uno": "1", "dos": "2", "tres": "3", "cuatro": "4",
+    "cinco": "5", "seis": "6", "siete": "7", "ocho": "8", "nueve": "9",
 }
-_NAME = "(?:" + "|".join(_SPELLED) + ")"
-_DIGIT_RUN = re.compile(rf"(?i)(?<![^\W_])(?:plus[ ,-]+)?{_NAME}(?:[ ,-]+{_NAME}){{3,}}(?![^\W_])")
-_DIGIT_WORD = re.compile(rf"(?i)plus|{_NAME}")
+#: Longer names first, as some begin with others.
+_NAME = "(?:" + "|".join(sorted(_SPELLED, key=len, reverse=True)) + ")"
+_PLUS = "(?:plus|más|mas)"
+_DIGIT_RUN = re.compile(rf"(?i)(?<![^\W_])(?:{_PLUS}[ ,-]+)?{_NAME}(?:[ ,-]+{_NAME}){{3,}}(?![^\W_])")
+_DIGIT_WORD = re.compile(rf"(?i){_PLUS}|{_NAME}")
+#: What every match of _BRACKETED holds, without the blanks before it that make it slow to search.
+_OPENING = re.compile(r"(?i)[\[({<][ \t]*(?:at|dot|@|\.)")
 _BRACKETED = re.compile(r"(?i)[ \t]*[\[({<][ \t]*(at|dot|@|\.)[ \t]*[\])}>][ \t]*")
 _BARE = re.compile(
     r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?: +(at) +| *@ *)[A-Za-z0-9-]+(?:(?: +dot +|\.)[A-Za-z0-9-]+)*(?: +dot +)[A-Za-z]{2,}(?![A-Za-z0-9])"
@@ -121,14 +131,14 @@ def rewritten(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
         for word in _DIGIT_WORD.finditer(plain, *match.span()):
             phrases.append((place, word.end(), _SPELLED.get(word[0].lower(), "+")))
             place = word.end()
-    if "dot" in low or "@" in low or "(at" in low or "[at" in low:
-        signs = {"at": "@", "dot": ".", "@": "@", ".": "."}
+    signs = {"at": "@", "dot": ".", "@": "@", ".": "."}
+    if _OPENING.search(plain):
         phrases += [(*m.span(), signs[m[1].lower()]) for m in _BRACKETED.finditer(plain)]
-        if " dot " in low:
-            for match in _BARE.finditer(plain):
-                for part in _BARE_PART.finditer(plain, *match.span()):
-                    if part[0] != "@":
-                        phrases.append((*part.span(), signs[(part[1] or part[2]).lower()]))
+    if " dot " in low:
+        for match in _BARE.finditer(plain):
+            for part in _BARE_PART.finditer(plain, *match.span()):
+                if part[0] != "@":
+                    phrases.append((*part.span(), signs[(part[1] or part[2]).lower()]))
     phrases.sort()
     edits, pieces, done, written, single = [], [], 0, 0, 0
     for start, end, new in [*phrases, (len(text), len(text), "")]:

@@ -162,6 +162,17 @@ def test_personal_data_spans():
     assert personal_data.all_spans(None) == ([], [])
 
 
+@pytest.mark.parametrize("hidden", [
+    "jane {at} example.com", "jane <at> example.com", "jane ( at ) example.com", "jane [ AT ] example.com", "jane@example{.}com",
+    "plus trois trois un deux trois quatre cinq six sept huit neuf", "plus vier neun eins zwei drei vier fünf sechs sieben acht null",
+    "más tres cuatro uno dos tres cuatro cinco seis siete ocho nueve", "plus trois trois une zéro deux quatre cinq six sept huit neuf",
+])
+def test_disguises_are_found_whatever_else_the_text_holds(hidden):
+    """The addresses and numbers are made up for the test."""
+    text = f"xx: {hidden}; yy"
+    assert [text[a:b] for _, a, b in personal_data.all_spans(text)[1]][-1:] == [hidden]
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href=x>menu</a></nav>
       <div class="ad">buy</div><article><h1>Head &amp; line</h1><p><b>One<br>two</b> three<p>Four   five</article>
