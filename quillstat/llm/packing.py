@@ -137,33 +137,54 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], i
     return plan
 
 
+def _completions(counts: np.ndarray, sizes: list[int], room: int, width: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Up to ``width`` fillings of ``room`` with any number of pieces and the least waste, as
+    (waste, filling), each with another longest piece; the further pieces are as long as can be."""
+    mask, reachable = (1 << room + 1) - 1, [1]
+    for size in sizes:
+        sums, left, step = reachable[-1], min(int(counts[size]), room // size), 1
+        while left:
+            step = min(step, left)
+            sums |= sums << step * size & mask
+            left -= step
+            step *= 2
+        reachable.append(sums)
+    best = reachable[-1].bit_length() - 1
+    found, top = [], len(sizes)
+    while len(found) < width and reachable[top] >> best & 1:
+        filling, rest, at = [], best, top
+        while rest:
+            size = sizes[at - 1]
+            times = min(int(counts[size]), rest // size)
+            while not reachable[at - 1] >> rest - times * size & 1:
+                times -= 1
+            at -= 1
+            if times and not filling:
+                top = at
+            filling += [size] * times
+            rest -= times * size
+        found.append((room - best, tuple(filling)))
+    return found
+
+
 def fillings(counts: np.ndarray, room: int, width: int) -> list[tuple[int, ...]]:
-    """Undominated fillings of ``room`` with up to three further pieces, least waste first.
+    """Undominated fillings of ``room`` with any number of pieces, least waste first.
 
     A filling is dominated when one of its pieces could be swapped for a longer one that also
-    fits; so the last piece is always the longest that fits. At most ``width`` are returned.
+    fits. Fillings with one or two pieces come first among equals; where too few of them leave no
+    waste, a table of the sums that can be reached gives the rest. At most ``width`` are returned.
     """
     sizes = np.flatnonzero(counts[: room + 1])
     if not len(sizes):
         return [()]
 
-    def closed(first: tuple[int, ...], space: int, options: np.ndarray) -> list[tuple[int, tuple[int, ...]]]:
-        """Add one of ``options`` and then the longest piece that fits behind it."""
-        at = np.searchsorted(sizes, np.minimum(space - options, options), side="right") - 1
-        taken = np.array([first.count(int(s)) for s in options]) if first else 0
-        again = (at >= 0) & (sizes[at] == options) & (counts[options] < 2 + taken)
-        at = at - again
-        waste = np.where(at >= 0, space - options - sizes[np.maximum(at, 0)], space - options)
-        order = np.argsort(waste, kind="stable")[:width]
-        return [(int(waste[i]), (*first, int(options[i]), *([int(sizes[at[i]])] if at[i] >= 0 else []))) for i in order]
-
-    found = [(room - int(sizes[-1]), (int(sizes[-1]),)), *closed((), room, sizes[::-1])]
-    if min(found)[0]:
-        for one in sizes[::-1][:16].tolist():
-            options = sizes[: np.searchsorted(sizes, min(one, room - one), side="right")][::-1]
-            options = options[(options != one) | (counts[options] > 1)]
-            if len(options):
-                found += closed((one,), room - one, options)
+    at = np.searchsorted(sizes, np.minimum(room - sizes, sizes), side="right") - 1
+    at = at - ((at >= 0) & (sizes[at] == sizes) & (counts[sizes] < 2))
+    waste = np.where(at >= 0, room - sizes - sizes[np.maximum(at, 0)], room - sizes)
+    order = np.argsort(waste[::-1], kind="stable")[:width]
+    found = [(int(waste[i]), (int(sizes[i]), *([int(sizes[at[i]])] if at[i] >= 0 else []))) for i in len(sizes) - 1 - order]
+    if len(found) < width or found[-1][0]:
+        found += _completions(counts, sizes.tolist(), room, width)
     best = {filling: waste for waste, filling in found}
     return sorted(best, key=lambda f: (best[f], len(f), f))[:width]
 

@@ -124,6 +124,15 @@ def test_highest_products_match_all_scores(spark):
     assert vector_search.highest_products(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_sequences_hold_as_many_pieces_as_fit():
+    counts = np.zeros(2049, dtype=np.int64)
+    counts[500], counts[349] = 2000, 3000
+    plan = packing.bin_completion(counts, 2048)
+    assert sum(times for _, times in plan) == 1000
+    placed = sum(times * np.bincount(filling, minlength=2049) for filling, times in plan)
+    assert (placed == counts).all() and all(sum(filling) <= 2048 for filling, _ in plan)
+
+
 def test_packing_places_every_piece_once(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(docs, path, capacity=128)
