@@ -55,14 +55,18 @@ def _with_cells(df: DataFrame, pivots: np.ndarray, longest: float, is_query: boo
     return df.mapInArrow(run, schema)
 
 
-def _reach(pivots: np.ndarray, widest: dict[int, float], closest: list[tuple[int, float]], wanted: int) -> dict[int, np.ndarray]:
+def _reach(pivots: np.ndarray, widest: dict[int, float], closest: list[tuple[int, int, float]], wanted: int) -> dict[int, np.ndarray]:
     """For each query cell, the least distance from its own pivot that data of every cell must
-    have to be able to matter."""
+    have to be able to matter. ``closest`` has (cell, id, distance) of data near their pivots;
+    ``wanted`` different ids must lie within the bound, as rows with a query's id are no result."""
     apart = np.sqrt(((pivots[:, None, :] - pivots[None]) ** 2).sum(axis=2))
     slack = 1e-6 * (1 + apart.max())
     limits = {}
     for cell, radius in widest.items():
-        upper = sorted(radius + apart[cell, other] + distance for other, distance in closest)
+        nearest: dict[int, float] = {}
+        for other, own, distance in closest:
+            nearest[own] = min(nearest.get(own, np.inf), radius + apart[cell, other] + distance)
+        upper = sorted(nearest.values())
         bound = upper[wanted - 1] if len(upper) >= wanted else np.inf
         limits[cell] = apart[cell] - radius - bound - slack
     return limits
@@ -113,8 +117,9 @@ def highest_products(
     data = stored(_with_cells(rows.select("id", "vector"), chosen, longest, False), "data-cells")
 
     cells = {r["cell"]: (r["r"], r["n"]) for r in queries.groupBy("cell").agg(F.max("distance").alias("r"), F.count("*").alias("n")).collect()}
-    near = data.withColumn("at", F.row_number().over(Window.partitionBy("cell").orderBy("distance"))).filter(F.col("at") <= k + 1)
-    closest = [(r["cell"], r["distance"]) for r in near.select("cell", "distance").collect()]
+    near = data.groupBy("cell", "id").agg(F.min("distance").alias("distance"))
+    near = near.withColumn("at", F.row_number().over(Window.partitionBy("cell").orderBy("distance"))).filter(F.col("at") <= k + 1)
+    closest = [(r["cell"], r["id"], r["distance"]) for r in near.collect()]
     limits = _reach(chosen, {c: r for c, (r, _) in cells.items()}, closest, k + 1)
     groups, of_cell, filled = [np.full(len(chosen), np.inf)], [], 0
     for cell, (_, count) in sorted(cells.items()):

@@ -124,6 +124,14 @@ def test_highest_products_match_all_scores(spark):
     assert vector_search.highest_products(whole.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_ids_do_not_hide_neighbours(spark):
+    rows = [(0, [1000, 0, 0])] * 12 + [(i, [500 - i, 100 * (i % 3), 100]) for i in range(1, 40)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    expected = sorted((-1000 * v[0], i) for i, v in rows if i)[:5]
+    found = vector_search.highest_products(table, F.col("vec_id") == 0, pivots=51).orderBy("rank").collect()
+    assert [(-r["score"], r["vec_id"]) for r in found] == expected
+
+
 def test_sequences_hold_as_many_pieces_as_fit():
     counts = np.zeros(2049, dtype=np.int64)
     counts[500], counts[349] = 2000, 3000
