@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.llm import (
-    decontaminate, jaccard_join, main_text, packing, passage_graph, personal_data, quality, suffixes, toxicity, vector_search,
+    decontaminate, jaccard_join, main_text, packing, passage_graph, personal_data, quality, repeated_lines, suffixes,
+    token_alignment, toxicity, vector_search,
 )
 from quillstat.llm.tables import fold, read
 
@@ -92,3 +93,18 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def passages_shared(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with passages of 50 words or more that occur more than once, and where."""
     return suffixes.repeated_passages(read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """How many lines of each document others share, and a digest of the lines that stay."""
+    kept = repeated_lines.remove_repeated_lines(read(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two public tokenizers' tokens of every document fall together, and how common their pairs are."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(read(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_links(aligned.withColumn("groups", digest))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
