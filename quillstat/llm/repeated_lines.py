@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillstat.llm.blocks import row_blocks
-from quillstat.llm.tables import nullable, stored, text_key
+from quillstat.llm.tables import nullable, small, stored, text_key
 
 _BLANKS = " \t\n\v\f\r"
 
@@ -178,7 +178,7 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str
 
     The lines and ``limits`` are those of ``keep_bitmaps``. A null text becomes an empty one.
     """
-    keep = keep_bitmaps(docs, id_column, text, **limits).toDF("_doc", "_text_key", "_n_dropped", "_keep")
+    keep = small(keep_bitmaps(docs, id_column, text, **limits).toDF("_doc", "_text_key", "_n_dropped", "_keep"))
     whole = docs.drop("n_lines", "n_dropped").withColumn(text, F.coalesce(text, F.lit("")))
     joined = whole.join(keep, F.col(id_column).eqNullSafe(F.col("_doc")) & (text_key(text) == F.col("_text_key")), "left")
     changed = _kept_lines(F.when(F.col("_keep").isNotNull(), F.col(text)), "_keep")
