@@ -9,7 +9,7 @@ from quillstat.functions.text import (
     split_from_right,
     split_words,
 )
-from quillstat.functions.dates import month_prefix, parse_month_day_year_time
+from quillstat.functions.dates import month_prefix, parse_month_day_year_time, parse_timestamp
 
 __all__ = [
     "whole_number",
@@ -25,4 +25,5 @@ __all__ = [
     "recode_with_default",
     "month_prefix",
     "parse_month_day_year_time",
+    "parse_timestamp",
 ]

@@ -106,9 +106,9 @@ def partition_summaries(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return values.mapInPandas(summarise, SUMMARY_SCHEMA)
 
 
-def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``(i, j, r)`` for every ordered pair of ``cols``: Pearson r over rows where both are
-    present, null with fewer than two such rows or when either value is constant on them."""
+def merged_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per ordered pair (i, j) of ``cols`` with the moments over all rows where both are
+    present; none when ``df`` is empty."""
     s = partition_summaries(df, cols)
     w = Window.partitionBy("i", "j")
     total_n = F.sum("n").over(w)
@@ -118,8 +118,9 @@ def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.try_divide(F.sum(F.col("n") * F.col("mx")).over(w), total_n).alias("_mx"),
         F.try_divide(F.sum(F.col("n") * F.col("my")).over(w), total_n).alias("_my"),
     )
-    merged = s.groupBy("i", "j").agg(
+    return s.groupBy("i", "j").agg(
         F.first("_n").alias("n"),
+        F.first("_mx").alias("mx"),
         F.sum(F.col("m2x") + F.col("n") * (F.col("mx") - F.col("_mx")) ** 2).alias("m2x"),
         F.sum(F.col("m2y") + F.col("n") * (F.col("my") - F.col("_my")) ** 2).alias("m2y"),
         F.sum(F.col("c") + F.col("n") * (F.col("mx") - F.col("_mx")) * (F.col("my") - F.col("_my"))).alias("c"),
@@ -128,6 +129,12 @@ def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.min("miny").alias("miny"),
         F.max("maxy").alias("maxy"),
     )
+
+
+def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """``(i, j, r)`` for every ordered pair of ``cols``: Pearson r over rows where both are
+    present, null with fewer than two such rows or when either value is constant on them."""
+    merged = merged_moments(df, cols)
     defined = (F.col("n") >= 2) & (F.col("minx") < F.col("maxx")) & (F.col("miny") < F.col("maxy"))
     r = F.when(defined, F.try_divide(F.col("c"), F.sqrt(F.col("m2x") * F.col("m2y"))))
     return merged.select("i", "j", r.alias("r"))

@@ -11,16 +11,16 @@ locations that did not report that day are absent from snapshot rankings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quillstat.functions import ratio, whole_number
 from quillstat.operators.filters import latest_snapshot
-from quillstat.operators.panel import join_panels, running_total
+from quillstat.operators.panel import earlier_known, join_panels, rolling_total, running_total
 from quillstat.plans._sql import exact_decimal_ratio_sql, ratio_sql, whole_number_sql
 from quillstat.session import work_dir
-from quillstat.sources import publish_view, read_table, stage_table, write_version
+from quillstat.sources import publish_view, read_table, stage_table, store_views, write_version
 
 DEATHS_SCHEMA = T.StructType(
     [
@@ -300,6 +300,57 @@ def country_peak_day(deaths: DataFrame) -> DataFrame:
     )
 
 
+def rolling_week(deaths: DataFrame) -> DataFrame:
+    """New cases and deaths of the last seven calendar days per country and date (typed input)."""
+    rows = _countries(deaths).select("location", "date", "new_cases", "new_deaths")
+    sums = rolling_total(rows, {"cases_7d": "new_cases", "deaths_7d": "new_deaths"}, ["location"], "date", 7)
+    return sums.select("location", "date", "cases_7d", "deaths_7d")
+
+
+def panel_audit(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Faults of the untyped daily panels per location, roll-ups included: days without a row between
+    the first and the last, rows whose total cases fall below the last known ones, death counts that
+    are no whole numbers, and rows without a vaccination row of that day, which joined views lose."""
+
+    def unreadable(c: str) -> Column:
+        return F.count_if(F.col(c).isNotNull() & whole_number(c).isNull())
+
+    days = deaths.groupBy("location", "date").agg(
+        F.count("*").alias("n"), F.max("total_cases").alias("cases"), (unreadable("new_deaths") + unreadable("total_deaths")).alias("unreadable"))
+    days = earlier_known(days, "cases", ["location"], ["date"], "before", _month())
+    reported = vaccinations.select("location", "date", F.lit(True).alias("matched")).distinct()
+    return (
+        join_panels(days, reported, ["location", "date"], "left")
+        .groupBy("location")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum("n").alias("n_days"),
+            (F.date_diff(F.max("date"), F.min("date")) + 1 - F.count("*")).cast("bigint").alias("missing_days"),
+            F.sum(F.when(F.col("cases") < F.col("before"), F.col("n")).otherwise(0)).alias("total_falls"),
+            F.sum("unreadable").alias("unreadable_counts"),
+            F.sum(F.when(F.col("matched"), 0).otherwise(F.col("n"))).alias("unmatched_days"),
+        )
+    )
+
+
+def latest_known(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Latest known values per country, each column for itself, so that countries which stopped
+    reporting keep their last report (typed deaths)."""
+
+    def latest(c: str) -> Column:
+        return F.max_by(c, F.when(F.col(c).isNotNull(), F.col("date"))).alias(c)
+
+    def date_of(c: str, name: str) -> Column:
+        return F.max(F.when(F.col(c).isNotNull(), F.col("date"))).alias(name)
+
+    cases = _countries(deaths).groupBy("location").agg(
+        latest("population"), latest("total_cases"), date_of("total_cases", "cases_date"), latest("total_deaths"))
+    coverage = vaccinations.groupBy("location").agg(
+        latest("people_vaccinated"), date_of("people_vaccinated", "vaccinated_date"), latest("people_fully_vaccinated"), latest("total_boosters"))
+    return join_panels(cases, coverage, ["location"], "left").withColumn("percent_vaccinated", ratio("people_vaccinated", "population", 100.0))
+
+
 def vaccination_lookup(vaccinations: DataFrame, location: str = DEFAULT_LOCATION) -> DataFrame:
     """All vaccination rows of one location, unchanged."""
     return vaccinations.where(F.col("location") == F.lit(location)).orderBy("date")
@@ -459,9 +510,6 @@ def epidemic_report(spark: SparkSession, source: str, output: str, run_name: str
         VIEW_MATCHING: matching_locations_coverage(deaths, vaccinations),
         VIEW_ALL_COUNTRIES: all_countries_coverage(deaths, vaccinations),
     }
-    for name, frame in views.items():
-        publish_view(frame, name)
-
     extracts = {
         "vaccination_ranking": vaccination_ranking(staged),
         "global_totals": global_totals(deaths),
@@ -470,11 +518,47 @@ def epidemic_report(spark: SparkSession, source: str, output: str, run_name: str
         "infection_daily": infection_daily(deaths),
     }
     for name, frame in {**views, **extracts}.items():
-        if name != VIEW_VACCINATED:
-            write_version(frame, f"{out}/{name}")
+        written = frame if name == VIEW_VACCINATED else spark.read.parquet(write_version(frame, f"{out}/{name}"))
+        if name in views:
+            publish_view(written, name)
     return spark.table(VIEW_ALL_COUNTRIES)
 
 
+#: The stored views by the analysis whose rows they hold.
+STORED_VIEWS = {
+    "epi_view_vaccinated": VIEW_VACCINATED,
+    "epi_view_age_mortality": VIEW_AGE_MORTALITY,
+    "epi_view_matching_locations": VIEW_MATCHING,
+    "epi_view_all_countries": VIEW_ALL_COUNTRIES,
+}
+
+
+def store_analysis_views(spark: SparkSession, source: str, output: str) -> None:
+    """Publish the four analysis views for later sessions, their rows stored under ``output``.
+    Publishing again replaces them."""
+    deaths, vaccinations = _typed(spark, source)
+    store_views(
+        {
+            VIEW_VACCINATED: running_vaccinations(deaths, vaccinations, with_continent=True),
+            VIEW_AGE_MORTALITY: age_mortality(deaths, vaccinations),
+            VIEW_MATCHING: matching_locations_coverage(deaths, vaccinations),
+            VIEW_ALL_COUNTRIES: all_countries_coverage(deaths, vaccinations),
+        },
+        output,
+    )
+
+
+def stored_view_listing(spark: SparkSession) -> DataFrame:
+    """What a session finds under the names of the stored views: rows, columns and locations."""
+    found = None
+    for analysis, name in STORED_VIEWS.items():
+        view = spark.table(name)
+        row = view.agg(F.count("*").alias("n_rows"), F.lit(len(view.columns)).alias("n_columns"), F.count_distinct("location").alias("n_locations"))
+        row = row.select(F.lit(analysis).alias("view_query"), F.lit(name).alias("view_name"), "*")
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
 # ------------------------------------------------------------------ entry points (spark, folder)
 
 
@@ -584,6 +668,24 @@ def run_epidemic_report(spark: SparkSession, base: str) -> DataFrame:
     return epidemic_report(spark, base, work_dir(spark, "epidemic_report"))
 
 
+def run_stored_views(spark: SparkSession, base: str) -> DataFrame:
+    """Store the four views, then list them as a new session finds them."""
+    store_analysis_views(spark, base, work_dir(spark, "stored_views"))
+    return stored_view_listing(spark.newSession())
+
+
+def run_rolling_week(spark: SparkSession, base: str) -> DataFrame:
+    return rolling_week(type_deaths(read_deaths(spark, base)))
+
+
+def run_panel_audit(spark: SparkSession, base: str) -> DataFrame:
+    return panel_audit(read_deaths(spark, base), read_vaccinations(spark, base))
+
+
+def run_latest_known(spark: SparkSession, base: str) -> DataFrame:
+    return latest_known(type_deaths(read_deaths(spark, base)), read_vaccinations(spark, base))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 _ND = whole_number_sql("new_deaths")
@@ -776,3 +878,47 @@ SELECT c.location, MIN(c.date) AS peak_date, m.peak AS peak_new_cases
 FROM c JOIN m ON c.location = m.location AND c.new_cases = m.peak
 GROUP BY c.location, m.peak ORDER BY c.location
 """
+
+STORED_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{query}' AS view_query, '{name}' AS view_name, COUNT(*) AS n_rows, {n} AS n_columns, COUNT(DISTINCT location) AS n_locations FROM ({sql})"
+    for (query, name), n, sql in zip(
+        STORED_VIEWS.items(), (6, 7, 12, 12), (VIEW_VACCINATED_SQL, VIEW_AGE_MORTALITY_SQL, VIEW_MATCHING_LOCATIONS_SQL, VIEW_ALL_COUNTRIES_SQL))
+)
+
+ROLLING_WEEK_SQL = f"""
+SELECT location, date, SUM(new_cases) OVER w AS cases_7d, CAST(SUM({_ND}) OVER w AS BIGINT) AS deaths_7d
+FROM covid_deaths WHERE continent IS NOT NULL
+WINDOW w AS (PARTITION BY location ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+PANEL_AUDIT_SQL = f"""
+WITH days AS (SELECT DISTINCT location, date, total_cases FROM covid_deaths WHERE total_cases IS NOT NULL),
+falls AS (
+  SELECT d.location, d.date FROM covid_deaths d ASOF JOIN days e ON d.location = e.location AND d.date > e.date
+  WHERE d.total_cases < e.total_cases),
+rows AS (
+  SELECT location, date, COUNT(*) AS n,
+         SUM(CAST(new_deaths IS NOT NULL AND {_ND} IS NULL AS INT) + CAST(total_deaths IS NOT NULL AND {_TD} IS NULL AS INT)) AS bad
+  FROM covid_deaths GROUP BY ALL)
+SELECT location, MIN(date) AS first_date, MAX(date) AS last_date, CAST(SUM(n) AS BIGINT) AS n_days,
+       CAST(MAX(date) - MIN(date) + 1 - COUNT(*) AS BIGINT) AS missing_days,
+       (SELECT COUNT(*) FROM falls f WHERE f.location = rows.location) AS total_falls,
+       CAST(SUM(bad) AS BIGINT) AS unreadable_counts,
+       CAST(SUM(CASE WHEN (location, date) NOT IN (SELECT (location, date) FROM covid_vaccinations) THEN n ELSE 0 END) AS BIGINT) AS unmatched_days
+FROM rows GROUP BY location
+"""
+
+_LATEST = "arg_max({0}, date) FILTER ({0} IS NOT NULL)"
+LATEST_KNOWN_SQL = f"""
+WITH d AS (
+  SELECT location, {_LATEST.format("population")} AS population, {_LATEST.format("total_cases")} AS total_cases,
+         MAX(date) FILTER (total_cases IS NOT NULL) AS cases_date, {_LATEST.format(_TD)} AS total_deaths
+  FROM covid_deaths WHERE continent IS NOT NULL GROUP BY location),
+v AS (
+  SELECT location, {_LATEST.format("people_vaccinated")} AS people_vaccinated,
+         MAX(date) FILTER (people_vaccinated IS NOT NULL) AS vaccinated_date,
+         {_LATEST.format("people_fully_vaccinated")} AS people_fully_vaccinated, {_LATEST.format("total_boosters")} AS total_boosters
+  FROM covid_vaccinations GROUP BY location)
+SELECT d.*, v.* EXCLUDE (location), {ratio_sql("people_vaccinated", "population", "100")} AS percent_vaccinated
+FROM d LEFT JOIN v USING (location)
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from quillstat.functions import split_words, whole_or_null
 from quillstat.operators.aggregate import top_k
 from quillstat.operators.profile import null_profile, table_profile
+from quillstat.operators.regression import explained_by_groups, linear_model
 from quillstat.operators.stats import (
     bootstrap_fit_band,
     category_codes,
@@ -60,6 +61,7 @@ TEXT_COLUMNS = [
     "name", "rating", "genre", "released", "director", "writer", "star", "country", "company",
     "released_year", "released_month", "released_day",
 ]
+MODEL_COLUMNS = ["score", "votes", "budget", "runtime"]
 TOP_GROSSING = 25
 STRONG_THRESHOLD = 0.5
 BAND_GRID_POINTS = 100
@@ -131,6 +133,17 @@ def regression_band(cleaned: DataFrame, seed: int = 0, n_boot: int = BAND_RESAMP
     return bootstrap_fit_band(cleaned, "budget", "gross", BAND_GRID_POINTS, n_boot, seed)
 
 
+def gross_model(cleaned: DataFrame) -> DataFrame:
+    """Effect of score, votes, budget and runtime on gross, each with the others held fixed."""
+    return linear_model(cleaned, MODEL_COLUMNS, "gross")
+
+
+def gross_factors(cleaned: DataFrame) -> DataFrame:
+    """How much of the variation in gross each text column explains, the strongest first."""
+    shares = explained_by_groups(cleaned, TEXT_COLUMNS, "gross").withColumnRenamed("n_rows", "n_films")
+    return shares.orderBy(F.desc_nulls_last("adjusted"), "column_name")
+
+
 def numeric_correlations(cleaned: DataFrame) -> DataFrame:
     return corr_matrix(cleaned, NUMERIC_COLUMNS)
 
@@ -176,6 +189,14 @@ def film_study(spark: SparkSession, source: str, output: str, source_format: str
 # ------------------------------------------------------------------ entry points (spark, folder)
 
 
+def run_gross_model(spark: SparkSession, base: str) -> DataFrame:
+    return gross_model(clean(read_movies(spark, base)))
+
+
+def run_gross_factors(spark: SparkSession, base: str) -> DataFrame:
+    return gross_factors(clean(read_movies(spark, base)))
+
+
 def _clean(spark: SparkSession, base: str) -> DataFrame:
     return clean(read_movies(spark, base))
 
@@ -341,3 +362,13 @@ _PAIRS_SQL = " UNION ALL ".join(
 CORRELATION_PAIRS_SQL = _CODES_CTE + f"SELECT * FROM ({_PAIRS_SQL}) ORDER BY corr NULLS LAST"
 
 STRONG_CORRELATIONS_SQL = _CODES_CTE + f"SELECT * FROM ({_PAIRS_SQL}) WHERE corr > 0.5 ORDER BY corr"
+
+GROSS_FACTORS_SQL = f"""
+WITH films AS ({CLEAN_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS v, CAST(gross AS DOUBLE) AS y FROM films" for c in TEXT_COLUMNS)}),
+known AS (SELECT *, AVG(y) OVER (PARTITION BY column_name) AS m, AVG(y) OVER (PARTITION BY column_name, v) AS g FROM long WHERE v IS NOT NULL AND y IS NOT NULL),
+sums AS (SELECT column_name, COUNT(*) AS n_films, COUNT(DISTINCT v) AS n_values, SUM((y - m) ** 2) AS t, SUM((y - g) ** 2) AS w FROM known GROUP BY column_name)
+SELECT column_name, COALESCE(n_films, 0) AS n_films, COALESCE(n_values, 0) AS n_values, 1 - w / NULLIF(t, 0) AS explained,
+       1 - (w / NULLIF(n_films - n_values, 0)) / (NULLIF(t, 0) / NULLIF(n_films - 1, 0)) AS adjusted
+FROM (SELECT DISTINCT column_name FROM (VALUES {", ".join(f"('{c}')" for c in TEXT_COLUMNS)}) AS names(column_name)) LEFT JOIN sums USING (column_name)
+"""

@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.functions import recode, recode_with_default, split_at_first, split_from_right
+from quillstat.functions import ratio, recode, recode_with_default, split_at_first, split_from_right
 from quillstat.operators.dedupe import keep_first, list_duplicates, number_duplicates
 from quillstat.operators.impute import donor_candidates, groups_with_missing, impute_from_siblings
-from quillstat.session import work_dir
+from quillstat.operators.medians import group_medians
+from quillstat.operators.panel import earlier_known
+from quillstat.plans._sql import ratio_sql
+from quillstat.session import reliable_checkpoint, work_dir
 from quillstat.sources import read_table, table_path, write_version
 from quillstat.sources.tables import is_inside
 
@@ -162,6 +165,31 @@ def clean(sales: DataFrame) -> DataFrame:
     return prepared(sales).drop(*SOURCE_COLUMNS)
 
 
+def price_trend(cleaned: DataFrame) -> DataFrame:
+    """Sales and median price per city and year, from the cleaned table. Rows without a price count
+    as sales; a missing city is a group of its own."""
+    years = cleaned.withColumn("sale_year", F.year("sale_date_converted"))
+    medians = group_medians(years, ["city", "sale_year"], "sale_price")
+    return medians.select("city", "sale_year", F.col("n_rows").alias("n_sales"), F.col("median").alias("median_price"))
+
+
+def repeat_sales(cleaned: DataFrame) -> DataFrame:
+    """Price change between successive priced sales of a parcel, by date and then id, from the
+    cleaned table: one row per sale that has a predecessor."""
+    priced = cleaned.where(F.col("sale_price").isNotNull()).select("unique_id", "parcel_id", "sale_price", F.col("sale_date_converted").alias("day"))
+    # Read twice below; the cleaning behind it runs once.
+    priced = reliable_checkpoint(priced)
+    sale = F.struct("unique_id", "day", "sale_price")
+    linked = earlier_known(priced, sale, ["parcel_id"], ["day", "unique_id"], "previous", F.trunc("day", "month"))
+    return linked.where(F.col("previous").isNotNull()).select(
+        "unique_id",
+        "parcel_id",
+        F.col("previous.unique_id").alias("previous_id"),
+        F.date_diff("day", "previous.day").alias("days_between"),
+        (ratio("sale_price", "previous.sale_price") - 1).alias("price_change"),
+    )
+
+
 def audit(sales: DataFrame) -> DataFrame:
     """The cleaning job's checks as counts on the prepared table, in one aggregate pass:
     addresses still missing, vacancy spellings left (null counts as one) and duplicates left
@@ -197,6 +225,14 @@ def housing_clean(spark: SparkSession, source: str, output: str) -> DataFrame:
 # ------------------------------------------------------------------ entry points (spark, folder)
 
 
+def run_price_trend(spark: SparkSession, base: str) -> DataFrame:
+    return price_trend(clean(read_sales(spark, base)))
+
+
+def run_repeat_sales(spark: SparkSession, base: str) -> DataFrame:
+    return repeat_sales(clean(read_sales(spark, base)))
+
+
 def run_missing_addresses(spark: SparkSession, base: str) -> DataFrame:
     return missing_addresses(read_sales(spark, base))
 
@@ -358,3 +394,18 @@ SELECT {_COLUMNS} FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY {_KEY} ORDER BY unique_id) AS rn FROM housing_sales
 ) WHERE rn = 1
 """
+
+PRICE_TREND_SQL = f"""
+SELECT city, year(sale_date_converted) AS sale_year, COUNT(*) AS n_sales, median(sale_price) AS median_price
+FROM ({CLEAN_SQL}) GROUP BY ALL
+"""
+
+REPEAT_SALES_SQL = f"""
+SELECT unique_id, parcel_id, previous_id, CAST(sale_date_converted - previous_date AS INT) AS days_between,
+       {ratio_sql("sale_price", "previous_price")} - 1 AS price_change
+FROM (
+  SELECT *, LAG(unique_id) OVER w AS previous_id, LAG(sale_date_converted) OVER w AS previous_date, LAG(sale_price) OVER w AS previous_price
+  FROM ({CLEAN_SQL}) WHERE sale_price IS NOT NULL
+  WINDOW w AS (PARTITION BY parcel_id ORDER BY sale_date_converted, unique_id))
+WHERE previous_id IS NOT NULL
+"""

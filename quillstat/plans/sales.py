@@ -9,11 +9,13 @@ number), and counts of the products bought together, by position within the orde
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.functions import city_label, decimal_text, month_prefix, parse_month_day_year_time, whole_number
+from quillstat.functions import city_label, decimal_text, month_prefix, parse_month_day_year_time, parse_timestamp, whole_number
 from quillstat.operators.aggregate import group_sum, most_common
 from quillstat.operators.baskets import combination_counts, join_present, ordered_items
 from quillstat.operators.filters import drop_blank_rows, drop_header_rows, rows_with_nulls
@@ -33,6 +35,8 @@ LINES_SCHEMA = T.StructType(
 
 # Repeated header lines are found by the order date starting with this text.
 HEADER_PREFIX = "Or"
+# Ways in which the exporting tool has written the order time.
+ORDER_TIME_PATTERNS = ("MM/dd/yy HH:mm", "yyyy-MM-dd HH:mm")
 TOP_K = 10
 # Baskets with more items than this are counted without gathering them (see operators.baskets).
 MAX_ENUMERATED_BASKET = 64
@@ -81,6 +85,13 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def order_times(lines: DataFrame, patterns: Sequence[str] = ORDER_TIME_PATTERNS) -> DataFrame:
+    """The order time of every line that states one, as text and read under the declared
+    ``patterns``; text that fits none of them, such as repeated headers, gives null."""
+    dated = lines.where(F.col("order_date").isNotNull())
+    return dated.select("source_file", "line_no", F.col("order_date").alias("date_text"), parse_timestamp("order_date", patterns).alias("order_date"))
+
+
 def rows_with_missing(lines: DataFrame) -> DataFrame:
     """Raw lines with at least one null data field, blank lines included."""
     return rows_with_nulls(lines, DATA_FIELDS)

@@ -2,7 +2,7 @@
 
 from quillstat.sources.tables import read_table, table_path
 from quillstat.sources.versions import latest_version, read_latest, write_version
-from quillstat.sources.views import publish_view, stage_table
+from quillstat.sources.views import open_views, publish_view, stage_table, store_views
 
 __all__ = [
     "read_table",
@@ -10,6 +10,8 @@ __all__ = [
     "write_version",
     "latest_version",
     "read_latest",
+    "open_views",
     "publish_view",
+    "store_views",
     "stage_table",
 ]

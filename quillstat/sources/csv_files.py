@@ -1,46 +1,187 @@
-"""CSV folders: one-pass reading with per-file header alignment, and CSV table output.
+"""Exchanging tables as CSV: any number of files of any size, with line breaks inside fields.
 
-Every file of a folder is read in one scan without trusting column positions: each file's
-first line is its header, and each target column takes the value at the position where that
-file's header names it (null when a file lacks the column). Line numbers within each file
-are recovered from the split offsets, so no file has to be read by a single task.
+A line break inside double quotes belongs to the field, so whether a line begins a record depends
+on all quotes before it in its file. Files are nevertheless read in splits, not whole: a first pass
+counts the lines and quotes of each split, adding these up along a file tells for every split
+whether it begins inside a field, and a second pass then puts the records of each split together.
+Only a record that crosses a split's border is gathered from its pieces.
+
+Each file's first record is its header, and columns are found by name, not by position.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quillstat.sources.versions import read_latest, write_version
+from quillstat.session import reliable_checkpoint
+from quillstat.sources.versions import latest_version, write_version
+
+#: Quotes are doubled inside quoted fields, blanks belong to the values, and line breaks stay as they are.
+_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
+
+
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The parts of a batch that come from one split each."""
+    changes = np.zeros(max(0, batch.num_rows - 1), dtype=bool)
+    for name in ("_file", "_block"):
+        values = batch.column(name)
+        changes |= pc.not_equal(values.slice(1), values.slice(0, len(changes))).to_numpy(zero_copy_only=False)
+    cuts = [0, *(np.flatnonzero(changes) + 1).tolist(), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def _inside(lines: pa.Array, odd: int) -> tuple[np.ndarray, int]:
+    """1 for each line that begins inside a quoted field, and whether the next one would;
+    ``odd`` tells it of the first."""
+    quotes = pc.count_substring(lines, '"').to_numpy(zero_copy_only=False)
+    after = (odd + np.cumsum(quotes)) % 2
+    return np.append(odd, after[:-1]), int(after[-1])
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each split its number of lines, whether its quotes are odd in number, and the last line
+    that begins a record if the split begins outside (``last0``) or inside (``last1``) a field.
+    The split at a file's beginning also gives the file's first record."""
+    now = None
+
+    def row() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([now], pa.schema(
+            [("_file", pa.string()), ("_block", pa.int64()), ("n", pa.int64()), ("odd", pa.int32()), ("last0", pa.int64()), ("last1", pa.int64()), ("header", pa.string())]))
+
+    for batch in batches:
+        for run in _runs(batch):
+            file, block = run.column("_file")[0].as_py(), run.column("_block")[0].as_py()
+            if now is None or (now["_file"], now["_block"]) != (file, block):
+                if now:
+                    yield row()
+                now, open_header = {"_file": file, "_block": block, "n": 0, "odd": 0, "last0": None, "last1": None, "header": None}, block == 0
+            inside, odd = _inside(run.column("value"), now["odd"])
+            for kind in (0, 1):
+                at = np.flatnonzero(inside == kind)
+                if len(at):
+                    now[f"last{kind}"] = now["n"] + int(at[-1])
+            if open_header:
+                begins = np.flatnonzero(inside == 0)
+                begins = begins[begins + now["n"] > 0]
+                more = run.column("value").slice(0, int(begins[0]) if len(begins) else run.num_rows).to_pylist()
+                now["header"] = "\n".join(([] if now["header"] is None else [now["header"]]) + more)
+                open_header = not len(begins)
+            now["n"] += run.num_rows
+            now["odd"] = odd
+    if now:
+        yield row()
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """For each split: the lines before it in its file (``before``), whether it begins inside a
+    field (``odd``) or ends so (``cut``), and the line where the record open at its begin starts."""
+    schema = "_file string, _block long, n long, odd int, last0 long, last1 long, header string"
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    placed = lines.mapInArrow(_summarise, schema).select(
+        "_file", "_block", "n", "last0", "last1", "header", F.col("odd").alias("_quotes"),
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2).cast("int").alias("odd"))
+    last = placed.withColumn("_last", F.col("before") + F.when(F.col("odd") == 0, F.col("last0")).otherwise(F.col("last1")))
+    return reliable_checkpoint(last.select(
+        "_file", "_block", "before", "odd", ((F.col("odd") + F.col("_quotes")) % 2 == 1).alias("cut"),
+        F.last("_last", ignorenulls=True).over(earlier).alias("origin"), "header"))
+
+
+def _assemble(crossing: bool):
+    """Put the lines of each split together to records, as (file, line, block, record).
+
+    ``crossing`` chooses between the records that lie in their split and the pieces of others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, inside_now, at, start, held, piece = None, 0, 0, 0, [], False
+        found: list[tuple[str, int, int, str]] = []
 
+        def flushed() -> pa.RecordBatch:
+            columns = list(zip(*found)) or [[], [], [], []]
+            found.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))], ["_file", "_line", "_block", "_record"])
 
-#: Quotes are doubled inside quoted fields and blanks belong to the values.
-_DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+        def done(is_piece: bool) -> None:
+            if held and is_piece == crossing:
+                found.append((*split[:1], start + 1, split[1], "\n".join(held)))
+            held.clear()
 
+        for batch in batches:
+            for part in _runs(batch):
+                first = {n: part.column(n)[0].as_py() for n in ("_file", "_block", "before", "odd", "origin")}
+                if first["before"] is None:
+                    raise ValueError("the files or the size of their splits changed while they were read")
+                if split != (first["_file"], first["_block"]):
+                    done(True)
+                    split, inside_now, at = (first["_file"], first["_block"]), first["odd"], first["before"]
+                    start, piece = (first["origin"], True) if inside_now else (at, False)
+                inside, inside_now = _inside(part.column("value"), inside_now)
+                lines = part.column("value").to_pylist()
+                begins = np.flatnonzero(inside == 0).tolist()
+                held += lines[: begins[0] if begins else len(lines)]
+                for begin, end in zip(begins, [*begins[1:], len(lines)]):
+                    done(piece)
+                    piece, start = False, at + begin
+                    held += lines[begin:end]
+                at += len(lines)
+                if not inside_now:
+                    done(piece)
+                    piece = False
+            yield flushed()
+        done(True)
+        yield flushed()
 
-def _raw_schema(width: int) -> T.StructType:
-    return T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    return run
 
 
-def number_lines(df: DataFrame, file_col: str = "_file", block_col: str = "_block", out: str = "line_no") -> DataFrame:
-    """Number records 1, 2, ... within each file, in file order.
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The records of the CSV files under ``path`` as text, and the files' headers.
 
-    Records are ranked within their split (``block_col`` = the split's byte offset) and offset by
-    the record counts of earlier splits of the same file.
+    Records have the columns _file, _line (that of the record's first line, from 1) and _record,
+    headers _file and _header. Records end with a line feed, with or without a carriage return
+    before it. No file is read by one task.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
-    sizes = tagged.groupBy(file_col, block_col).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(file_col).orderBy(block_col).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(file_col, block_col, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
-    local = tagged.withColumn("_pos", F.row_number().over(Window.partitionBy(file_col, block_col).orderBy("_mid")))
-    return (
-        local.join(offsets, [file_col, block_col])
-        .withColumn(out, (F.col("_off") + F.col("_pos")).cast("bigint"))
-        .drop("_mid", "_pos", "_off")
-    )
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
+    splits = _splits(lines)
+    schema = "_file string, _line long, _block long, _record string"
+    # One row for each split.
+    placed = lines.join(F.broadcast(splits.drop("header")), ["_file", "_block"], "left")
+    records = placed.drop("cut").mapInArrow(_assemble(False), schema).drop("_block")
+    if not splits.filter("cut").isEmpty():
+        pieces = placed.filter("cut OR odd = 1").drop("cut").mapInArrow(_assemble(True), schema)
+        joined = pieces.groupBy("_file", "_line").agg(F.array_sort(F.collect_list(F.struct("_block", "_record"))).alias("_pieces"))
+        records = records.unionByName(joined.select("_file", "_line", F.array_join("_pieces._record", "\n").alias("_record")))
+
+    def ended(text: str) -> Column:
+        return F.regexp_replace(text, r"\r\z", "")
+
+    headers = splits.filter("header IS NOT NULL").select("_file", F.regexp_replace(ended("header"), "^\ufeff", "").alias("_header"))
+    return records.withColumn("_record", ended("_record")), headers
+
+
+def _fields(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Every record but the headers as (_file, _line, _values), and for each file the position of
+    each name in its header."""
+    records, headers = read_records(spark, path)
+    commas = F.length("_header") - F.length(F.replace("_header", F.lit(","), F.lit("")))
+    width = (headers.agg(F.max(commas)).first()[0] or 0) + 1
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+
+    def values(text: str) -> Column:
+        parsed = F.from_csv(text, schema, _DIALECT)
+        return F.array(*[parsed[f"_c{i}"] for i in range(width)])
+
+    named = F.filter(F.transform(values("_header"), lambda v, i: F.struct(v.alias("k"), i.alias("v"))), lambda e: e["k"].isNotNull())
+    # Of columns with the same name, the first counts.
+    first = F.filter(named, lambda e: e["v"] == F.array_position(F.transform(values("_header"), lambda v: F.coalesce(v, F.lit(""))), e["k"]) - 1)
+    return records.where("_line > 1").select("_file", "_line", values("_record").alias("_values")), headers.select("_file", F.map_from_entries(first).alias("_positions"))
 
 
 def read_csv_folder(
@@ -50,61 +191,72 @@ def read_csv_folder(
     file_name_col: str = "source_file",
     line_col: str = "line_no",
 ) -> DataFrame:
-    """Read every CSV file under ``folder`` in one pass, aligning ``columns`` by each file's header.
+    """Read every CSV file under ``folder``, aligning ``columns`` by each file's header.
+
+    Returns the target ``columns`` as text (empty fields are null, and columns that a file
+    lacks), the file name and the number of the record's first line in the file (the header is
+    line 1). Repeated header lines and blank lines are ordinary records.
+    """
+    values, positions = _fields(spark, folder)
+    body = values.join(F.broadcast(positions), "_file")  # one row for each file
+    picked = [F.get("_values", F.col("_positions")[F.lit(c)]).alias(c) for c in columns]
+    name = F.url_decode(F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B")))
+    return body.select(*picked, name.alias(file_name_col), F.col("_line").alias(line_col))
 
-    Returns the target ``columns`` as text (empty fields are null), the file name and the line
-    number within the file (the header is line 1). Repeated header lines and blank lines
-    after the first line are ordinary data lines. All columns of a file are read, however many:
-    a first pass finds the most separators in a line.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str | None = None) -> DataFrame:
+    """Read CSV files with headers under a declared schema.
+
+    Every file must have all columns of ``schema``, in any order. Empty fields, and text that a
+    column's type cannot hold, are null.
     """
-    separators = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit("")))
-    width = (spark.read.text(folder).agg(F.max(separators)).first()[0] or 0) + 1
-    raw = (
-        spark.read.schema(_raw_schema(width))
-        .options(**_DIALECT)
-        .option("header", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(folder)
-        .select(
-            "*",
-            F.col("_metadata.file_name").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-        )
-    )
-    lines = number_lines(raw, "_file", "_block", "_line")
-    values = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    lines = lines.select("_file", "_line", values.alias("_values"))
-    headers = lines.where(F.col("_line") == 1).select(
-        "_file",
-        F.map_from_entries(
-            F.filter(
-                F.transform("_values", lambda v, i: F.struct(F.coalesce(v, F.lit("")).alias("k"), i.alias("v"))),
-                lambda e: e["k"] != F.lit(""),
-            )
-        ).alias("_positions"),
-    )
-    body = lines.where(F.col("_line") > 1).join(headers, "_file", "left")
-    picked = [F.get(F.col("_values"), F.col("_positions")[F.lit(c)]).alias(c) for c in columns]
-    return body.select(*picked, F.col("_file").alias(file_name_col), F.col("_line").alias(line_col))
+    values, positions = _fields(spark, path)
+    names = F.array(*[F.lit(c) for c in schema.names])
+    lacking = positions.select("_file", F.array_except(names, F.map_keys("_positions")).alias("missing")).filter(F.size("missing") > 0).first()
+    if lacking:
+        raise ValueError(f"{lacking['_file']} has no column {', '.join(lacking['missing'])}")
+
+    def typed(field: T.StructField) -> Column:
+        text = F.get("_values", F.col("_positions")[F.lit(field.name)])
+        if date_format and isinstance(field.dataType, T.DateType):
+            return F.try_to_date(text, date_format).alias(field.name)
+        return text.try_cast(field.dataType).alias(field.name)
+
+    return values.join(F.broadcast(positions), "_file").select(*map(typed, schema.fields))
 
 
 def write_csv_table(df: DataFrame, location: str) -> str:
-    """Write ``df`` as a CSV table (header line, nulls as empty fields) in a new version folder.
+    """Write ``df``, whose columns have simple types, as a CSV table in a new version folder.
 
-    The table is written by all tasks in parallel as part files of one folder; readers treat
-    the folder as one CSV table.
+    All tasks write part files in parallel, each with a header line; readers treat the folder as
+    one table. Fields with a comma, a double quote, a line break or a blank at an end stand in
+    double quotes, and nulls are empty fields.
     """
-    return write_version(df, location, fmt="csv", header="true", **_DIALECT)
+
+    def quoted(text: Column) -> Column:
+        return F.when(text.rlike(r'[,"\r\n]|^\s|\s\z'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
+
+    header = F.concat_ws(",", *[quoted(F.lit(c)) for c in df.columns])
+    record = F.concat_ws(",", *[F.coalesce(quoted(df[c].cast("string")), F.lit("")) for c in df.columns])
+    is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0  # of its task, which writes one file
+    lines = df.select(F.when(is_first, F.concat_ws("\n", header, record)).otherwise(record).alias("value"))
+    spark = df.sparkSession
+    path = write_version(lines, location, fmt="text", lineSep="\n", maxRecordsPerFile="0")
+    if spark.read.text(path).isEmpty():
+        spark.range(1).select(header.alias("value")).write.mode("append").text(path)
+    return path
 
 
 def read_csv_table(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """Read the newest CSV table written by :func:`write_csv_table` under ``location``."""
-    return read_latest(spark, location, fmt="csv", schema=schema, header="true", **_DIALECT)
+    path = latest_version(spark, location)
+    if path is None:
+        raise FileNotFoundError(f"no complete version under {location}")
+    return read_csv(spark, path, schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str | None = None) -> DataFrame:
-    """Read CSV with a header under a declared schema; header names must match the schema."""
-    reader = spark.read.schema(schema).options(header="true", enforceSchema="false", **_DIALECT)
-    if date_format:
-        reader = reader.option("dateFormat", date_format)
-    return reader.csv(path)
+def import_csv(spark: SparkSession, folder: str, location: str, schema: T.StructType) -> DataFrame:
+    """Take over the CSV files that another tool wrote to ``folder``: write their rows as a CSV
+    table under ``location`` and read that back."""
+    write_csv_table(read_csv(spark, folder, schema), location)
+    return read_csv_table(spark, location, schema)

@@ -52,6 +52,12 @@ def list_versions(spark: SparkSession, location: str) -> list[str]:
     return sorted(found)
 
 
+def list_tables(spark: SparkSession, location: str) -> list[str]:
+    """Names of the folders under ``location``, in order."""
+    _, fs, root = _jvm_fs(spark, location)
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()) if fs.exists(root) else []
+
+
 def latest_version(spark: SparkSession, location: str) -> str | None:
     versions = list_versions(spark, location)
     return versions[-1] if versions else None

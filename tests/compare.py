@@ -18,6 +18,7 @@ PROJECT_TABLES = [
     "movies",
     "clinic_monthly",
     "clinic_yearly",
+    "pages",
 ]
 
 

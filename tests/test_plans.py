@@ -31,6 +31,13 @@ CASES = [
     (epidemic.run_view_matching_locations, epidemic.VIEW_MATCHING_LOCATIONS_SQL),
     (epidemic.run_view_all_countries, epidemic.VIEW_ALL_COUNTRIES_SQL),
     (epidemic.run_epidemic_report, epidemic.VIEW_ALL_COUNTRIES_SQL),
+    (epidemic.run_stored_views, epidemic.STORED_VIEWS_SQL),
+    (epidemic.run_rolling_week, epidemic.ROLLING_WEEK_SQL),
+    (epidemic.run_panel_audit, epidemic.PANEL_AUDIT_SQL),
+    (epidemic.run_latest_known, epidemic.LATEST_KNOWN_SQL),
+    (housing.run_price_trend, housing.PRICE_TREND_SQL),
+    (housing.run_repeat_sales, housing.REPEAT_SALES_SQL),
+    (film.run_gross_factors, film.GROSS_FACTORS_SQL),
     (housing.run_missing_addresses, housing.MISSING_ADDRESSES_SQL),
     (housing.run_parcels_with_missing, housing.PARCELS_WITH_MISSING_SQL),
     (housing.run_address_donors, housing.ADDRESS_DONORS_SQL),
