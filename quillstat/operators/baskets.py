@@ -16,6 +16,8 @@ Two exact methods are combined:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -160,11 +162,10 @@ def combination_counts(
 def group_concat(df: DataFrame, keys: Sequence[str], col: str, order: Sequence[str], out: str, sep: str = ",") -> DataFrame:
     """Put on every row the group's non-null ``col`` values joined by ``sep`` in ``order``; null
     when the group has no non-null value."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys)
-    gathered = F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(col).alias("_v"))).over(w))
-    return df.withColumn(out, join_present(F.transform(gathered, lambda s: s["_v"]), sep))
+    gathered = F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(col).alias("_v"))))
+    joined = df.groupBy(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(join_present(F.transform(gathered, lambda s: s["_v"]), sep).alias("_joined"))
+    same = [df[k].eqNullSafe(joined[f"_k{i}"]) for i, k in enumerate(keys)]
+    return df.join(joined, reduce(and_, same), "left").select(*[df[c] for c in df.columns if c != out], F.col("_joined").alias(out))
 
 
 def join_present(items: Column, sep: str = ",") -> Column:

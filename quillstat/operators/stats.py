@@ -6,12 +6,12 @@ so thousands of resamples run as one distributed job instead of a loop of jobs.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillstat.operators.resample import resampled_sums
 from quillstat.session import reliable_checkpoint
 
 
@@ -58,44 +58,40 @@ def strong_pairs(pairs: DataFrame, threshold: float = 0.5) -> DataFrame:
 # ---------------------------------------------------------------- category codes
 
 
-def category_dictionary(df: DataFrame, cols: Sequence[str], prefix_chars: int = 2) -> DataFrame:
+def category_dictionary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``(column, value, code)``: each non-null value's 0-based rank among the distinct values of
     its column in binary code-point order.
 
-    Ranks are computed in two levels so no column's whole dictionary is sorted in one task:
-    values are bucketed by their first ``prefix_chars`` characters (buckets sort in the same
-    order as the values), ranked within buckets, and offset by the sizes of earlier buckets.
+    The distinct values are dealt to tasks by ranges of (column, value) and sorted there, so a
+    value's rank is its place in its range after the sizes of the earlier ranges. No range depends
+    on how values begin, and no column's values are sorted in one task.
     """
     cols = list(cols)
     stacked = df.select(
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols]))
     )
-    distinct = stacked.where(F.col("value").isNotNull()).distinct().withColumn(
-        "_bucket", F.substring("value", 1, prefix_chars)
-    )
-    sizes = distinct.groupBy("column", "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy("column").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("column", "_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_off"))
-    ranked = distinct.withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("column", "_bucket").orderBy("value")) - 1
-    )
-    return ranked.join(offsets, ["column", "_bucket"]).select(
-        "column", "value", (F.col("_off") + F.col("_rank")).cast("int").alias("code")
-    )
+    distinct = stacked.where(F.col("value").isNotNull()).distinct()
+    dealt = distinct.repartitionByRange("column", "value").sortWithinPartitions("column", "value")
+    placed = reliable_checkpoint(dealt.select("*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")))
+    sizes = placed.groupBy("column", "_range").agg(F.count(F.lit(1)).alias("_size"), F.min("_place").alias("_first"))
+    earlier = Window.partitionBy("column").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("column", "_range", (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")).alias("_off"))
+    # One row for each column and range.
+    return placed.join(F.broadcast(offsets), ["column", "_range"]).select("column", "value", (F.col("_place") + F.col("_off")).cast("int").alias("code"))
 
 
 def category_codes(df: DataFrame, cols: Sequence[str], broadcast_limit_bytes: int = 64 << 20) -> DataFrame:
     """Replace each of ``cols`` by its code from :func:`category_dictionary`; null becomes -1.
 
-    Column order and all other columns are unchanged. The dictionary is computed once and
-    checkpointed, and its size per column is measured (one small row per column). The smallest
+    Column order and all other columns are unchanged. The dictionary is computed once,
+    and its size per column is measured (one small row per column). The smallest
     slices, up to ``broadcast_limit_bytes`` in total, are coded by broadcast joins, map-side.
     Columns with larger dictionaries are coded together in one long-format pass: each row's
     values of those columns become (row id, column, value) entries, joined once to the
     dictionary and pivoted back, so the wide table is shuffled once rather than once per column.
     """
     cols = list(cols)
-    dictionary = reliable_checkpoint(category_dictionary(df, cols))
+    dictionary = category_dictionary(df, cols)
     measured = {
         r["column"]: r["_bytes"]
         for r in dictionary.groupBy("column")
@@ -183,73 +179,20 @@ def number_rows(df: DataFrame, by: Sequence[str] = (), out: str = "_idx") -> Dat
 # ---------------------------------------------------------------- bootstrap
 
 
-def _uniform(*parts: Column) -> Column:
-    """A uniform number in [0, 1) hashed from ``parts``."""
-    return F.pmod(F.xxhash64(*parts), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
-
-
-def _poisson_one(u: Column, max_k: int = 16) -> Column:
-    """Inverse-CDF draw from Poisson(1) for a uniform ``u``."""
-    cdf = 0.0
-    expr = None
-    for k in range(max_k):
-        cdf += math.exp(-1.0) / math.factorial(k)
-        expr = F.when(u < F.lit(cdf), F.lit(k)) if expr is None else expr.when(u < F.lit(cdf), F.lit(k))
-    return expr.otherwise(F.lit(max_k))
-
-
-# Largest lookup table broadcast to every task when resampled rows are fetched by index.
-BROADCAST_LIMIT_BYTES = 64 << 20
-# Upper bound on the stored size of one numbered row (group label, value, index).
-NUMBERED_ROW_BYTES = 96
-# Draws generated per task.
-DRAWS_PER_PARTITION = 2_000_000
-
-
-def group_sizes(numbered: DataFrame, group: str) -> dict:
-    """Rows per group: one small row per group is brought to the driver."""
-    return {r[0]: r[1] for r in numbered.groupBy(group).count().collect()}
-
-
-def resample_draws(spark, sizes: dict, n_boot: int, seed: int) -> DataFrame:
-    """``(replicate, _key)``: for every replicate and group, as many row indexes drawn with
-    replacement as the group has rows. ``sizes`` maps an integer group code to its row count;
-    ``_key`` = code * 2^40 + index, a single long so lookups use a dense long-keyed hash table.
-    Draws are generated by ``spark.range`` at a known size, spread evenly over tasks."""
-    frames = []
-    for code, n in sorted(sizes.items()):
-        total = n_boot * n
-        parts = max(spark.sparkContext.defaultParallelism, -(-total // DRAWS_PER_PARTITION))
-        ids = spark.range(0, total, numPartitions=parts)
-        rep = (F.col("id") / F.lit(n)).cast("long")
-        d = F.col("id") - rep * F.lit(n)
-        idx = F.pmod(F.xxhash64(F.lit(seed), F.lit(code), rep, d), F.lit(n))
-        frames.append(ids.select(rep.alias("replicate"), (F.lit(code).cast("long") * F.lit(1 << 40) + idx).alias("_key")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def fetch_drawn(draws: DataFrame, numbered: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
-    """Join draws to the rows they index. The numbered rows are broadcast only when their
-    known count bounds them under ``BROADCAST_LIMIT_BYTES``; otherwise both sides are
-    shuffled on the index, and the draws are never the broadcast side."""
-    if n_rows * NUMBERED_ROW_BYTES <= BROADCAST_LIMIT_BYTES:
-        return draws.join(F.broadcast(numbered), keys)
-    return draws.join(numbered.hint("shuffle_merge"), keys)
-
-
-def _coded_numbering(df: DataFrame, group: str, labels: list[str], value: str) -> tuple[DataFrame, dict]:
-    """Rows of the listed groups numbered per group, keyed by code * 2^40 + index."""
-    code = F.lit(None).cast("int")
-    for i, label in reversed(list(enumerate(labels))):
-        code = F.when(F.col(group) == F.lit(label), F.lit(i)).otherwise(code)
-    rows = df.select(code.alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_g").isNotNull())
-    numbered = number_rows(rows, ["_g"])
-    sizes = group_sizes(numbered, "_g")
-    keyed = numbered.select((F.col("_g").cast("long") * F.lit(1 << 40) + F.col("_idx")).alias("_key"), "_g", "_v")
-    return keyed, sizes
+def _period_rows(df: DataFrame, value: str, group: str, after: str, before: str) -> DataFrame:
+    """Rows of both groups, coded 1 (after) and 0, with their value and whether it is known."""
+    v = F.col(value).cast("double")
+    return df.where(F.col(group).isin(after, before)).select(
+        (F.col(group) == F.lit(after)).cast("long").alias("_g"), F.coalesce(v, F.lit(0.0)).alias("_v"), v.isNotNull().cast("double").alias("_n"))
+
+
+def _difference(sums: DataFrame) -> DataFrame:
+    """Mean of group 1 minus that of group 0 in each replicate."""
+
+    def mean(g: int) -> Column:
+        return F.try_divide(F.sum(F.when(F.col("_g") == g, F.col("_v"))), F.sum(F.when(F.col("_g") == g, F.col("_n"))))
+
+    return sums.groupBy("replicate").agg((mean(1) - mean(0)).alias("diff"))
 
 
 def bootstrap_mean_difference(
@@ -264,15 +207,7 @@ def bootstrap_mean_difference(
     """``(replicate, diff)``: each replicate redraws every group's rows with replacement at the
     group's own size; diff = mean of drawn non-null ``value`` in ``after`` minus that in ``before``.
     """
-    keyed, sizes = _coded_numbering(df, group, [before, after], value)
-    if not sizes:
-        return df.sparkSession.createDataFrame([], "replicate int, diff double")
-    draws = resample_draws(df.sparkSession, sizes, n_boot, seed)
-    drawn = fetch_drawn(draws, keyed, ["_key"], sum(sizes.values()))
-    is_after = F.col("_g") == 1
-    return drawn.groupBy("replicate").agg(
-        (F.avg(F.when(is_after, F.col("_v"))) - F.avg(F.when(~is_after, F.col("_v")))).alias("diff")
-    ).select(F.col("replicate").cast("int").alias("replicate"), "diff")
+    return _difference(resampled_sums(_period_rows(df, value, group, after, before), "_g", ["_v", "_n"], n_boot, seed))
 
 
 def poisson_bootstrap_mean_difference(
@@ -286,30 +221,10 @@ def poisson_bootstrap_mean_difference(
 ) -> DataFrame:
     """``(replicate, diff)`` with independent Poisson(1) row weights instead of resampling.
 
-    Needs no numbering and no join: each row emits its weighted contributions, which are
-    summed per replicate before the shuffle. A replicate whose weights in a period sum to 0
-    has no mean there and is left out.
+    A replicate whose weights in a period sum to 0 has no mean there and is left out.
     """
-    rows = df.where(F.col(group).isin(after, before) & F.col(value).isNotNull()).select(
-        (F.col(group) == F.lit(after)).cast("int").alias("_g"),
-        F.col(value).cast("double").alias("_v"),
-        F.monotonically_increasing_id().alias("_rid"),
-    )
-    rows = reliable_checkpoint(rows)
-    exploded = rows.select("_g", "_v", "_rid", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("replicate"))
-    w = _poisson_one(_uniform(F.lit(seed), F.col("_rid"), F.col("replicate"))).cast("double")
-    weighted = exploded.select("replicate", "_g", w.alias("_w"), (w * F.col("_v")).alias("_wv"))
-    is_after = F.col("_g") == 1
-    sums = weighted.groupBy("replicate").agg(
-        F.sum(F.when(is_after, F.col("_w"))).alias("_wa"),
-        F.sum(F.when(is_after, F.col("_wv"))).alias("_sa"),
-        F.sum(F.when(~is_after, F.col("_w"))).alias("_wb"),
-        F.sum(F.when(~is_after, F.col("_wv"))).alias("_sb"),
-    )
-    diff = F.try_divide(F.col("_sa"), F.col("_wa")) - F.try_divide(F.col("_sb"), F.col("_wb"))
-    return sums.where((F.col("_wa") > 0) & (F.col("_wb") > 0)).select(
-        F.col("replicate").cast("int").alias("replicate"), diff.alias("diff")
-    )
+    rows = _period_rows(df, value, group, after, before).where(F.col("_n") == 1)
+    return _difference(resampled_sums(rows, "_g", ["_v", "_n"], n_boot, seed, poisson=True)).where(F.col("diff").isNotNull())
 
 
 def quantiles(df: DataFrame, col: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
@@ -342,21 +257,19 @@ def bootstrap_fit_band(
     is refit and evaluated on the grid, and the band is the (1-level)/2 and (1+level)/2
     quantiles of those fitted values per grid point. Result ``(x, fitted, lower, upper)``.
     """
-    complete = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
-        F.lit(0).alias("_g"), F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")
-    )
-    numbered = number_rows(complete, ["_g"])
-    sizes = group_sizes(numbered, "_g")
-    keyed = numbered.select((F.col("_g").cast("long") * F.lit(1 << 40) + F.col("_idx")).alias("_key"), "_x", "_y")
-    draws = resample_draws(df.sparkSession, sizes, n_boot, seed)
-    drawn = fetch_drawn(draws, keyed, ["_key"], sum(sizes.values()))
-    fits = drawn.groupBy("replicate").agg(
-        F.try_divide(F.regr_sxy("_y", "_x"), F.regr_sxx("_y", "_x")).alias("_b"),
-        F.regr_avgx("_y", "_x").alias("_ax"),
-        F.regr_avgy("_y", "_x").alias("_ay"),
-    )
-    base = linear_fit(numbered, "_x", "_y")
-    span = numbered.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"))
+    complete = reliable_checkpoint(df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")))
+    base = linear_fit(complete, "_x", "_y")
+    span = complete.agg(F.min("_x").alias("_lo"), F.max("_x").alias("_hi"), F.avg("_x").alias("_mx"), F.avg("_y").alias("_my"))
+    # Sums of squares around the overall means stay accurate however large the values are.
+    dx, dy = F.col("_x") - span.select("_mx").scalar(), F.col("_y") - span.select("_my").scalar()
+    terms = complete.select(F.lit(0).alias("_g"), F.lit(1.0).alias("_n"), dx.alias("_sx"), dy.alias("_sy"), (dx * dx).alias("_sxx"), (dx * dy).alias("_sxy"))
+    sums = resampled_sums(terms, "_g", ["_n", "_sx", "_sy", "_sxx", "_sxy"], n_boot, seed)
+    # A resample of equal x has no line; what is left of its spread is rounding.
+    spread = F.col("_sxx") - F.col("_sx") * F.col("_sx") / F.col("_n")
+    slope_ = F.when(spread > F.col("_sxx") * 1e-12, (F.col("_sxy") - F.col("_sx") * F.col("_sy") / F.col("_n")) / spread)
+    fits = sums.select(
+        slope_.alias("_b"), (F.col("_sx") / F.col("_n") + span.select("_mx").scalar()).alias("_ax"),
+        (F.col("_sy") / F.col("_n") + span.select("_my").scalar()).alias("_ay"))
     lo = span.select("_lo").scalar()
     hi = span.select("_hi").scalar()
     step = (hi - lo) / F.lit(grid_points - 1)

@@ -138,8 +138,8 @@ def clinic_study(
 ) -> DataFrame:
     """The whole study: read yearly and monthly counts (Parquet tables under ``source``, or CSV
     files ``source/clinic_yearly.csv`` and ``source/clinic_monthly.csv`` with yyyy-MM-dd dates)
-    under declared schemas, write the proportion tables and the labelled months under ``output``
-    and return the effect with its 95% bootstrap interval."""
+    under declared schemas, write the proportion tables, the labelled months and the mean effect under
+    ``output`` and return the effect with its 95% bootstrap interval."""
     if source_format == "csv":
         yearly = read_csv(spark, f"{source.rstrip('/')}/clinic_yearly.csv", YEARLY_SCHEMA)
         monthly = read_csv(spark, f"{source.rstrip('/')}/clinic_monthly.csv", MONTHLY_SCHEMA, "yyyy-MM-dd")
@@ -150,6 +150,7 @@ def clinic_study(
     write_version(monthly_proportions(monthly), f"{out}/monthly_proportions")
     labelled_path = write_version(before_after(monthly), f"{out}/before_after")
     labelled = spark.read.parquet(labelled_path)
+    write_version(effect(labelled), f"{out}/effect")
     return effect_interval(labelled, REPLICATES, seed)
 
 

@@ -81,8 +81,8 @@ def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches:
 
 def deaths_upsert(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
     """Maintain a typed deaths panel keyed by (location, date), merging each arriving batch:
-    new keys are inserted and existing keys replaced by the later row. Each batch writes only
-    its own rows as a change set."""
+    new keys are inserted and existing keys replaced by the later row, also within a batch. Each
+    batch writes only its own rows as a change set."""
     keys = ["location", "date"]
     typed_schema = epidemic.type_deaths(spark.createDataFrame([], epidemic.DEATHS_SCHEMA)).schema
     table = KeyedState(spark, f"{state}/panel", keys, typed_schema, compact_every)
@@ -90,9 +90,11 @@ def deaths_upsert(spark: SparkSession, batches: str, state: str, compact_every:
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has(batch_id):
             return
-        incoming = epidemic.type_deaths(batch).dropDuplicates(keys)
+        last = F.max_by(F.struct(*typed_schema.names), "_place").alias("_row")
+        incoming = epidemic.type_deaths(batch).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(last).select("_row.*")
         table.apply(batch_id, incoming.select(*keys), incoming)
 
-    run_stream(read_batches(spark, batches, epidemic.DEATHS_SCHEMA), apply, f"{state}/checkpoint")
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("_place")
+    run_stream(read_batches(spark, batches, epidemic.DEATHS_SCHEMA).select("*", place), apply, f"{state}/checkpoint")
     final = table.read_latest()
     return final if final is not None else spark.createDataFrame([], typed_schema)

@@ -102,7 +102,7 @@ def test_several_predictors_match_a_dense_solver(spark):
     assert np.allclose([r["r_squared"] for r in found], 1 - residual @ residual / ((y - y.mean()) ** 2).sum()) and found[0]["n"] == 200
     dependent = df.withColumn("c", F.col("a") * 3 - F.col("b") / 7e5)
     constant = df.withColumn("b", F.lit(1.5))
-    for unclear, n in ((dependent, 200), (constant, 201), (df.withColumn("y", F.lit(2)), 201), (df.dropna().limit(3), 3), (df.limit(0), 0)):
+    for unclear, n in ((dependent, 200), (constant, 200), (df.withColumn("y", F.lit(2)), 201), (df.dropna().limit(3), 3), (df.limit(0), 0)):
         assert [tuple(r) for r in linear_model(unclear, ["a", "b", "c"], "y").collect()] == [(t, None, None, None, n) for t in ("intercept", "a", "b", "c")]
 
 

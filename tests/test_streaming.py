@@ -4,6 +4,7 @@ at the first unapplied batch, and replaying applied batches changes nothing."""
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -59,6 +60,15 @@ def test_deaths_upsert_and_replay(spark, sf01, tmp_path):
     compare(again, epidemic.TYPED_DEATHS_SQL, sf01)
 
 
+def test_the_later_row_of_a_batch_wins(spark, tmp_path):
+    rows = [("a", f"{i % 3}", float(i)) for i in range(40)]
+    table = pa.table({"location": [r[0] for r in rows], "total_deaths": [r[1] for r in rows], "total_cases": [r[2] for r in rows]})
+    os.makedirs(tmp_path / "batches")
+    pq.write_table(table, tmp_path / "batches" / "one.parquet")
+    found = epi_stream.deaths_upsert(spark, str(tmp_path / "batches"), str(tmp_path / "state")).collect()
+    assert [(r["location"], r["total_cases"], r["total_deaths"]) for r in found] == [("a", 39.0, 0)]
+
+
 @pytest.mark.parametrize(
     "job, sql",
     [
