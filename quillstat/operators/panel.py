@@ -64,37 +64,6 @@ def running_total(
     return joined.withColumn(out, total.cast(joined.schema["_in"].dataType)).drop("_v", "_blk", "_in", "_off")
 
 
-def prefix_sum(
-    df: DataFrame,
-    value: str | Column,
-    by: Sequence[str],
-    order: Sequence[str],
-    out: str,
-    block: Sequence[Column] | None = None,
-) -> DataFrame:
-    """Add ``out`` = sum of ``value`` over the rows of the same ``by`` strictly before this row.
-
-    ``order`` must be unique within ``by``. The sum over no rows is 0. ``block`` (columns that
-    are non-decreasing in ``order``) splits each group into blocks scanned in parallel.
-    """
-    v = F.col(value) if isinstance(value, str) else value
-    by, order = list(by), list(order)
-    if not block:
-        w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return df.withColumn(out, F.coalesce(F.sum(v).over(w), F.lit(0)))
-    names = [f"_pb{i}" for i in range(len(block))]
-    tagged = df.withColumn("_v", v)
-    for n, b in zip(names, block):
-        tagged = tagged.withColumn(n, b)
-    sums = tagged.groupBy(*by, *names).agg(F.sum("_v").alias("_bs"))
-    earlier = Window.partitionBy(*by).orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select(*by, *names, F.coalesce(F.sum("_bs").over(earlier), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*by, *names).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    scanned = tagged.withColumn("_in", F.coalesce(F.sum("_v").over(within), F.lit(0)))
-    joined = _null_safe_join(scanned, offsets, [*by, *names])
-    return joined.withColumn(out, F.col("_off") + F.col("_in")).drop("_v", "_in", "_off", *names)
-
-
 def rolling_total(
     df: DataFrame, values: Mapping[str, str | Column], by: Sequence[str], date: str, days: int, block_days: int = 366
 ) -> DataFrame:

@@ -4,8 +4,10 @@ import itertools
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
+from quillstat.operators import baskets
 from quillstat.operators.baskets import combination_counts
 from quillstat.operators.dedupe import keep_first, number_duplicates
 from quillstat.operators.filters import drop_header_rows, label_period, latest_snapshot
@@ -105,6 +107,19 @@ def test_large_basket_path_matches_enumeration(spark):
             assert got == dict(want), (k, limit)
 
 
+@pytest.mark.parametrize(("block_lines", "parts"), [(2, 3), (5, 2), (64, 32)])
+def test_blocks_of_a_large_basket_are_put_together(spark, monkeypatch, block_lines, parts):
+    monkeypatch.setattr(baskets, "BLOCK_LINES", block_lines)
+    monkeypatch.setattr(baskets, "PARTS", parts)
+    rng = random.Random(7)
+    orders = {"long": rng.choices("abc", k=70), "same": ["a"] * 40, "many": [str(i) for i in range(30)], "short": ["a", "b"]}
+    rows = [(o, f"f{pos // 33}", pos, item) for o, items in orders.items() for pos, item in enumerate(items)]
+    lines = spark.createDataFrame(rows, "o string, f string, pos long, p string").repartition(4)
+    for k in (2, 3):
+        got = combination_counts(lines, "o", "p", ["f", "pos"], k, max_enumerated=20).collect()
+        assert {tuple(r[:k]): r.n for r in got} == dict(_brute_combinations(orders, k)), k
+
+
 def test_category_codes_binary_order(spark):
     df = spark.createDataFrame([("b",), ("B",), (None,), ("a",)], "c string")
     assert [r.c for r in category_codes(df, ["c"]).collect()] == [2, 0, -1, 1]
