@@ -65,6 +65,8 @@ STAGED_VACCINATIONS_SCHEMA = T.StructType(
 CONTINENTS = ["Europe", "Asia", "North America", "South America", "Africa", "Oceania"]
 INCOME_LEVELS = ["High income", "Upper middle income", "Lower middle income", "Low income"]
 
+AGE_MEASURES = ["median_age", "aged_65_older", "aged_70_older"]
+
 DEFAULT_LOCATION = "United States"
 DEFAULT_PATTERN = "States"
 
@@ -455,6 +457,20 @@ def age_mortality(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     )
 
 
+def age_impact(mortality: DataFrame) -> DataFrame:
+    """How strongly each age measure of :func:`age_mortality` goes with the share of population
+    dead: one row per measure with the Pearson correlation over the countries that have both."""
+    share = F.col("population_dead_from_covid_percentage")
+
+    def row(measure: str) -> Column:
+        r = F.nanvl(F.corr(measure, share), F.lit(None))
+        return F.struct(
+            F.lit(measure).alias("measure"), F.count_if(F.col(measure).isNotNull() & share.isNotNull()).alias("n_locations"),
+            F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))
+
+    return mortality.agg(F.array(*map(row, AGE_MEASURES)).alias("_rows")).select(F.inline("_rows"))
+
+
 def _coverage(joined: DataFrame) -> DataFrame:
     return joined.select(
         "location",
@@ -678,6 +694,10 @@ def run_rolling_week(spark: SparkSession, base: str) -> DataFrame:
     return rolling_week(type_deaths(read_deaths(spark, base)))
 
 
+def run_age_impact(spark: SparkSession, base: str) -> DataFrame:
+    return age_impact(age_mortality(*_typed(spark, base)))
+
+
 def run_panel_audit(spark: SparkSession, base: str) -> DataFrame:
     return panel_audit(read_deaths(spark, base), read_vaccinations(spark, base))
 
@@ -922,3 +942,10 @@ v AS (
 SELECT d.*, v.* EXCLUDE (location), {ratio_sql("people_vaccinated", "population", "100")} AS percent_vaccinated
 FROM d LEFT JOIN v USING (location)
 """
+
+AGE_IMPACT_SQL = " UNION ALL ".join(
+    f"SELECT '{m}' AS measure, COUNT(*) FILTER ({m} IS NOT NULL AND share IS NOT NULL) AS n_locations, "
+    f"CASE WHEN COUNT(DISTINCT {m}) FILTER (share IS NOT NULL) > 1 AND COUNT(DISTINCT share) FILTER ({m} IS NOT NULL) > 1 THEN corr({m}, share) END AS correlation "
+    f"FROM (SELECT *, population_dead_from_covid_percentage AS share FROM ({VIEW_AGE_MORTALITY_SQL}))"
+    for m in AGE_MEASURES
+)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,6 +61,7 @@ TEXT_COLUMNS = [
     "name", "rating", "genre", "released", "director", "writer", "star", "country", "company",
     "released_year", "released_month", "released_day",
 ]
+MONTHS = ["january", "february", "march", "april", "may", "june", "july", "august", "september", "october", "november", "december"]
 MODEL_COLUMNS = ["score", "votes", "budget", "runtime"]
 TOP_GROSSING = 25
 STRONG_THRESHOLD = 0.5
@@ -89,6 +90,34 @@ def clean(movies: DataFrame) -> DataFrame:
     return typed.select(*CLEAN_COLUMNS).dropDuplicates()
 
 
+def release_dates(cleaned: DataFrame) -> DataFrame:
+    """Release date, how exactly it is known, and release country of every film, from its release
+    text: ``Month D, YYYY``, ``Month YYYY`` or ``YYYY`` before the first parenthesis, and the
+    country from there to the last one. Other text and impossible dates give no date."""
+    text = F.trim(F.substring_index("released", "(", 1))
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.lower(F.regexp_extract(text, "^([A-Za-z]+) ", 1)))
+    year = F.substring(text, -4, 4).try_cast("int")
+    day = F.regexp_extract(text, " ([0-9]{1,2}),", 1).try_cast("int")
+
+    def date(*parts: Column) -> Column:
+        return F.try_make_timestamp_ntz(*parts, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+
+    forms = {
+        "day": (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}\z", date(year, month, day)),
+        "month": (r"^[A-Za-z]+ [0-9]{4}\z", date(year, month, F.lit(1))),
+        "year": (r"^[0-9]{4}\z", date(year, F.lit(1), F.lit(1))),
+    }
+    fits = [(text.rlike(pattern) & found.isNotNull(), name, found) for name, (pattern, found) in forms.items()]
+    country = r"(?s)^[^(]*\((.*)\)[^)]*\z"
+    return cleaned.select(
+        "name",
+        "released",
+        F.coalesce(*[F.when(ok, found) for ok, _, found in fits]).alias("release_date"),
+        F.coalesce(*[F.when(ok, F.lit(name)) for ok, name, _ in fits]).alias("date_precision"),
+        F.when(F.col("released").rlike(country), F.regexp_extract("released", country, 1)).alias("release_country"),
+    )
+
+
 def profile(movies: DataFrame) -> DataFrame:
     """Row count, column count and types of the raw and the cleaned records."""
     return table_profile(movies, "raw").unionByName(table_profile(clean(movies), "clean"))
@@ -189,6 +218,10 @@ def film_study(spark: SparkSession, source: str, output: str, source_format: str
 # ------------------------------------------------------------------ entry points (spark, folder)
 
 
+def run_release_dates(spark: SparkSession, base: str) -> DataFrame:
+    return release_dates(clean(read_movies(spark, base)))
+
+
 def run_gross_model(spark: SparkSession, base: str) -> DataFrame:
     return gross_model(clean(read_movies(spark, base)))
 
@@ -372,3 +405,17 @@ SELECT column_name, COALESCE(n_films, 0) AS n_films, COALESCE(n_values, 0) AS n_
        1 - (w / NULLIF(n_films - n_values, 0)) / (NULLIF(t, 0) / NULLIF(n_films - 1, 0)) AS adjusted
 FROM (SELECT DISTINCT column_name FROM (VALUES {", ".join(f"('{c}')" for c in TEXT_COLUMNS)}) AS names(column_name)) LEFT JOIN sums USING (column_name)
 """
+
+RELEASE_DATES_SQL = f"""
+WITH films AS ({CLEAN_SQL}),
+texts AS (SELECT name, released, trim(split_part(released, '(', 1), ' ') AS t, strpos(released, '(') AS a, length(released) - strpos(reverse(released), ')') + 1 AS b FROM films),
+dates AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '[A-Za-z]+ [0-9]{{1,2}}, [0-9]{{4}}') THEN TRY_CAST(try_strptime(t, '%B %-d, %Y') AS DATE) END AS d,
+         CASE WHEN regexp_full_match(t, '[A-Za-z]+ [0-9]{{4}}') THEN TRY_CAST(try_strptime(t, '%B %Y') AS DATE) END AS m,
+         CASE WHEN regexp_full_match(t, '[0-9]{{4}}') THEN TRY_CAST(t || '-01-01' AS DATE) END AS y
+  FROM texts)
+SELECT name, released, COALESCE(d, m, y) AS release_date,
+       CASE WHEN d IS NOT NULL THEN 'day' WHEN m IS NOT NULL THEN 'month' WHEN y IS NOT NULL THEN 'year' END AS date_precision,
+       CASE WHEN a > 0 AND strpos(released, ')') > 0 AND b > a THEN substr(released, a + 1, b - a - 1) END AS release_country
+FROM dates
+"""

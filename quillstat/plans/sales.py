@@ -10,6 +10,7 @@ number), and counts of the products bought together, by position within the orde
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,9 +217,62 @@ def top_pairs_approx(clean: DataFrame, k: int = TOP_K, capacity: int = APPROX_CA
     )
 
 
+def pair_lift(clean: DataFrame) -> DataFrame:
+    """How much more often two products share an order than chance would have it.
+
+    An order is the set of products under its id. ``lift`` is the number of orders with both over
+    the number expected if the products were independent, and ``confidence_1`` and ``confidence_2``
+    are the shares of either product's orders that hold the other too.
+    """
+    held = clean.where(F.col("order_id").isNotNull() & F.col("product").isNotNull()).select("order_id", "product").distinct()
+    total = held.select(F.count_distinct("order_id")).scalar()
+    orders = held.groupBy("product").agg(F.count(F.lit(1)).alias("n"))
+    first, second = (held.select("order_id", F.col("product").alias(f"product_{i}")) for i in (1, 2))
+    pairs = first.join(second, "order_id").where("product_1 < product_2").groupBy("product_1", "product_2").agg(F.count(F.lit(1)).alias("n_orders"))
+    for i in (1, 2):
+        pairs = pairs.join(orders.select(F.col("product").alias(f"product_{i}"), F.col("n").alias(f"_n{i}")), f"product_{i}")
+    n, n1, n2 = (F.col(c).cast("double") for c in ("n_orders", "_n1", "_n2"))
+    return pairs.select("product_1", "product_2", "n_orders", (n / n1).alias("confidence_1"), (n / n2).alias("confidence_2"), (n * total / (n1 * n2)).alias("lift"))
+
+
 # ------------------------------------------------------------------ jobs
 
 
+def sales_report(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """The whole sales study: clean the export lines of all months, write the clean table and every
+    roll-up as versions under ``output``, and return the study's findings.
+
+    A finding is the best month, city, hour or product, the most common pair, or how product price
+    and quantity go together (a correlation), with its ``value``. Among equals the lowest number or
+    first text counts; without rows, answer and value are null.
+    """
+    out = output.rstrip("/")
+    cleaned = sales_clean(spark, source, f"{out}/clean")
+    rollups = {
+        "by_month": by_month, "by_city": by_city, "by_hour": by_hour, "price_list": price_list, "products_by_quantity": products_by_quantity,
+        "products_by_revenue": products_by_revenue, "price_vs_quantity": price_vs_quantity, "baskets": baskets, "top_pairs": top_pairs, "top_triples": top_triples,
+    }
+    written = {name: spark.read.parquet(write_version(rollup(cleaned), f"{out}/{name}")) for name, rollup in rollups.items()}
+
+    def best(finding: str, rollup: str, value: str, *names: str) -> DataFrame:
+        top = F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col(value)).alias("_less"), *names)))
+        answer = F.concat_ws(" + ", *[F.col("_top")[n].cast("string") for n in names])
+        return written[rollup].agg(top.alias("_top")).select(
+            F.lit(finding).alias("finding"), F.when(F.col("_top").isNotNull(), answer).alias("answer"), (-F.col("_top._less")).cast("double").alias("value"))
+
+    together = F.nanvl(F.corr("mean_price", F.col("quantity_ordered").cast("double")), F.lit(None))
+    findings = [
+        best("month", "by_month", "revenue", "month"),
+        best("city", "by_city", "revenue", "city"),
+        best("hour", "by_hour", "line_count", "hour"),
+        best("best_seller", "products_by_quantity", "quantity_ordered", "product"),
+        best("top_earner", "products_by_revenue", "revenue", "product"),
+        best("pair", "top_pairs", "n", "product_1", "product_2"),
+        written["price_vs_quantity"].agg(together.alias("value")).select(F.lit("price_vs_quantity").alias("finding"), F.lit(None).cast("string").alias("answer"), "value"),
+    ]
+    return reduce(DataFrame.unionByName, findings)
+
+
 def sales_clean(spark: SparkSession, source: str, output: str) -> DataFrame:
     """The cleaning job: read ``order_lines`` under ``source``, write the clean table as a new
     version under ``output`` (never inside its input) and return it."""
@@ -259,6 +313,14 @@ def run_rows_with_missing(spark: SparkSession, base: str) -> DataFrame:
     return rows_with_missing(read_lines(spark, base))
 
 
+def run_pair_lift(spark: SparkSession, base: str) -> DataFrame:
+    return pair_lift(_clean(spark, base))
+
+
+def run_sales_report(spark: SparkSession, base: str) -> DataFrame:
+    return sales_report(spark, base, work_dir(spark, "sales_report"))
+
+
 def run_by_month(spark: SparkSession, base: str) -> DataFrame:
     return by_month(_clean(spark, base))
 
@@ -420,3 +482,27 @@ BASKETS_SQL = (
 PAIR_COUNTS_SQL = _BASKET_CTE + "SELECT product_1, product_2, n FROM pairs"
 TOP_PAIRS_SQL = _BASKET_CTE + "SELECT * FROM pairs ORDER BY n DESC, product_1, product_2 LIMIT 10"
 TOP_TRIPLES_SQL = _BASKET_CTE + "SELECT * FROM triples ORDER BY n DESC, product_1, product_2, product_3 LIMIT 10"
+
+PAIR_LIFT_SQL = f"""
+WITH held AS (SELECT DISTINCT order_id, product FROM ({CLEAN_SQL}) WHERE order_id IS NOT NULL AND product IS NOT NULL),
+counts AS (SELECT product, COUNT(*) AS n FROM held GROUP BY product),
+pairs AS (SELECT a.product AS product_1, b.product AS product_2, COUNT(*) AS n_orders FROM held a JOIN held b USING (order_id) WHERE a.product < b.product GROUP BY ALL)
+SELECT product_1, product_2, n_orders, n_orders / c.n AS confidence_1, n_orders / d.n AS confidence_2,
+       n_orders * (SELECT COUNT(DISTINCT order_id) FROM held) / (c.n::DOUBLE * d.n) AS lift
+FROM pairs JOIN counts c ON c.product = product_1 JOIN counts d ON d.product = product_2
+"""
+
+
+def _best_sql(finding: str, rollup: str, value: str, names: str, answer: str) -> str:
+    return f"(SELECT '{finding}' AS finding, {answer} AS answer, {value}::DOUBLE AS value FROM ({rollup}) ORDER BY {value} DESC, {names} LIMIT 1)"
+
+
+REPORT_SQL = " UNION ALL ".join([
+    _best_sql("month", BY_MONTH_SQL, "revenue", "month", "month::VARCHAR"),
+    _best_sql("city", BY_CITY_SQL, "revenue", "city", "city"),
+    _best_sql("hour", BY_HOUR_SQL, "line_count", "hour", "hour::VARCHAR"),
+    _best_sql("best_seller", PRODUCTS_BY_QUANTITY_SQL, "quantity_ordered", "product", "product"),
+    _best_sql("top_earner", PRODUCTS_BY_REVENUE_SQL, "revenue", "product", "product"),
+    _best_sql("pair", TOP_PAIRS_SQL, "n", "product_1, product_2", "product_1 || ' + ' || product_2"),
+    f"SELECT 'price_vs_quantity' AS finding, NULL AS answer, corr(mean_price, quantity_ordered) AS value FROM ({PRICE_VS_QUANTITY_SQL})",
+])

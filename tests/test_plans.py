@@ -38,6 +38,10 @@ CASES = [
     (housing.run_price_trend, housing.PRICE_TREND_SQL),
     (housing.run_repeat_sales, housing.REPEAT_SALES_SQL),
     (film.run_gross_factors, film.GROSS_FACTORS_SQL),
+    (film.run_release_dates, film.RELEASE_DATES_SQL),
+    (epidemic.run_age_impact, epidemic.AGE_IMPACT_SQL),
+    (sales.run_pair_lift, sales.PAIR_LIFT_SQL),
+    (sales.run_sales_report, sales.REPORT_SQL),
     (housing.run_missing_addresses, housing.MISSING_ADDRESSES_SQL),
     (housing.run_parcels_with_missing, housing.PARCELS_WITH_MISSING_SQL),
     (housing.run_address_donors, housing.ADDRESS_DONORS_SQL),
@@ -108,6 +112,12 @@ def test_matches_reference_sql(spark, sf01, run, sql):
         (epidemic.run_view_all_countries, epidemic.VIEW_ALL_COUNTRIES_SQL),
         (clinic.run_effect, clinic.EFFECT_SQL),
         (sales.run_pair_counts, sales.PAIR_COUNTS_SQL),
+        (sales.run_pair_lift, sales.PAIR_LIFT_SQL),
+        (film.run_release_dates, film.RELEASE_DATES_SQL),
+        (epidemic.run_panel_audit, epidemic.PANEL_AUDIT_SQL),
+        (epidemic.run_rolling_week, epidemic.ROLLING_WEEK_SQL),
+        (housing.run_price_trend, housing.PRICE_TREND_SQL),
+        (housing.run_repeat_sales, housing.REPEAT_SALES_SQL),
     ],
 )
 def test_odd_rows(spark, data_dir, run, sql):
@@ -165,6 +175,7 @@ def test_clinic_study_reads_csv_with_dates(spark, sf01, tmp_path):
     assert abs(row.mean_diff - effect.mean_diff) < 1e-12 and row.lower < row.upper
     written = spark.read.parquet(str(tmp_path / "out" / "before_after" / "version=*"))
     compare(written, clinic.BEFORE_AFTER_SQL, sf01)
+    compare(spark.read.parquet(str(tmp_path / "out" / "effect" / "version=*")), clinic.EFFECT_SQL, sf01)
 
 
 def test_epidemic_report_side_outputs(spark, sf01, tmp_path):
