@@ -1,8 +1,7 @@
 """Streaming and incremental forms of the analyses.
 
 Inputs arrive as files in a folder (one batch per file, in file order) and are read with
-Structured Streaming. Each micro-batch is applied with ``foreachBatch`` to a result table
-that is written as a new version per batch id: a replayed batch finds its version already
-complete and is skipped, and a restart resumes from the streaming checkpoint at the first
-batch not yet applied. Nothing is lost or counted twice.
+Structured Streaming. What has been seen is Spark's streaming state; each micro-batch appends the
+rows it changed to a result table, of which the latest row per key counts. A restart resumes from
+the streaming checkpoint, and a micro-batch that runs twice changes nothing.
 """

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from quillstat.functions import ratio
 from quillstat.plans import epidemic
-from quillstat.streaming.epochs import EpochLog, EpochTable, KeyedState, finish_replay, read_batches, run_stream, upsert
+from quillstat.streaming.changes import current_rows, keep_changes, read_batches
 
 
 def global_daily_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
     """World daily sums over country rows, updated as deaths rows stream in from ``batches``.
 
     A streaming aggregation keeps one running row per date (no watermark, so a late row still
-    counts in its own date); each micro-batch upserts the changed dates into the result table.
+    counts in its own date); each micro-batch appends the sums of the dates it changed.
     Returns the result after every available batch has been applied.
     """
     rows = epidemic.type_deaths(read_batches(spark, batches, epidemic.DEATHS_SCHEMA))
@@ -28,19 +28,8 @@ def global_daily_stream(spark: SparkSession, batches: str, state: str) -> DataFr
             F.sum("total_deaths").alias("world_total_deaths"),
         )
     )
-    result = EpochTable(spark, f"{state}/result")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if result.has(batch_id):
-            return finish_replay(batch)
-        result.write(upsert(result.read_before(batch_id), batch, ["date"]), batch_id)
-
-    run_stream(sums, apply, f"{state}/checkpoint", "update")
-    final = result.read_latest()
-    if final is None:
-        return spark.createDataFrame([], "date date, world_new_cases double, world_new_deaths bigint, "
-                                         "daily_death_percentage double, world_total_cases double, "
-                                         "world_total_deaths bigint, total_death_percentage double")
+    keep_changes(sums, f"{state}/result", f"{state}/checkpoint")
+    final = current_rows(spark, f"{state}/result", ["date"], sums.schema)
     return final.select(
         "date",
         "world_new_cases",
@@ -52,49 +41,33 @@ def global_daily_stream(spark: SparkSession, batches: str, state: str) -> DataFr
     ).orderBy("date")
 
 
-def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches: str, state: str, compact_every: int = 10) -> DataFrame:
+def running_vaccinations_stream(spark: SparkSession, deaths: DataFrame, batches: str, state: str) -> DataFrame:
     """Cumulative doses per country kept current while vaccination rows stream in.
 
-    ``deaths`` is the fixed (raw) deaths panel. Arriving rows are appended to a row log; the
-    locations they touch are recomputed from all their logged rows and recorded as that
-    batch's change set. A late row therefore updates its own and every later total.
+    ``deaths`` is the fixed (raw) deaths panel. The streaming state holds, per location and day,
+    which daily counts were reported and how often, without a time limit, so a late row counts.
+    Running totals are read off these days, so it also changes every later total.
     """
-    typed_deaths = epidemic.type_deaths(deaths)
-    log = EpochLog(spark, f"{state}/rows", epidemic.VACCINATIONS_SCHEMA, bucket_key="location")
-    empty = epidemic.running_vaccinations(typed_deaths, epidemic.type_vaccinations(
-        spark.createDataFrame([], epidemic.VACCINATIONS_SCHEMA)))
-    result = KeyedState(spark, f"{state}/result", ["location"], empty.schema, compact_every)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if result.has(batch_id):
-            return
-        log.append(batch, batch_id)
-        touched = batch.select("location").distinct()
-        rows = log.rows_for(touched, batch_id)
-        fresh = epidemic.running_vaccinations(typed_deaths, epidemic.type_vaccinations(rows))
-        result.apply(batch_id, touched, fresh)
+    rows = epidemic.type_vaccinations(read_batches(spark, batches, epidemic.VACCINATIONS_SCHEMA))
+    keys = ["location", "date", "new_vaccinations"]
+    reported = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    keep_changes(reported, f"{state}/days", f"{state}/checkpoint")
+    days = current_rows(spark, f"{state}/days", keys, reported.schema)
+    days = days.select(*keys, F.explode(F.array_repeat(F.lit(0), F.col("n")))).drop("col")
+    vaccinations = epidemic.type_vaccinations(spark.createDataFrame([], epidemic.VACCINATIONS_SCHEMA)).unionByName(days, allowMissingColumns=True)
+    return epidemic.running_vaccinations(epidemic.type_deaths(deaths), vaccinations).orderBy("location", "date")
 
-    run_stream(read_batches(spark, batches, epidemic.VACCINATIONS_SCHEMA), apply, f"{state}/checkpoint")
-    final = result.read_latest()
-    return (final if final is not None else empty).orderBy("location", "date")
 
+def deaths_upsert(spark: SparkSession, batches: str, state: str) -> DataFrame:
+    """Maintain a typed deaths panel keyed by (location, date), merging each arriving batch: new keys
+    are inserted and existing keys replaced by the later row, also within a batch.
 
-def deaths_upsert(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
-    """Maintain a typed deaths panel keyed by (location, date), merging each arriving batch:
-    new keys are inserted and existing keys replaced by the later row, also within a batch. Each
-    batch writes only its own rows as a change set."""
+    A row is later if its file is, or its place in the same file.
+    """
     keys = ["location", "date"]
-    typed_schema = epidemic.type_deaths(spark.createDataFrame([], epidemic.DEATHS_SCHEMA)).schema
-    table = KeyedState(spark, f"{state}/panel", keys, typed_schema, compact_every)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        last = F.max_by(F.struct(*typed_schema.names), "_place").alias("_row")
-        incoming = epidemic.type_deaths(batch).groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(last).select("_row.*")
-        table.apply(batch_id, incoming.select(*keys), incoming)
-
     place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index").alias("_place")
-    run_stream(read_batches(spark, batches, epidemic.DEATHS_SCHEMA).select("*", place), apply, f"{state}/checkpoint")
-    final = table.read_latest()
-    return final if final is not None else spark.createDataFrame([], typed_schema)
+    rows = epidemic.type_deaths(read_batches(spark, batches, epidemic.DEATHS_SCHEMA).select("*", place))
+    typed = epidemic.type_deaths(spark.createDataFrame([], epidemic.DEATHS_SCHEMA)).schema
+    latest = rows.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.max_by(F.struct(*typed.names), "_place").alias("_row")).select("_row.*")
+    keep_changes(latest, f"{state}/panel", f"{state}/checkpoint")
+    return current_rows(spark, f"{state}/panel", keys, typed)

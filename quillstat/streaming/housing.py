@@ -6,53 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.plans import housing
-from quillstat.streaming.epochs import EpochLog, KeyedState, finish_replay, read_batches, run_stream
+from quillstat.streaming.changes import append_changes, current_rows, keep_changes, read_batches, read_changes, run_stream, with_earlier_rows
 
 
-def dedupe_stream(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
+def dedupe_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
     """Keep the lowest-id sale of each group of repeated records while sales stream in.
 
     A streaming aggregation holds, per group, the row with the smallest id seen so far; when a
-    lower id arrives the group's row is replaced in the result table.
+    lower id arrives the group's row is replaced in the result.
     """
-    keys = housing.DUPLICATE_KEY
-    cols = [f.name for f in housing.SALES_SCHEMA.fields]
-    rows = read_batches(spark, batches, housing.SALES_SCHEMA)
-    kept = rows.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
-        F.min_by(F.struct(*cols), F.col("unique_id")).alias("_row")
-    ).select(*[F.col(f"_k_{k}") for k in keys], "_row.*")
-    result = KeyedState(spark, f"{state}/result", keys, housing.SALES_SCHEMA, compact_every)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if result.has(batch_id):
-            return finish_replay(batch)
-        updated = batch.select(*cols)
-        result.apply(batch_id, updated.select(*keys), updated)
-
-    run_stream(kept, apply, f"{state}/checkpoint", "update")
-    final = result.read_latest()
-    return final if final is not None else spark.createDataFrame([], housing.SALES_SCHEMA)
+    keys = [F.col(k).alias(f"_{k}") for k in housing.DUPLICATE_KEY]
+    lowest = F.min_by(F.struct(*housing.SALES_SCHEMA.names), "unique_id").alias("_row")
+    kept = read_batches(spark, batches, housing.SALES_SCHEMA).groupBy(*keys).agg(lowest).select("_row.*")
+    keep_changes(kept, f"{state}/sales", f"{state}/checkpoint")
+    return current_rows(spark, f"{state}/sales", housing.DUPLICATE_KEY, housing.SALES_SCHEMA)
 
 
-def clean_incremental(spark: SparkSession, batches: str, state: str, compact_every: int = 10) -> DataFrame:
+def clean_incremental(spark: SparkSession, batches: str, state: str) -> DataFrame:
     """Keep the cleaned property table current as batches of sales arrive.
 
-    Imputation and deduplication only relate sales of the same parcel, so each batch
-    recleans exactly the parcels it touches (from every logged sale of those parcels) and
-    replaces their rows in the stored result: a later sale can fill an earlier row's address
-    or displace its kept row, and the result equals cleaning the whole table at once.
+    Imputation and deduplication only relate sales of the same parcel, so each batch recleans
+    exactly the parcels it touches, from all their sales so far, and their rows replace the earlier
+    ones: a later sale can fill an earlier row's address or displace its kept row, and the result
+    equals cleaning the whole table at once.
     """
-    log = EpochLog(spark, f"{state}/sales", housing.SALES_SCHEMA, bucket_key="parcel_id")
-    empty = housing.clean(spark.createDataFrame([], housing.SALES_SCHEMA))
-    result = KeyedState(spark, f"{state}/result", ["parcel_id"], empty.schema, compact_every)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if result.has(batch_id):
-            return
-        log.append(batch, batch_id)
-        touched = batch.select("parcel_id").distinct()
-        result.apply(batch_id, touched, housing.clean(log.rows_for(touched, batch_id)))
+        sales = with_earlier_rows(batch, batch_id, f"{state}/sales", "parcel_id", ["unique_id"])
+        append_changes(housing.clean(sales.drop("_batch")), batch_id, f"{state}/cleaned")
 
     run_stream(read_batches(spark, batches, housing.SALES_SCHEMA), apply, f"{state}/checkpoint")
-    final = result.read_latest()
-    return final if final is not None else empty
+    schema = housing.clean(spark.createDataFrame([], housing.SALES_SCHEMA)).schema
+    rows = read_changes(spark, f"{state}/cleaned", schema)
+    last = rows.groupBy(F.col("parcel_id").alias("_parcel")).agg(F.max("_batch").alias("_last"))
+    latest = rows.join(last, F.col("parcel_id").eqNullSafe(F.col("_parcel")) & (F.col("_batch") == F.col("_last")), "left_semi")
+    return latest.drop("_batch").dropDuplicates(["unique_id"])

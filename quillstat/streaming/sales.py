@@ -7,29 +7,21 @@ from pyspark.sql import functions as F
 
 from quillstat.operators.aggregate import most_common
 from quillstat.plans import sales
-from quillstat.streaming.epochs import EpochLog, EpochTable, finish_replay, read_batches, run_stream, upsert
+from quillstat.session import reliable_checkpoint
+from quillstat.streaming.changes import append_changes, current_rows, keep_changes, read_batches, read_changes, run_stream, with_earlier_rows
 
 
-def _aggregate_stream(spark: SparkSession, batches: str, state: str, keyed: DataFrame, key: str) -> DataFrame:
-    result = EpochTable(spark, f"{state}/result")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if result.has(batch_id):
-            return finish_replay(batch)
-        result.write(upsert(result.read_before(batch_id), batch, [key]), batch_id)
-
-    run_stream(keyed, apply, f"{state}/checkpoint", "update")
-    return result.read_latest()
+def _kept(spark: SparkSession, sums: DataFrame, key: str, state: str) -> DataFrame:
+    """Run a streaming aggregation by ``key`` and return its current rows."""
+    keep_changes(sums, f"{state}/result", f"{state}/checkpoint")
+    return current_rows(spark, f"{state}/result", [key], sums.schema)
 
 
 def by_hour_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
     """Order lines per hour of day, updated as export lines stream in."""
     clean = sales.clean_lines(read_batches(spark, batches, sales.LINES_SCHEMA))
     counts = clean.where(F.col("hour").isNotNull()).groupBy("hour").agg(F.count("order_id").alias("line_count"))
-    final = _aggregate_stream(spark, batches, state, counts, "hour")
-    if final is None:
-        return spark.createDataFrame([], "hour int, line_count bigint")
-    return final.orderBy("hour")
+    return _kept(spark, counts, "hour", state).orderBy("hour")
 
 
 def by_month_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
@@ -42,13 +34,7 @@ def by_month_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
         F.sum("hour").alias("hour"),
         F.sum("minute").alias("minute"),
     )
-    final = _aggregate_stream(spark, batches, state, sums, "month")
-    if final is None:
-        return spark.createDataFrame(
-            [], "month int, quantity_ordered bigint, price_each decimal(22,2), revenue decimal(32,2), "
-                "hour bigint, minute bigint"
-        )
-    return final.select(
+    return _kept(spark, sums, "month", state).select(
         "month",
         F.coalesce("quantity_ordered", F.lit(0).cast("bigint")).alias("quantity_ordered"),
         F.coalesce("price_each", F.lit(0).cast("decimal(22,2)")).alias("price_each"),
@@ -61,35 +47,19 @@ def by_month_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
 def top_pairs_stream(spark: SparkSession, batches: str, state: str, k: int = sales.TOP_K) -> DataFrame:
     """The most common product pairs, kept current while export lines stream in.
 
-    An order's basket can grow across batches, so each batch recounts only the orders it
-    touches: the pair counts of their baskets before the batch are subtracted and those of the
-    grown baskets added to the stored counts.
+    An order's basket can grow across batches, so each batch recounts only the orders it touches and
+    appends by how much their pair counts have changed. The counts are the sums of these changes.
     """
-    clean_schema = sales.clean_lines(spark.createDataFrame([], sales.LINES_SCHEMA)).schema
-    log = EpochLog(spark, f"{state}/lines", clean_schema, bucket_key="order_id")
-    counts = EpochTable(spark, f"{state}/pair_counts")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if counts.has(batch_id):
-            return
-        touched = batch.where(F.col("order_id").isNotNull()).select("order_id").distinct()
-        before = log.rows_for(touched, batch_id - 1).where(F.col("order_id").isNotNull())
-        log.append(batch, batch_id)
-        after = log.rows_for(touched, batch_id).where(F.col("order_id").isNotNull())
-        delta = sales.pair_counts(after).unionByName(
-            sales.pair_counts(before).withColumn("n", -F.col("n"))
-        )
-        previous = counts.read_before(batch_id)
-        merged = delta if previous is None else previous.unionByName(delta)
-        total = (
-            merged.groupBy("product_1", "product_2")
-            .agg(F.sum("n").cast("bigint").alias("n"))
-            .where(F.col("n") != 0)
-        )
-        counts.write(total, batch_id)
+        lines = batch.where(F.col("order_id").isNotNull()).select("order_id", "product", *sales.ORDER)
+        lines = reliable_checkpoint(with_earlier_rows(lines, batch_id, f"{state}/lines", "order_id", sales.ORDER))
+        before = sales.pair_counts(lines.where(F.col("_batch") < batch_id)).withColumn("n", -F.col("n"))
+        change = sales.pair_counts(lines).unionByName(before).groupBy("product_1", "product_2").agg(F.sum("n").alias("n"))
+        append_changes(change.where(F.col("n") != 0), batch_id, f"{state}/pairs")
 
     run_stream(sales.clean_lines(read_batches(spark, batches, sales.LINES_SCHEMA)), apply, f"{state}/checkpoint")
-    final = counts.read_latest()
-    if final is None:
-        return spark.createDataFrame([], "product_1 string, product_2 string, n bigint")
-    return most_common(final, "n", ["product_1", "product_2"], k)
+    schema = spark.createDataFrame([], "product_1 string, product_2 string, n bigint").schema
+    changes = read_changes(spark, f"{state}/pairs", schema).dropDuplicates(["product_1", "product_2", "_batch"])
+    counts = changes.groupBy("product_1", "product_2").agg(F.sum("n").alias("n"))
+    return most_common(counts.where(F.col("n") > 0), "n", ["product_1", "product_2"], k)
