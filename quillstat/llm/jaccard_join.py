@@ -31,6 +31,8 @@ from quillstat.llm.tables import nullable, small, stored, text_key
 #: Cost of verifying a candidate, in shingles emitted.
 _VERIFY = 20.0
 _MOST_MATCHES = 4
+#: Counters for the shingles of all documents, four bytes each, and how many are summed together.
+_COUNTERS, _SLICE = 1 << 22, 1 << 12
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -48,41 +50,47 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.array([whole[row]] if row in whole else [], dtype=np.uint64)
 
 
-def frequent_shingles(docs: DataFrame, text: str, size: int, least: int = 2, most: int = 400_000) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of the most frequent shingles, sorted by shingle.
+def shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
+    """How many documents' shingles fall on each of ``_COUNTERS`` counters, over all documents.
 
-    Only shingles that occur ``least`` times in one block of rows are summed, which finds all that
-    a noticeable share of the documents has, and the ``most`` frequent are kept. The table orders shingles and estimates costs; it never decides a link.
+    A shingle that many documents have stands out from what else shares its counter. The counters
+    order shingles and estimate costs; they never decide a link. Tasks sum them in slices, so that
+    no task holds more than its own and the slices it sums.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, dtype=np.uint32)
         for batch in batches:
             for part in row_blocks(batch, text):
-                sets = list(shingle_sets(part.column(text), size))
-                found, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts >= least
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(counts[often])], ["shingle", "n"])
+                shingles = np.concatenate(list(shingle_sets(part.column(text), size)))
+                counts += np.bincount((shingles % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS).astype(np.uint32)
+        used = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, _SLICE)) if part.any()]
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in used], pa.int32()), pa.array([part for _, part in used], pa.binary())], ["slice", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, part in zip(*[batch.column(n).to_pylist() for n in ("slice", "counts")]):
+                sums[i] = sums.get(i, 0) + np.frombuffer(part, dtype=np.uint32)
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["slice", "counts"])
 
-    parts = docs.select(text).mapInArrow(run, "shingle long, n long")
-    table = parts.groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(most).toArrow()
-    shingles = table["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], table["n"].to_numpy()[order]
+    schema = "slice int, counts binary"
+    table = docs.select(text).mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).toArrow()
+    counts = np.zeros((_COUNTERS // _SLICE, _SLICE), dtype=np.uint32)
+    for i, part in zip(table["slice"].to_pylist(), table["counts"].to_pylist()):
+        counts[i] = np.frombuffer(part, dtype=np.uint32)
+    return counts.ravel()
 
 
-def prefix_of(shingles: np.ndarray, frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, int]:
+def prefix_of(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     """The prefix of a set with the least estimated cost, and how many matches it demands."""
-    keys, counts = frequent
-    often = np.ones(len(shingles), dtype=np.int64)
-    if len(keys):
-        at = np.minimum(np.searchsorted(keys, shingles), len(keys) - 1)
-        often = np.where(keys[at] == shingles, counts[at], 1)
-        order = np.argsort(often, kind="stable")
-        shingles, often = shingles[order], often[order]
+    often = counts[shingles % np.uint64(_COUNTERS)].astype(np.int64)
+    order = np.argsort(often, kind="stable")  # equal counts stay in the order of the shingles
+    shingles, others = shingles[order], np.maximum(often[order] - 1 - int(counts.mean()), 0)
     needed = -(-percent * len(shingles) // 100)
     choices = np.arange(1, min(_MOST_MATCHES, needed) + 1)
     lengths = len(shingles) - needed + choices
-    expected = np.cumsum(often - 1)[lengths - 1]
+    expected = np.cumsum(others)[lengths - 1]
     best = int(np.argmin(lengths + _VERIFY * expected / choices))
     return shingles[: lengths[best]], int(choices[best])
 
@@ -99,9 +107,9 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(np.bincount((shingles % np.uint64(256)).astype(np.int64), minlength=256) % 2 == 1).view(np.int64)
 
 
-def _described(docs: DataFrame, text: str, size: int, percent: int, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _described(docs: DataFrame, text: str, size: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Per row its set id and size; the prefix once for each set and task."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(counts)
     keep = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,8 +169,7 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     rows are linked with each other.
     """
     source = docs.drop("set_id", "n_shingles", "matches", "prefix", "bits", "text_key", "component_id").withColumn("text_key", text_key(text))
-    frequent = frequent_shingles(source, text, size)
-    described = stored(_described(source, text, size, percent, frequent), "described")
+    described = stored(_described(source, text, size, percent, shingle_counts(source, text, size)), "described")
     classes = described.filter("prefix IS NOT NULL").groupBy("set_id").agg(
         F.max("n_shingles").alias("n"), F.max("matches").alias("matches"), F.max(F.col("n_shingles") - F.size("prefix")).alias("rest"), F.max("bits").alias("bits"))
     signed = stored(classes, "classes")
