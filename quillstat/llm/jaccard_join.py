@@ -31,6 +31,8 @@ from quillstat.llm.tables import nullable, small, stored, text_key
 #: Cost of verifying a candidate, in shingles emitted.
 _VERIFY = 20.0
 _MOST_MATCHES = 4
+#: Bits of a set's signature: enough to tell apart sets of up to twice as many shingles.
+_BITS = 1024
 #: Counters for the shingles of all documents, four bytes each, and how many are summed together.
 _COUNTERS, _SLICE = 1 << 22, 1 << 12
 
@@ -82,11 +84,12 @@ def shingle_counts(docs: DataFrame, text: str, size: int) -> np.ndarray:
     return counts.ravel()
 
 
-def prefix_of(shingles: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """The prefix of a set with the least estimated cost, and how many matches it demands."""
+def prefix_of(shingles: np.ndarray, counts: np.ndarray, usual: int, percent: int) -> tuple[np.ndarray, int]:
+    """The prefix of a set with the least estimated cost, and how many matches it demands; ``usual``
+    is what a counter holds on average."""
     often = counts[shingles % np.uint64(_COUNTERS)].astype(np.int64)
     order = np.argsort(often, kind="stable")  # equal counts stay in the order of the shingles
-    shingles, others = shingles[order], np.maximum(often[order] - 1 - int(counts.mean()), 0)
+    shingles, others = shingles[order], np.maximum(often[order] - 1 - usual, 0)
     needed = -(-percent * len(shingles) // 100)
     choices = np.arange(1, min(_MOST_MATCHES, needed) + 1)
     lengths = len(shingles) - needed + choices
@@ -102,14 +105,15 @@ def set_id(shingles: np.ndarray) -> int:
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
-    """256 bits, each the parity of how many shingles fall on it. Two sets differ in at least as
-    many shingles as their bits differ in places."""
-    return np.packbits(np.bincount((shingles % np.uint64(256)).astype(np.int64), minlength=256) % 2 == 1).view(np.int64)
+    """``_BITS`` bits, each the parity of how many shingles fall on it. Two sets differ in at least
+    as many shingles as their bits differ in places."""
+    return np.packbits(np.bincount((shingles % np.uint64(_BITS)).astype(np.int64), minlength=_BITS) % 2 == 1).view(np.int64)
 
 
 def _described(docs: DataFrame, text: str, size: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Per row its set id and size; the prefix once for each set and task."""
     shared = docs.sparkSession.sparkContext.broadcast(counts)
+    usual = int(counts.mean())
     keep = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +126,7 @@ def _described(docs: DataFrame, text: str, size: int, percent: int, counts: np.n
                     prefix, demand, parity = None, None, None
                     if own is not None and own not in seen:
                         seen.add(own)
-                        prefix, demand = prefix_of(shingles, shared.value, percent)
+                        prefix, demand = prefix_of(shingles, shared.value, usual, percent)
                         prefix, parity = prefix.view(np.int64), parity_bits(shingles)
                     ids.append(own)
                     sizes.append(len(shingles))
@@ -200,7 +204,7 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     parts = own.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = parts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("shingle")
     apart = stored(parts.join(mixed, "shingle").join(signed.select("set_id", "n", "bits"), "set_id"), "unconnected")
-    differ = sum(F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(4))
+    differ = sum(F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(_BITS // 64))
     across = apart.toDF("a", "shingle", "ca", "na", "x").join(apart.toDF("b", "shingle", "cb", "nb", "y"), "shingle").filter("a < b AND ca <> cb").filter(
         (F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb")) & (F.lit(100 + percent) * differ <= F.lit(100 - percent) * (F.col("na") + F.col("nb"))))
     rest = candidates(across.select("a", "b")).join(tried, ["a", "b"], "left_anti")
