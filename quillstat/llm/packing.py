@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from quillstat.llm.blocks import row_blocks
 from quillstat.llm.tables import nullable, stored
 
-#: Words remembered by a worker, about 200 bytes each.
-_MEMORY = 800_000
+#: Bytes of words and their tokens after which a worker forgets those it has not met lately, and
+#: what an entry takes beside them.
+_MEMORY, _ENTRY = 24 << 20, 200
 
 
 #: A word of plain letters and the marks behind it, which every tokenizer here keeps apart.
@@ -36,10 +37,11 @@ _PLAIN = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!#$%&*,
 
 class WordTokenizer:
     """Encodes texts with a lower-casing byte-level BPE tokenizer that never joins text across
-    white space. The tokens of words are remembered, and plain words go straight to the
-    tokenizer's model, without the work that finds their place in the text."""
+    white space. The tokens of words are remembered: after every ``memory`` bytes of them, those
+    not met since the time before are forgotten. Plain words go straight to the tokenizer's model,
+    without the work that finds their place in the text."""
 
-    def __init__(self, path: str, end_id: int = 0):
+    def __init__(self, path: str, end_id: int = 0, memory: int = _MEMORY):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -47,14 +49,22 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.end = np.array([end_id], dtype="<u4").tobytes()
+        self.limit, self.held = memory, 0
         self.memory: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.parts: dict[str, bytes] = {}
+        self.older_memory, self.older_parts = self.memory, self.parts
 
     def _part(self, part: str) -> bytes:
+        if not part:
+            return b""
         known = self.parts.get(part)
         if known is None:
-            written = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
-            known = self.parts[part] = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
+            known = self.older_parts.get(part)
+            if known is None:
+                written = part if part.isascii() else self.bytes.pre_tokenize_str(part)[0][0]
+                known = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(written)])
+            self.parts[part] = known
+            self.held += len(part) + len(known) + _ENTRY
         return known
 
     def _word(self, word: str) -> bytes:
@@ -66,14 +76,15 @@ class WordTokenizer:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of every text, the end id last."""
         split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self.memory) > _MEMORY:
-            self.memory.clear()
-        if len(self.parts) > _MEMORY:
-            self.parts = {"": b""}
-        memory = self.memory
+        if self.held > self.limit:
+            self.older_memory, self.older_parts = self.memory, self.parts
+            self.memory, self.parts, self.held = {}, {}, 0
+        memory, older = self.memory, self.older_memory
         for word in set().union(*split):
             if word not in memory:
-                memory[word] = self._word(word)
+                known = older.get(word)
+                memory[word] = ids = self._word(word) if known is None else known
+                self.held += len(word) + len(ids) + _ENTRY
         return [b"".join(map(memory.__getitem__, words)) + self.end for words in split]
 
 
