@@ -6,12 +6,14 @@ its shingles are frequent, a longer prefix that demands more shared shingles yie
 candidates to verify, and the length with the least estimated cost is taken. Candidates are
 verified on the whole shingle sets.
 
-Documents with equal sets form one class and are compared once. Candidates come in two steps,
+Documents with equal sets form one class and are compared once. Candidates come in three steps,
 so that a large group of near copies is never expanded into all its pairs. Each shingle has two
 hubs, the classes with the lowest and the highest id, and every class is first compared with the
-hubs it meets most often. Then, wherever classes that share a shingle are not connected yet, they
-are compared with all those of other components. Short bit signatures of the sets rule out most
-pairs that merely share a common passage as soon as they meet.
+hubs it meets most often. Then the classes of frequent shingles are compared with further hubs,
+one of each component that their hubs belong to, for as long as this links many. At last,
+wherever classes that share a shingle are not connected yet, they are compared with all those of
+other components. Short bit signatures of the sets rule out most pairs that merely share a common
+passage as soon as they meet.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ _VERIFY = 20.0
 _MOST_MATCHES = 4
 #: Bits of a set's signature: enough to tell apart sets of up to twice as many shingles.
 _BITS = 1024
+#: Classes a shingle must have to get further hubs, how many it gets at a time, and by what share
+#: they must add to the links known to be followed by others.
+_FREQUENT, _HUBS, _WORTHWHILE = 24, 8, 0.01
 #: Counters for the shingles of all documents, four bytes each, and how many are summed together.
 _COUNTERS, _SLICE = 1 << 22, 1 << 12
 
@@ -200,13 +205,36 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
 
     tried = stored(candidates(near.select("a", "b")), "first-candidates")
     links = stored(_verified(tried, described, source, text, size, percent), "first-links")
-    joined = connected_components(links)
-    parts = own.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    mixed = parts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y").select("shingle")
-    apart = stored(parts.join(mixed, "shingle").join(signed.select("set_id", "n", "bits"), "set_id"), "unconnected")
     differ = sum(F.bit_count(F.col("x")[i].bitwiseXOR(F.col("y")[i])) for i in range(_BITS // 64))
-    across = apart.toDF("a", "shingle", "ca", "na", "x").join(apart.toDF("b", "shingle", "cb", "nb", "y"), "shingle").filter("a < b AND ca <> cb").filter(
-        (F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb")) & (F.lit(100 + percent) * differ <= F.lit(100 - percent) * (F.col("na") + F.col("nb"))))
+    alike = (F.lit(100) * F.least("na", "nb") >= F.lit(percent) * F.greatest("na", "nb")) & (F.lit(100 + percent) * differ <= F.lit(100 - percent) * (F.col("na") + F.col("nb")))
+
+    def unconnected(places: DataFrame) -> DataFrame:
+        """The places whose shingle has classes of several components, and how many it has."""
+        joined = connected_components(links).withColumnRenamed("node", "set_id")
+        parts = places.select("set_id", "shingle").join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        mixed = parts.groupBy("shingle").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("classes")).filter("x <> y")
+        return stored(parts.join(mixed.drop("x", "y"), "shingle"), "unconnected")
+
+    apart, step = unconnected(own), 0
+    while True:
+        frequent = apart.filter(F.col("classes") >= _FREQUENT)
+        chosen = [F.min(F.struct(F.xxhash64("set_id", F.lit(step * _HUBS + i)), "set_id", "component")).alias(f"h{i}") for i in range(_HUBS)]
+        hubs = frequent.groupBy("shingle").agg(*chosen).select("shingle", F.explode(F.array(*[f"h{i}" for i in range(_HUBS)])).alias("h"))
+        hubs = hubs.select("shingle", F.col("h.set_id").alias("b"), F.col("h.component").alias("cb")).distinct()
+        met = frequent.join(hubs, "shingle").filter("component <> cb").select(F.col("set_id").alias("a"), "b", "cb").distinct()
+        met = met.join(signed.selectExpr("set_id AS a", "n AS na", "bits AS x"), "a").join(signed.selectExpr("set_id AS b", "n AS nb", "bits AS y"), "b").filter(alike)
+        nearest = met.groupBy("a", "cb").agg(F.min(F.struct(differ.alias("differ"), "b")).alias("hub")).select("a", F.col("hub.b").alias("b"))
+        nearest = stored(nearest.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "hub-candidates")
+        if nearest.isEmpty():
+            break
+        new = stored(_verified(nearest, described, source, text, size, percent), "hub-links")
+        enough = new.count() <= _WORTHWHILE * links.count()
+        links, tried = links.unionByName(new), tried.unionByName(nearest)
+        apart, step = unconnected(apart), step + 1
+        if enough:
+            break
+    apart = apart.drop("classes").select("set_id", "shingle", "component").join(signed.select("set_id", "n", "bits"), "set_id")
+    across = apart.toDF("a", "shingle", "ca", "na", "x").join(apart.toDF("b", "shingle", "cb", "nb", "y"), "shingle").filter("a < b AND ca <> cb").filter(alike)
     rest = candidates(across.select("a", "b")).join(tried, ["a", "b"], "left_anti")
     more = _verified(stored(rest, "second-candidates"), described, source, text, size, percent)
     final = connected_components(links.unionByName(more)).selectExpr("node AS set_id", "component")
