@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -29,11 +30,14 @@ _INLINE = frozenset(
 _NEVER = frozenset(
     "head script style noscript template nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split()
 )
-#: Words in class, id and role that mark what stands around an article.
+#: Whole class names, ids and roles that mark what stands around an article.
 _AROUND = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|replies|cookies?|consent|notice|disclaimer|footer|header|masthead|menu|nav|navbar|navigation|"
-    r"newsletter|pagination|pager|popup|modal|promo\w*|related|recommended|share|sharing|social|sidebar|side-bar|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?=$|[\s_-])"
+    r"(?i)(?:^|\s)(?:site[_-])?(?:ads?|advert\w*|banner|breadcrumbs?|comments?|replies|cookies?|consent|notice|disclaimer|footer|header|masthead|menu|nav|navbar|navigation|"
+    r"newsletter|pagination|pager|popup|modal|promo\w*|related|recommended|share|sharing|social|side-?bar|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)"
+    r"(?:[_-](?:area|bar|box|container|left|links|list|right|section|wrapper))?(?=$|\s)"
 )
+#: Those of them that may hold more text than the article does.
+_READERS = re.compile(r"(?i)(?:^|\s)(?:comments?|replies)(?=$|[\s_-])")
 #: Elements that end an open paragraph when they start.
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split()
@@ -47,18 +51,19 @@ _IN_HEAD = _VOID | {"title", "script", "style", "noscript", "template"}
 #: Elements whose content is not markup and is never article text.
 _RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</(?P<close>[A-Za-z][^\s/>]*)[^>]*>?|"""
-    r"""<(?P<open>[A-Za-z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*'|["'])*?)>""",
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</(?P<close>[A-Za-z][^\s/>]*)[^>]*>?|<(?P<open>[A-Za-z][^\s/>]*)",
     re.S,
 )
+#: The end of a tag, or the start of a quoted value in it.
+_IN_TAG = re.compile(r""">|=\s*(["'])""")
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "around", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "parts", "around", "chars", "tags", "link_chars", "link_tags", "density", "total", "marked")
 
-    def __init__(self, tag: str, parent: _Node | None, around: bool):
-        self.tag, self.parent, self.around = tag, parent, around
+    def __init__(self, tag: str, parent: _Node | None, around: bool, marked: bool = False):
+        self.tag, self.parent, self.around, self.marked = tag, parent, around, marked
         self.parts: list[_Node | str] = []
 
 
@@ -67,6 +72,8 @@ class _Page:
 
     def __init__(self, source: str) -> None:
         self.root = self.at = _Node("body", None, False)
+        self.open: Counter[str] = Counter()
+        self.quotes = True
         done = 0
         while done < len(source):
             mark = _MARKUP.search(source, done)
@@ -80,17 +87,32 @@ class _Page:
                 self._end(mark["close"].lower())
             elif mark["open"]:
                 tag = mark["open"].lower()
-                self._start(tag, mark["rest"])
+                end = self._tag_end(source, done)
+                self._start(tag, source[done:end])
+                done = end + 1
                 if tag in _RAW:
-                    end = re.compile(rf"(?i)</{tag}(?=[\s/>])[^>]*>").search(source, done)
+                    end = re.compile(rf"(?i)</{tag}(?=[\s/>])[^>]*>?").search(source, done)
                     done = end.end() if end else len(source)
                     self._end(tag)
 
+    def _tag_end(self, source: str, at: int) -> int:
+        """Where the tag ends whose name ends at ``at``. Quoted values may hold any character; once
+        a quote is never closed, quotes count as plain characters in the rest of the page."""
+        start = at
+        while self.quotes:
+            mark = _IN_TAG.search(source, at)
+            if mark and not mark[1]:
+                return mark.start()
+            at = source.find(mark[1], mark.end()) + 1 if mark else 0
+            self.quotes = at > 0
+        end = source.find(">", start)
+        return end if end >= 0 else len(source)
+
     def _start(self, tag: str, rest: str) -> None:
         if tag in ("html", "body"):
             return
         if self.at.tag == "head" and tag not in _IN_HEAD:
-            self.at = self.at.parent
+            self._close({"head"}, set())
         if tag in _VOID:
             self.at.parts.append(" " if tag in ("br", "hr") else "")
             return
@@ -98,35 +120,52 @@ class _Page:
             self._close({"p"}, _PARAGRAPH_LIMITS)
         elif tag in _SAME_ENDS:
             self._close(_SAME_ENDS[tag], {"ul", "ol", "dl", "table", "select"})
-        around = tag in _NEVER or tag == "header" and not self._within("article")
+        around, marked = tag in _NEVER or tag == "header" and not self.open["article"], False
         if rest and not around and not rest.isspace():
             values = {k.lower(): a or b or c for k, a, b, c in _ATTRIBUTE.findall(rest)}
             marks = " ".join(values.get(k, "") for k in ("class", "id", "role"))
             around = "hidden" in values or values.get("aria-hidden") == "true"
-            around |= tag not in ("article", "main") and bool(_AROUND.search(marks))
-        node = _Node(tag, self.at, around)
+            if not around and tag not in ("article", "main") and _AROUND.search(marks):
+                around, marked = True, not _READERS.search(marks)
+        node = _Node(tag, self.at, around, marked)
         self.at.parts.append(node)
         self.at = node
+        self.open[tag] += 1
 
     def _end(self, tag: str) -> None:
         if tag not in ("html", "body") and tag not in _VOID:
             self._close({tag}, _INLINE_LIMITS if tag in _INLINE else set())
 
-    def _within(self, tag: str) -> bool:
-        node = self.at
-        while node is not None and node.tag != tag:
-            node = node.parent
-        return node is not None
-
     def _close(self, tags: set[str], limits: set[str]) -> None:
         """Leave the nearest open element of ``tags``, unless one of ``limits`` is nearer."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
-        while node.parent is not None and node.tag not in tags:
+        while node.tag not in tags:
             if node.tag in limits:
                 return
             node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
+
+def _keep_largest(root: _Node) -> None:
+    """Let elements back in that only their names mark, if they hold most of the text of a page on
+    which no element is declared to be the article."""
+    if any(n.tag in ("article", "main") for n in _ordered(root)):
+        return
+    nodes, at = [root], 0
+    while at < len(nodes):
+        nodes += [p for p in nodes[at].parts if isinstance(p, _Node) and (p.marked or not p.around)]
+        at += 1
+    if not any(n.marked for n in nodes):
+        return
+    for node in reversed(nodes):
+        node.chars = sum(len(p) - p.count(" ") if isinstance(p, str) else p.chars if p.marked or not p.around else 0 for p in node.parts)
+    for node in nodes:
+        if node.marked and 2 * node.chars > root.chars:
+            node.around = False
 
 
 def _ordered(root: _Node) -> list[_Node]:
@@ -157,49 +196,43 @@ def _measure(nodes: list[_Node]) -> None:
         node.total = sum(c.density for c in children) or node.density
 
 
-def _text(node: _Node) -> str:
-    """Text of an element in page order; blocks are kept apart by white space."""
+def _text(root: _Node, path: set[_Node], threshold: float) -> str:
+    """Text below ``root`` in page order, blocks kept apart by white space. Right below elements of
+    ``path``, those of less density than the threshold are left out."""
     pieces: list[str] = []
-    stack: list[_Node | str] = [node]
+    stack: list[_Node | str] = [root]
     while stack:
         part = stack.pop()
         if isinstance(part, str):
             pieces.append(part)
-        elif not part.around:
-            gap = [] if part.tag in _INLINE else [" "]
-            stack += [*gap, *reversed(part.parts), *gap]
-        elif part.tag not in _INLINE:
-            pieces.append(" ")
+            continue
+        gap = [] if part.tag in _INLINE else [" "]
+        inside = part.parts
+        if part.around:
+            inside = []
+        elif part in path:
+            inside = [p if isinstance(p, str) or p.around or p in path or p.tag in _INLINE or p.density >= threshold or _heading(p) else " " for p in inside]
+        stack += [*gap, *reversed(inside), *gap]
     return "".join(pieces)
 
 
+def _heading(node: _Node) -> bool:
+    return node.tag in ("h1", "h2", "h3", "h4", "h5", "h6", "p")
+
+
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty if the page has none."""
-    nodes = _ordered(_Page(html or "").root)
+    root = _Page(html or "").root
+    _keep_largest(root)
+    nodes = _ordered(root)
     _measure(nodes)
     best = max((n for n in nodes if n.tag not in _INLINE), key=lambda n: n.total)
-    path = [best]
-    while path[-1].parent is not None:
-        path.append(path[-1].parent)
-    threshold = min(n.density for n in path)
-    article, below = _text(best), best
-    for node in path[1:]:
-        pieces, passed = [], False
-        for part in node.parts:
-            if part is below:
-                pieces.append(f" {article} ")
-            elif isinstance(part, str):
-                pieces.append(part)
-            elif part.around:
-                pieces.append(" ")
-            elif part.tag in _INLINE or part.density >= threshold or _heading(part):
-                pieces.append(_text(part))
-        article, below = "".join(pieces), node
-    return " ".join(article.split())
-
-
-def _heading(node: _Node) -> bool:
-    return node.tag in ("h1", "h2", "h3", "h4", "h5", "h6", "p")
+    above, node = set(), best.parent
+    while node is not None:
+        above.add(node)
+        node = node.parent
+    threshold = min(n.density for n in (best, *above))
+    return " ".join(_text(root, above, threshold).split())
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

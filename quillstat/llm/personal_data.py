@@ -51,9 +51,8 @@ _NAME = "(?:" + "|".join(sorted(_SPELLED, key=len, reverse=True)) + ")"
 _PLUS = "(?:plus|más|mas)"
 _DIGIT_RUN = re.compile(rf"(?i)(?<![^\W_])(?:{_PLUS}[ ,-]+)?{_NAME}(?:[ ,-]+{_NAME}){{3,}}(?![^\W_])")
 _DIGIT_WORD = re.compile(rf"(?i){_PLUS}|{_NAME}")
-#: What every match of _BRACKETED holds, without the blanks before it that make it slow to search.
-_OPENING = re.compile(r"(?i)[\[({<][ \t]*(?:at|dot|@|\.)")
-_BRACKETED = re.compile(r"(?i)[ \t]*[\[({<][ \t]*(at|dot|@|\.)[ \t]*[\])}>][ \t]*")
+#: A sign in brackets; the blanks before it belong to it as well.
+_BRACKETED = re.compile(r"(?i)[\[({<][ \t]*(at|dot|@|\.)[ \t]*[\])}>][ \t]*")
 _BARE = re.compile(
     r"(?i)(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+(?: +(at) +| *@ *)[A-Za-z0-9-]+(?:(?: +dot +|\.)[A-Za-z0-9-]+)*(?: +dot +)[A-Za-z]{2,}(?![A-Za-z0-9])"
 )
@@ -132,8 +131,13 @@ def rewritten(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
             phrases.append((place, word.end(), _SPELLED.get(word[0].lower(), "+")))
             place = word.end()
     signs = {"at": "@", "dot": ".", "@": "@", ".": "."}
-    if _OPENING.search(plain):
-        phrases += [(*m.span(), signs[m[1].lower()]) for m in _BRACKETED.finditer(plain)]
+    end = 0
+    for match in _BRACKETED.finditer(plain):
+        start = match.start()
+        while start > end and plain[start - 1] in " \t":
+            start -= 1
+        end = match.end()
+        phrases.append((start, end, signs[match[1].lower()]))
     if " dot " in low:
         for match in _BARE.finditer(plain):
             for part in _BARE_PART.finditer(plain, *match.span()):
@@ -190,7 +194,15 @@ def all_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     text = text or ""
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     plain = sorted(plain_spans(text), key=order)
-    more = [s for s in disguised_spans(text) if not any(s[0] == p[0] and p[1] <= s[1] and s[2] <= p[2] for p in plain)]
+    own = {kind: [s for s in plain if s[0] == kind] for kind in KINDS}
+    starts = {kind: [s[1] for s in spans] for kind, spans in own.items()}
+
+    def known(span: Span) -> bool:
+        """Whether a plain span of its kind, of which no two overlap, covers the span."""
+        i = bisect_right(starts[span[0]], span[1]) - 1
+        return i >= 0 and span[2] <= own[span[0]][i][2]
+
+    more = [s for s in disguised_spans(text) if not known(s)]
     return plain, sorted(plain + more, key=order) if more else plain
 
 

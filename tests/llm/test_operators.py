@@ -6,6 +6,7 @@ import collections
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,23 @@ def test_similar_documents_match_all_pairs(docs, texts):
     assert collections.Counter(map(tuple, found)) == expected
 
 
+def test_large_groups_of_near_copies_are_linked_like_all_pairs(spark):
+    """Copies of one text with so many changed words that only some pairs are similar enough."""
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(200)]
+    texts = [" ".join(f"x{rng.randrange(10**6)}" if rng.random() < p else w for w in base) for p in (0.01, 0.02, 0.03) for _ in range(40)]
+    sets = [shingles(t) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 3 < len(set(group)) < 110
+    found = jaccard_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_removed_words_are_those_in_repeated_windows(docs, texts):
     lists = [WORD.findall(t or "") for _, t, _ in texts]
     counts = collections.Counter(tuple(w[i : i + 35]) for w in lists for i in range(len(w) - 34))
@@ -190,6 +208,51 @@ def test_disguises_are_found_whatever_else_the_text_holds(hidden):
     assert [text[a:b] for _, a, b in personal_data.all_spans(text)[1]][-1:] == [hidden]
 
 
+def test_plain_spans_are_those_of_the_patterns():
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        return {"email": True, "ip": all(int(n) <= 255 for n in found.split(".")) if kind == "ip" else False,
+                "card": 12 <= len(digits) <= 19 and personal_data.luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(4)
+    for _ in range(3000):
+        text = "".join(rng.choices(["a", "@", ".", "-", " ", "+", "(", "1", "0", "25", "4111", "1.2.3.4", "b.c", "é"], k=rng.randrange(40)))
+        expected = {(k, *m.span()) for k, p in patterns.items() for m in re.finditer(p, text) if holds(k, m[0])}
+        assert set(personal_data.plain_spans(text)) == expected
+
+
+def test_long_texts_take_linear_time():
+    """The addresses are made up for the test."""
+    start = time.process_time()
+    assert personal_data.all_spans("(at" + " " * 1_000_000 + "x") == ([], [])
+    plain, every = personal_data.all_spans("a@b.example " * 50_000 + "jane (at) example.com " * 50_000)
+    assert len(plain) == 50_000 and len(every) == 100_000
+    assert main_text.main_text("<p>text</p><a " + '""' * 10_000) == "text"
+    assert main_text.main_text("<p>text</p>" + "<a href=\"x" * 10_000).startswith("text")
+    assert main_text.main_text("<div>" * 20_000 + "deep</section>" * 20_000).startswith("deep")
+    assert time.process_time() - start < 30
+
+
+BODY = "<h1>Title</h1><p>" + "A long sentence of the article, told in plain words. " * 8 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="layout has-sidebar">{BODY}</div>',
+    f'<article><div class="entry-header">{BODY[:14]}</div>{BODY[14:]}</article>',
+    f'<div class="related-work">{BODY}</div><div class="related"><p>More pages</p></div>',
+    f'<div id="menu">{BODY}</div><div class="ad">Buy this</div>',
+f"<h1 title='a > b' class=x>{BODY[4:]}",
+    # Without any names, only density tells the lists of links from the article.
+    f"<div><div><a href=a>Home</a> <a href=b>News</a> <a href=c>Sport</a></div><div>{BODY}</div><div><a href=d>About</a> <a href=e>Contact</a></div></div>",
+])
+def test_articles_of_common_layouts(page):
+    wanted = " ".join(re.sub("<[^>]*>", " ", BODY).split())
+    assert main_text.main_text(f"<html><body>{page}</body></html>") == wanted
+
+
 def test_main_text():
     page = """<html><head><title>t</title><script>var a="</p>";</script></head><body><nav><a href=x>menu</a></nav>
       <div class="ad">buy</div><article><h1>Head &amp; line</h1><p><b>One<br>two</b> three<p>Four   five</article>
