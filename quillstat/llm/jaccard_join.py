@@ -177,7 +177,9 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     of ``percent`` / 100 or more. Null and empty texts have no shingles and no links. Repeated
     rows are linked with each other.
     """
-    source = docs.drop("set_id", "n_shingles", "matches", "prefix", "bits", "text_key", "component_id").withColumn("text_key", text_key(text))
+    # Other columns get names of their own meanwhile, so that none clashes with those of the work.
+    own_names = {c: f"_kept_{i}" for i, c in enumerate(docs.columns) if c not in (text, id_column, "n_shingles", "component_id")}
+    source = docs.drop("n_shingles", "component_id").withColumnsRenamed(own_names).withColumn("text_key", text_key(text))
     described = stored(_described(source, text, size, percent, shingle_counts(source, text, size)), "described")
     classes = described.filter("prefix IS NOT NULL").groupBy("set_id").agg(
         F.max("n_shingles").alias("n"), F.max("matches").alias("matches"), F.max(F.col("n_shingles") - F.size("prefix")).alias("rest"), F.max("bits").alias("bits"))
@@ -240,4 +242,5 @@ def link_similar(docs: DataFrame, text: str = "text", id_column: str = "doc_id",
     final = connected_components(links.unionByName(more)).selectExpr("node AS set_id", "component")
     rows = described.drop("prefix", "bits", "matches", "text_key").join(final, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = rows.filter("set_id IS NOT NULL").groupBy("component").agg(F.min(id_column).alias("component_id"))
-    return rows.join(smallest, "component", "left").withColumn("component_id", F.coalesce("component_id", id_column)).drop("component", "set_id")
+    found = rows.join(smallest, "component", "left").withColumn("component_id", F.coalesce("component_id", id_column)).drop("component", "set_id")
+    return found.withColumnsRenamed({new: old for old, new in own_names.items()})

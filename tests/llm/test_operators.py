@@ -51,8 +51,11 @@ def test_similar_documents_match_all_pairs(docs, texts):
                 group = [group[j] if g == group[i] else g for g in group]
     ids = [min((texts[j][0] for j in range(len(texts)) if group[j] == g and texts[j][0] is not None), default=None) for g in group]
     expected = collections.Counter((t[0], len(s), i) for t, s, i in zip(texts, sets, ids))
-    found = jaccard_join.link_similar(docs.select("doc_id", "text")).select("doc_id", "n_shingles", "component_id").collect()
-    assert collections.Counter(map(tuple, found)) == expected
+    others = ["component", "bits", "prefix", "matches", "set_id", "text_key"]
+    named = docs.select("doc_id", "text", *[F.lit(c).alias(c) for c in others])
+    found = jaccard_join.link_similar(named).collect()
+    assert collections.Counter((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found) == expected
+    assert all(r[c] == c for r in found for c in others)
 
 
 def test_large_groups_of_near_copies_are_linked_like_all_pairs(spark):
