@@ -27,9 +27,14 @@ from quillstat.sources.versions import latest_version, write_version
 _DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "multiLine": "true"}
 
 
+#: Text bytes of lines that a Python worker takes apart at once; a longer line is taken alone.
+_PART_BYTES = 1 << 20
+
+
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The parts of a batch that come from one split each."""
-    changes = np.zeros(max(0, batch.num_rows - 1), dtype=bool)
+    """The parts of a batch that come from one split each, with about ``_PART_BYTES`` of text at most."""
+    parts = np.cumsum(pc.binary_length(batch.column("value")).to_numpy(zero_copy_only=False), dtype=np.int64) // _PART_BYTES
+    changes = parts[1:] != parts[:-1]
     for name in ("_file", "_block"):
         values = batch.column(name)
         changes |= pc.not_equal(values.slice(1), values.slice(0, len(changes))).to_numpy(zero_copy_only=False)
@@ -133,7 +138,7 @@ def _assemble(crossing: bool):
                 if not inside_now:
                     done(piece)
                     piece = False
-            yield flushed()
+                yield flushed()
         done(True)
         yield flushed()
 

@@ -4,10 +4,11 @@ import collections
 import csv
 import random
 
+import pyarrow as pa
 import pytest
 
 from quillstat.plans import sales
-from quillstat.sources.csv_files import import_csv, read_csv, read_csv_folder, write_csv_table
+from quillstat.sources.csv_files import _assemble, import_csv, read_csv, read_csv_folder, write_csv_table
 from quillstat.sources.tables import is_inside
 from quillstat.streaming.sales import by_hour_stream
 
@@ -57,6 +58,14 @@ def test_line_breaks_in_fields_survive_short_splits(spark, short_splits, tmp_pat
     assert collections.Counter(map(tuple, again)) == collections.Counter((c, a, b) for (a, b, c, _), n in expected.items() for _ in range(n))
 
 
+def test_records_leave_a_worker_in_small_parts():
+    n, line = 400, "x" * 50_000
+    columns = {"value": [line] * n, "_file": ["f"] * n, "_block": [0] * n, "before": [0] * n, "odd": [0] * n, "origin": [None] * n}
+    parts = list(_assemble(False)(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert [v for part in parts for v in part["_line"].to_pylist()] == list(range(1, n + 1))
+    assert max(part.nbytes for part in parts) < 3_000_000
+
+
 def test_other_tools_can_read_what_is_written(spark, tmp_path):
     rows = [(1, " x ", None), (2, 'say "a, b"\r\nor c', "\\"), (3, None, "é"), (4, "\t", "'")]
     written = write_csv_table(spark.createDataFrame(rows, "id long, `the, text` string, c string").repartition(3), str(tmp_path / "t"))
