@@ -17,6 +17,8 @@ from quillstat.sources.versions import list_tables
 
 #: Folders that a table of arrived rows is dealt to by its key, so that later reads open only some.
 _BUCKETS = 64
+#: Micro-batches that a backlog of files is taken in.
+_BACKLOG = 6
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -24,6 +26,14 @@ def read_batches(spark: SparkSession, folder: str, schema: StructType, files_per
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def read_backlog(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files of ``folder`` in arrival order, in at most ``_BACKLOG`` micro-batches
+    however many files wait. For streams whose micro-batches look up earlier rows: the rows they
+    read then grow with the input, not with its square."""
+    files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return read_batches(spark, folder, schema, max(1, -(-files // _BACKLOG)))
+
+
 def run_stream(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Apply every micro-batch that is available now; ``checkpoint`` keeps the progress for restarts."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillstat.plans import housing
-from quillstat.streaming.changes import append_changes, current_rows, keep_changes, read_batches, read_changes, run_stream, with_earlier_rows
+from quillstat.streaming.changes import append_changes, current_rows, keep_changes, read_backlog, read_batches, read_changes, run_stream, with_earlier_rows
 
 
 def dedupe_stream(spark: SparkSession, batches: str, state: str) -> DataFrame:
@@ -35,7 +35,7 @@ def clean_incremental(spark: SparkSession, batches: str, state: str) -> DataFram
         sales = with_earlier_rows(batch, batch_id, f"{state}/sales", "parcel_id", ["unique_id"])
         append_changes(housing.clean(sales.drop("_batch")), batch_id, f"{state}/cleaned")
 
-    run_stream(read_batches(spark, batches, housing.SALES_SCHEMA), apply, f"{state}/checkpoint")
+    run_stream(read_backlog(spark, batches, housing.SALES_SCHEMA), apply, f"{state}/checkpoint")
     schema = housing.clean(spark.createDataFrame([], housing.SALES_SCHEMA)).schema
     rows = read_changes(spark, f"{state}/cleaned", schema)
     last = rows.groupBy(F.col("parcel_id").alias("_parcel")).agg(F.max("_batch").alias("_last"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quillstat.operators.aggregate import most_common
 from quillstat.plans import sales
 from quillstat.session import reliable_checkpoint
-from quillstat.streaming.changes import append_changes, current_rows, keep_changes, read_batches, read_changes, run_stream, with_earlier_rows
+from quillstat.streaming.changes import append_changes, current_rows, keep_changes, read_backlog, read_batches, read_changes, run_stream, with_earlier_rows
 
 
 def _kept(spark: SparkSession, sums: DataFrame, key: str, state: str) -> DataFrame:
@@ -58,7 +58,7 @@ def top_pairs_stream(spark: SparkSession, batches: str, state: str, k: int = sal
         change = sales.pair_counts(lines).unionByName(before).groupBy("product_1", "product_2").agg(F.sum("n").alias("n"))
         append_changes(change.where(F.col("n") != 0), batch_id, f"{state}/pairs")
 
-    run_stream(sales.clean_lines(read_batches(spark, batches, sales.LINES_SCHEMA)), apply, f"{state}/checkpoint")
+    run_stream(sales.clean_lines(read_backlog(spark, batches, sales.LINES_SCHEMA)), apply, f"{state}/checkpoint")
     schema = spark.createDataFrame([], "product_1 string, product_2 string, n bigint").schema
     changes = read_changes(spark, f"{state}/pairs", schema).dropDuplicates(["product_1", "product_2", "_batch"])
     counts = changes.groupBy("product_1", "product_2").agg(F.sum("n").alias("n"))

@@ -82,6 +82,17 @@ def test_sales_streams(spark, sf01, tmp_path, job, sql):
     compare(got, sql, sf01)
 
 
+def test_a_backlog_of_many_files_takes_few_micro_batches(spark, tmp_path):
+    fields = {"product": "Lamp", "quantity_ordered": "1", "price_each": "2", "order_date": "01/01/19 00:00", "purchase_address": "1 A St, B, CA 90001"}
+    rows = pa.Table.from_pylist([{"order_id": str(i // 2), **fields, "source_file": "a.csv", "line_no": i + 2} for i in range(20)])
+    pq.write_table(rows, tmp_path / "lines.parquet")
+    folder, state = str(tmp_path / "batches"), str(tmp_path / "state")
+    write_batches(tmp_path / "lines.parquet", folder, 15, 0, 15)
+    found = sales_stream.top_pairs_stream(spark, folder, state).collect()
+    assert [tuple(r)[-1] for r in found] == [10]
+    assert spark.read.parquet(f"{state}/lines").select("_batch").distinct().count() <= 6
+
+
 def test_housing_dedupe_stream(spark, sf01, tmp_path):
     got = stream_twice(tmp_path, f"{sf01}/housing_sales.parquet", lambda f, s: housing_stream.dedupe_stream(spark, f, s))
     compare(got, housing.DEDUPED_SQL, sf01)
