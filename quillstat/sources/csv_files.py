@@ -12,6 +12,8 @@ Each file's first record is its header, and columns are found by name, not by po
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -85,36 +87,43 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _splits(lines: DataFrame) -> DataFrame:
-    """For each split: the lines before it in its file (``before``), whether it begins inside a
-    field (``odd``) or ends so (``cut``), and the line where the record open at its begin starts."""
+    """For each split: a short name of its file (``_short``), the lines before it in that file
+    (``before``), whether it begins inside a field (``odd``) or ends so (``cut``), and the line
+    where the record open at its begin starts (``origin``)."""
     schema = "_file string, _block long, n long, odd int, last0 long, last1 long, header string"
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     placed = lines.mapInArrow(_summarise, schema).select(
-        "_file", "_block", "n", "last0", "last1", "header", F.col("odd").alias("_quotes"),
+        "_file", F.monotonically_increasing_id().alias("_id"), "_block", "n", "last0", "last1", "header", F.col("odd").alias("_quotes"),
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), (F.coalesce(F.sum("odd").over(earlier), F.lit(0)) % 2).cast("int").alias("odd"))
     last = placed.withColumn("_last", F.col("before") + F.when(F.col("odd") == 0, F.col("last0")).otherwise(F.col("last1")))
     return reliable_checkpoint(last.select(
-        "_file", "_block", "before", "odd", ((F.col("odd") + F.col("_quotes")) % 2 == 1).alias("cut"),
+        "_file", F.min("_id").over(Window.partitionBy("_file")).cast("string").alias("_short"), "_block", "before", "odd", ((F.col("odd") + F.col("_quotes")) % 2 == 1).alias("cut"),
         F.last("_last", ignorenulls=True).over(earlier).alias("origin"), "header"))
 
 
+def _joined(lines: pa.Array, cuts: np.ndarray) -> pa.Array:
+    """The lines from each of ``cuts`` to the next as one text."""
+    if cuts[-1] - cuts[0] == len(cuts) - 1:
+        return lines.slice(cuts[0], len(cuts) - 1)
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), lines), "\n")
+
+
 def _assemble(crossing: bool):
     """Put the lines of each split together to records, as (file, line, block, record).
 
     ``crossing`` chooses between the records that lie in their split and the pieces of others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # ``held`` has the lines of a record that goes on in the next part, ``piece`` tells that it began in an earlier split.
         split, inside_now, at, start, held, piece = None, 0, 0, 0, [], False
-        found: list[tuple[str, int, int, str]] = []
 
-        def flushed() -> pa.RecordBatch:
-            columns = list(zip(*found)) or [[], [], [], []]
-            found.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64(), pa.string()))], ["_file", "_line", "_block", "_record"])
+        def found(starts: np.ndarray, records: pa.Array) -> pa.RecordBatch:
+            file, block = (pa.repeat(value, len(starts)) for value in split)
+            return pa.RecordBatch.from_arrays([file, pa.array(starts + 1), block, records.cast(pa.string())], ["_file", "_line", "_block", "_record"])
 
-        def done(is_piece: bool) -> None:
+        def done(is_piece: bool) -> Iterator[pa.RecordBatch]:
             if held and is_piece == crossing:
-                found.append((*split[:1], start + 1, split[1], "\n".join(held)))
+                yield found(np.array([start], np.int64), pa.array(["\n".join(held)]))
             held.clear()
 
         for batch in batches:
@@ -123,24 +132,25 @@ def _assemble(crossing: bool):
                 if first["before"] is None:
                     raise ValueError("the files or the size of their splits changed while they were read")
                 if split != (first["_file"], first["_block"]):
-                    done(True)
+                    yield from done(True)
                     split, inside_now, at = (first["_file"], first["_block"]), first["odd"], first["before"]
                     start, piece = (first["origin"], True) if inside_now else (at, False)
-                inside, inside_now = _inside(part.column("value"), inside_now)
-                lines = part.column("value").to_pylist()
-                begins = np.flatnonzero(inside == 0).tolist()
-                held += lines[: begins[0] if begins else len(lines)]
-                for begin, end in zip(begins, [*begins[1:], len(lines)]):
-                    done(piece)
-                    piece, start = False, at + begin
-                    held += lines[begin:end]
-                at += len(lines)
-                if not inside_now:
-                    done(piece)
+                lines = part.column("value")
+                inside, inside_now = _inside(lines, inside_now)
+                begins = np.flatnonzero(inside == 0)
+                held += lines.slice(0, begins[0] if len(begins) else len(lines)).to_pylist()
+                if len(begins) or not inside_now:
+                    yield from done(piece)
                     piece = False
-                yield flushed()
-        done(True)
-        yield flushed()
+                if len(begins):
+                    ends = begins if inside_now else np.append(begins, len(lines))
+                    if len(ends) > 1 and not crossing:
+                        yield found(at + ends[:-1] if inside_now else at + begins, _joined(lines, ends))
+                    if inside_now:
+                        start = at + int(begins[-1])
+                        held += lines.slice(begins[-1]).to_pylist()
+                at += len(lines)
+        yield from done(True)
 
     return run
 
@@ -156,16 +166,20 @@ def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"))
     splits = _splits(lines)
     schema = "_file string, _line long, _block long, _record string"
-    # One row for each split.
-    placed = lines.join(F.broadcast(splits.drop("header")), ["_file", "_block"], "left")
+    # One row for each split. The short name stands for the file's path, which can be longer than a line, until records are complete.
+    placed = lines.join(F.broadcast(splits.drop("header")), ["_file", "_block"], "left").select(
+        "value", F.coalesce("_short", "_file").alias("_file"), "_block", "before", "odd", "origin", "cut")
     records = placed.drop("cut").mapInArrow(_assemble(False), schema).drop("_block")
     if not splits.filter("cut").isEmpty():
         pieces = placed.filter("cut OR odd = 1").drop("cut").mapInArrow(_assemble(True), schema)
         joined = pieces.groupBy("_file", "_line").agg(F.array_sort(F.collect_list(F.struct("_block", "_record"))).alias("_pieces"))
         records = records.unionByName(joined.select("_file", "_line", F.array_join("_pieces._record", "\n").alias("_record")))
+    paths = splits.filter("header IS NOT NULL").select("_file", "_short")
+    records = records.withColumnRenamed("_file", "_short").join(F.broadcast(paths), "_short").select("_file", "_line", "_record")
 
-    def ended(text: str) -> Column:
-        return F.regexp_replace(text, r"\r\z", "")
+    def ended(name: str) -> Column:
+        text = F.col(name)
+        return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
     headers = splits.filter("header IS NOT NULL").select("_file", F.regexp_replace(ended("header"), "^\ufeff", "").alias("_header"))
     return records.withColumn("_record", ended("_record")), headers
@@ -189,6 +203,11 @@ def _fields(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     return records.where("_line > 1").select("_file", "_line", values("_record").alias("_values")), headers.select("_file", F.map_from_entries(first).alias("_positions"))
 
 
+def _places(columns: Sequence[str]) -> Column:
+    """The positions of ``columns`` in a file, looked up once for the file and not for every record."""
+    return F.array(*[F.col("_positions")[F.lit(c)] for c in columns]).alias("_places")
+
+
 def read_csv_folder(
     spark: SparkSession,
     folder: str,
@@ -203,10 +222,10 @@ def read_csv_folder(
     line 1). Repeated header lines and blank lines are ordinary records.
     """
     values, positions = _fields(spark, folder)
-    body = values.join(F.broadcast(positions), "_file")  # one row for each file
-    picked = [F.get("_values", F.col("_positions")[F.lit(c)]).alias(c) for c in columns]
     name = F.url_decode(F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B")))
-    return body.select(*picked, name.alias(file_name_col), F.col("_line").alias(line_col))
+    files = positions.select("_file", _places(columns), name.alias("_name"))  # one row for each file
+    picked = [F.get("_values", F.col("_places")[i]).alias(c) for i, c in enumerate(columns)]
+    return values.join(F.broadcast(files), "_file").select(*picked, F.col("_name").alias(file_name_col), F.col("_line").alias(line_col))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format: str | None = None) -> DataFrame:
@@ -221,13 +240,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format:
     if lacking:
         raise ValueError(f"{lacking['_file']} has no column {', '.join(lacking['missing'])}")
 
-    def typed(field: T.StructField) -> Column:
-        text = F.get("_values", F.col("_positions")[F.lit(field.name)])
+    def typed(place: int, field: T.StructField) -> Column:
+        text = F.get("_values", F.col("_places")[place])
         if date_format and isinstance(field.dataType, T.DateType):
             return F.try_to_date(text, date_format).alias(field.name)
         return text.try_cast(field.dataType).alias(field.name)
 
-    return values.join(F.broadcast(positions), "_file").select(*map(typed, schema.fields))
+    files = positions.select("_file", _places(schema.names))
+    return values.join(F.broadcast(files), "_file").select(*[typed(i, field) for i, field in enumerate(schema.fields)])
 
 
 def write_csv_table(df: DataFrame, location: str) -> str:
@@ -242,7 +262,11 @@ def write_csv_table(df: DataFrame, location: str) -> str:
         return F.when(text.rlike(r'[,"\r\n]|^\s|\s\z'), F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(text)
 
     header = F.concat_ws(",", *[quoted(F.lit(c)) for c in df.columns])
-    record = F.concat_ws(",", *[F.coalesce(quoted(df[c].cast("string")), F.lit("")) for c in df.columns])
+    texts = [df[c].cast("string") for c in df.columns]
+    # Spark's own writer leaves blanks at a field's end without quotes. Other records are left to it, as it is much faster.
+    blank_ends = [reduce(or_, [end(F.lit(blank)) for blank in " \t\v\f" for end in (text.startswith, text.endswith)]) for text in texts]
+    record = F.when(F.greatest(F.lit(False), *blank_ends), F.concat_ws(",", F.transform(F.array(*texts), lambda text: F.coalesce(quoted(text), F.lit(""))))).otherwise(
+        F.to_csv(F.struct(*[text.alias(f"_c{i}") for i, text in enumerate(texts)]), _DIALECT | {"nullValue": "", "emptyValue": "", "comment": "\0"}))
     is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0  # of its task, which writes one file
     lines = df.select(F.when(is_first, F.concat_ws("\n", header, record)).otherwise(record).alias("value"))
     spark = df.sparkSession

@@ -66,6 +66,15 @@ def test_records_leave_a_worker_in_small_parts():
     assert max(part.nbytes for part in parts) < 3_000_000
 
 
+def test_records_of_one_line_are_passed_on_without_a_copy():
+    n = 1000
+    columns = {"value": ['1,"a, b"'] * n, "_file": ["f"] * n, "_block": [0] * n, "before": [0] * n, "odd": [0] * n, "origin": [None] * n}
+    lines = pa.RecordBatch.from_pydict(columns)
+    parts = [part for part in _assemble(False)(iter([lines])) if part.num_rows]
+    assert sum(part.num_rows for part in parts) == n
+    assert {part["_record"].buffers()[2].address for part in parts} == {lines["value"].buffers()[2].address}
+
+
 def test_other_tools_can_read_what_is_written(spark, tmp_path):
     rows = [(1, " x ", None), (2, 'say "a, b"\r\nor c', "\\"), (3, None, "é"), (4, "\t", "'")]
     written = write_csv_table(spark.createDataFrame(rows, "id long, `the, text` string, c string").repartition(3), str(tmp_path / "t"))
