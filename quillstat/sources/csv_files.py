@@ -264,11 +264,12 @@ def write_csv_table(df: DataFrame, location: str) -> str:
     header = F.concat_ws(",", *[quoted(F.lit(c)) for c in df.columns])
     texts = [df[c].cast("string") for c in df.columns]
     # Spark's own writer leaves blanks at a field's end without quotes. Other records are left to it, as it is much faster.
-    blank_ends = [reduce(or_, [end(F.lit(blank)) for blank in " \t\v\f" for end in (text.startswith, text.endswith)]) for text in texts]
-    record = F.when(F.greatest(F.lit(False), *blank_ends), F.concat_ws(",", F.transform(F.array(*texts), lambda text: F.coalesce(quoted(text), F.lit(""))))).otherwise(
+    blank_ends = [reduce(or_, [end(F.lit(blank)) for blank in " \t\v\f" for end in (text.startswith, text.endswith)])
+                  for text, field in zip(texts, df.schema) if not isinstance(field.dataType, T.NumericType)]
+    record = F.when(F.greatest(F.lit(False), F.lit(False), *blank_ends), F.concat_ws(",", F.transform(F.array(*texts), lambda text: F.coalesce(quoted(text), F.lit(""))))).otherwise(
         F.to_csv(F.struct(*[text.alias(f"_c{i}") for i, text in enumerate(texts)]), _DIALECT | {"nullValue": "", "emptyValue": "", "comment": "\0"}))
     is_first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0  # of its task, which writes one file
-    lines = df.select(F.when(is_first, F.concat_ws("\n", header, record)).otherwise(record).alias("value"))
+    lines = df.select(F.concat(F.when(is_first, F.concat(header, F.lit("\n"))).otherwise(F.lit("")), record).alias("value"))
     spark = df.sparkSession
     path = write_version(lines, location, fmt="text", lineSep="\n", maxRecordsPerFile="0")
     if spark.read.text(path).isEmpty():
